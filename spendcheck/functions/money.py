@@ -48,8 +48,8 @@ def half_up_ratio(num, den, scale: int = 100, places: int = 2) -> Column:
     n = F.abs(_units(num))
     d = F.abs(_units(den))
     q = _half_up_quotient(n * F.lit(scale * 10**places), d)
-    sign = F.signum(num) * F.signum(den)
-    return F.when(d != 0, sign * q / F.lit(10**places))
+    signed = (F.signum(num) * F.signum(den) * q).cast("long")  # no negative zero
+    return F.when(d != 0, signed / F.lit(10**places))
 
 
 def half_up_mean(total, count) -> Column:

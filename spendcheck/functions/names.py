@@ -44,8 +44,9 @@ def normalize_entity_name(c) -> Column:
 
 
 def sql_normalize_vendor_name(x: str) -> str:
-    """DuckDB form of normalize_vendor_name."""
-    return f"translate(trim(upper({x})), '.,', '')"
+    """DuckDB form of normalize_vendor_name. DuckDB's upper() maps single characters only, so the
+    one full mapping that occurs in names, sharp s to SS, is spelled out."""
+    return f"translate(trim(upper(replace({x}, 'ß', 'ss'))), '.,', '')"
 
 
 def sql_normalize_entity_name(x: str) -> str:

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcheck.functions.money import half_up_ratio
+from spendcheck.functions.money import half_up_ratio, sql_half_up_ratio
 
 # Expected percentage of each leading digit 1 to 9 under Benford's law, to one decimal.
 BENFORD_EXPECTED_PCT = (30.1, 17.6, 12.5, 9.7, 7.9, 6.7, 5.8, 5.1, 4.6)
@@ -110,3 +110,52 @@ def benford_by_segment(
         "actual_pct", F.coalesce(half_up_ratio("count", "_n"), F.lit(0.0))
     )
     return benford_test(rows, threshold_pp, keys=("segment",))
+
+
+# Reference SQL (DuckDB) over a view ``journal_entries``; tests compare the operators with it.
+
+_SQL_DIGIT = (
+    "(CASE WHEN amount >= 1 AND isfinite(amount) THEN CAST(substr(CAST(floor(TRY_CAST(amount AS "
+    "DECIMAL(38,2))) AS VARCHAR), 1, 1) AS INTEGER) END)"
+)
+_SQL_EXPECTED = "CAST([" + ", ".join(str(p) for p in BENFORD_EXPECTED_PCT) + "][leading_digit] AS DECIMAL(5,2))"
+
+LEADING_DIGITS_SQL = f"""
+SELECT je_id, amount, {_SQL_DIGIT} AS leading_digit FROM journal_entries
+WHERE {_SQL_DIGIT} IS NOT NULL
+"""
+
+BENFORD_ANALYSIS_SQL = f"""
+WITH d AS (SELECT {_SQL_DIGIT} AS leading_digit FROM journal_entries),
+pop AS (SELECT count(*) AS n FROM d WHERE leading_digit IS NOT NULL),
+c AS (SELECT g.leading_digit, count(d.leading_digit) AS count
+      FROM range(1, 10) AS g(leading_digit) LEFT JOIN d ON d.leading_digit = g.leading_digit
+      GROUP BY g.leading_digit)
+SELECT CAST(c.leading_digit AS INTEGER) AS leading_digit, count,
+       coalesce({sql_half_up_ratio("count", "pop.n")}, 0.0) AS actual_pct
+FROM c, pop
+"""
+
+BENFORD_TEST_SQL = f"""
+SELECT leading_digit, count, actual_pct, CAST({_SQL_EXPECTED} AS DOUBLE) AS expected_pct,
+       CAST(CAST(actual_pct AS DECIMAL(7,2)) - {_SQL_EXPECTED} AS DOUBLE) AS deviation,
+       abs(CAST(actual_pct AS DECIMAL(7,2)) - {_SQL_EXPECTED}) > 3.0 AS flagged
+FROM ({BENFORD_ANALYSIS_SQL}) AS a
+"""
+
+BENFORD_BY_SEGMENT_SQL = f"""
+WITH d AS (SELECT CAST(account AS VARCHAR) AS segment, {_SQL_DIGIT} AS leading_digit
+           FROM journal_entries WHERE account IS NOT NULL),
+seg AS (SELECT segment, count(*) AS n FROM d WHERE leading_digit IS NOT NULL
+        GROUP BY segment HAVING count(*) >= 100),
+c AS (SELECT seg.segment, g.leading_digit, seg.n,
+             (SELECT count(*) FROM d WHERE d.segment = seg.segment
+                AND d.leading_digit = g.leading_digit) AS count
+      FROM seg, range(1, 10) AS g(leading_digit)),
+p AS (SELECT segment, CAST(leading_digit AS INTEGER) AS leading_digit, count,
+             coalesce({sql_half_up_ratio("count", "n")}, 0.0) AS actual_pct FROM c)
+SELECT segment, leading_digit, count, actual_pct, CAST({_SQL_EXPECTED} AS DOUBLE) AS expected_pct,
+       CAST(CAST(actual_pct AS DECIMAL(7,2)) - {_SQL_EXPECTED} AS DOUBLE) AS deviation,
+       abs(CAST(actual_pct AS DECIMAL(7,2)) - {_SQL_EXPECTED}) > 3.0 AS flagged
+FROM p
+"""

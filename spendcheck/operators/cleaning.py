@@ -12,10 +12,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcheck.functions.dates import parse_iso_date
-from spendcheck.functions.money import to_money
-from spendcheck.functions.names import normalize_entity_name, normalize_vendor_name
-from spendcheck.sources.award_pages import BRONZE_COLUMNS
+from spendcheck.functions.dates import parse_iso_date, sql_parse_iso_date
+from spendcheck.functions.money import sql_money, to_money
+from spendcheck.functions.names import (
+    normalize_entity_name,
+    normalize_vendor_name,
+    sql_normalize_entity_name,
+    sql_normalize_vendor_name,
+)
+from spendcheck.sources.award_pages import BRONZE_AWARDS_SQL, BRONZE_COLUMNS
 
 SILVER_COLUMNS = BRONZE_COLUMNS + ["recipient_name_clean", "start_date_parsed", "end_date_parsed"]
 
@@ -148,3 +153,66 @@ def promote_ledger(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
             df = df.drop("_is_planted_mismatch")
         out[f"silver_{name}"] = df
     return out
+
+
+# Reference SQL (DuckDB) over views named like the input tables; tests compare the operators with it.
+
+_SQL_NAME = sql_normalize_entity_name("recipient_name")
+_SQL_AMOUNT = sql_money("award_amount")
+
+# The bronze and silver award tables as CTEs, for composing the award queries' reference SQL.
+AWARDS_CTES_SQL = f"""bronze AS ({BRONZE_AWARDS_SQL}),
+silver AS (
+  SELECT DISTINCT award_id, recipient_name, start_date, end_date, _amt AS award_amount,
+         awarding_agency, awarding_sub_agency, award_type, funding_agency, funding_sub_agency,
+         _name AS recipient_name_clean, {sql_parse_iso_date("start_date")} AS start_date_parsed,
+         {sql_parse_iso_date("end_date")} AS end_date_parsed
+  FROM (SELECT *, {_SQL_AMOUNT} AS _amt, {_SQL_NAME} AS _name FROM bronze) AS b
+  WHERE _amt IS NOT NULL AND _amt > 0 AND _name IS NOT NULL AND _name <> '')"""
+
+CLEAN_AWARDS_SQL = f"WITH {AWARDS_CTES_SQL} SELECT * FROM silver"
+
+REJECTED_AWARDS_SQL = f"""
+WITH bronze AS ({BRONZE_AWARDS_SQL})
+SELECT {", ".join(BRONZE_COLUMNS)},
+       CASE WHEN {_SQL_AMOUNT} IS NULL THEN 'amount_missing'
+            WHEN {_SQL_AMOUNT} <= 0 THEN 'amount_not_positive'
+            ELSE 'name_empty' END AS reason
+FROM (SELECT *, {_SQL_NAME} AS _name FROM bronze) AS b
+WHERE {_SQL_AMOUNT} IS NULL OR {_SQL_AMOUNT} <= 0 OR _name IS NULL OR _name = ''
+"""
+
+RECIPIENT_NAME_MAP_SQL = f"""
+WITH bronze AS ({BRONZE_AWARDS_SQL})
+SELECT recipient_name, {_SQL_NAME} AS recipient_name_clean, count(*) AS award_rows
+FROM bronze WHERE recipient_name IS NOT NULL GROUP BY recipient_name
+"""
+
+DISTINCT_RAW_NAMES_SQL = f"""
+WITH bronze AS ({BRONZE_AWARDS_SQL})
+SELECT DISTINCT recipient_name FROM bronze ORDER BY recipient_name ASC NULLS FIRST LIMIT 20
+"""
+
+CLEANING_REPORT_SQL = f"""
+WITH {AWARDS_CTES_SQL},
+b AS (SELECT count(*) AS raw_rows, count(DISTINCT recipient_name) AS raw_names FROM bronze),
+s AS (SELECT count(*) AS clean_rows, count(DISTINCT recipient_name) AS raw_names_kept,
+             count(DISTINCT recipient_name_clean) AS clean_names FROM silver)
+SELECT raw_rows, clean_rows, raw_rows - clean_rows AS rows_dropped, raw_names, raw_names_kept,
+       clean_names
+FROM b, s
+"""
+
+SCOPE_POPULATION_SQL = f"""
+WITH {AWARDS_CTES_SQL}
+SELECT * FROM silver
+WHERE award_type IN ('DEFINITIVE CONTRACT', 'DELIVERY ORDER', 'PURCHASE ORDER', 'BPA CALL')
+  AND awarding_agency = 'Office of Defense Acquisition'
+  AND start_date_parsed BETWEEN DATE '2022-10-01' AND DATE '2024-09-30'
+"""
+
+PROMOTED_VENDORS_SQL = f"""
+SELECT *, {sql_normalize_vendor_name("vendor_name")} AS vendor_name_clean FROM vendor_master
+"""
+
+LAND_AWARD_PAGES_SQL = BRONZE_AWARDS_SQL

@@ -11,7 +11,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcheck.functions.money import MONEY, half_up_ratio
+from spendcheck.functions.money import MONEY, half_up_ratio, sql_half_up_ratio
+from spendcheck.operators.cleaning import AWARDS_CTES_SQL
 from spendcheck.operators.ranking import global_row_number
 
 
@@ -105,3 +106,46 @@ def approx_top_share(silver: DataFrame, fraction: float = 0.05, accuracy: int =
         half_up_ratio("top_spend", "all_spend").alias("top_share_pct"),
         threshold_value.alias("threshold_spend"),
     )
+
+
+# Reference SQL (DuckDB) over a view ``award_pages``; tests compare the operators with it.
+
+VENDOR_CONCENTRATION_SQL = f"""
+WITH {AWARDS_CTES_SQL},
+totals AS (
+  SELECT recipient_name_clean, sum(award_amount) AS total_spend, count(*) AS award_count
+  FROM silver GROUP BY recipient_name_clean
+),
+shared AS (
+  SELECT *, {sql_half_up_ratio("total_spend", "(SELECT sum(award_amount) FROM silver)")}
+              AS pct_of_total_spend,
+         row_number() OVER (ORDER BY total_spend DESC, recipient_name_clean ASC) AS rank
+  FROM totals
+)
+SELECT recipient_name_clean, CAST(total_spend AS DECIMAL(18,2)) AS total_spend, award_count,
+       pct_of_total_spend, CAST(rank AS INTEGER) AS rank,
+       CASE WHEN pct_of_total_spend >= 5.0 THEN 'HIGH' WHEN pct_of_total_spend >= 2.0 THEN 'MEDIUM'
+            ELSE 'LOW' END AS risk_flag
+FROM shared
+"""
+
+TOP_SHARE_SQL = f"""
+WITH c AS ({VENDOR_CONCENTRATION_SQL}),
+n AS (SELECT count(*) AS vendor_count,
+             CAST(greatest(1, floor(count(*) * 0.05)) AS BIGINT) AS top_count FROM c),
+agg AS (
+  SELECT n.vendor_count, CASE WHEN n.vendor_count > 0 THEN n.top_count END AS top_count,
+         sum(CASE WHEN c.rank <= n.top_count THEN c.total_spend END) AS top_spend,
+         sum(c.total_spend) AS total_spend
+  FROM n LEFT JOIN c ON true GROUP BY n.vendor_count, n.top_count
+)
+SELECT vendor_count, top_count, CAST(top_spend AS DECIMAL(18,2)) AS top_spend,
+       CAST(total_spend AS DECIMAL(18,2)) AS total_spend,
+       {sql_half_up_ratio("top_spend", "total_spend")} AS top_share_pct
+FROM agg
+"""
+
+TOP_VENDORS_SQL = f"""
+SELECT rank, recipient_name_clean, total_spend, award_count, pct_of_total_spend
+FROM ({VENDOR_CONCENTRATION_SQL}) AS c WHERE rank <= 15
+"""

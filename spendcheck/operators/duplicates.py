@@ -12,7 +12,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcheck.functions.money import MONEY, half_up_ratio
+from spendcheck.functions.money import MONEY, half_up_ratio, sql_half_up_ratio
+from spendcheck.operators.cleaning import AWARDS_CTES_SQL
 
 # Ordering of one recipient's awards: by start date (nulls first), then the columns that make the
 # order total, so the neighbour of every row is fixed whatever the input order.
@@ -150,3 +151,50 @@ def duplicate_exposure_by_vendor(flagged: DataFrame, concentration: DataFrame) -
         "total_spend",
         half_up_ratio("flagged_amount", "total_spend").alias("flagged_pct_of_spend"),
     )
+
+
+# Reference SQL (DuckDB) over a view ``award_pages``; tests compare the operators with it.
+
+_SQL_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in AWARD_ORDER)
+
+PREVIOUS_AWARD_SQL = f"""
+WITH {AWARDS_CTES_SQL},
+w AS (
+  SELECT *, lag(award_amount) OVER win AS prev_amount, lag(start_date_parsed) OVER win AS prev_date
+  FROM silver WINDOW win AS (PARTITION BY recipient_name_clean ORDER BY {_SQL_ORDER})
+)
+SELECT award_id, recipient_name, recipient_name_clean, start_date_parsed, end_date_parsed,
+       award_amount, awarding_sub_agency, award_type, prev_amount, prev_date,
+       CAST(start_date_parsed - prev_date AS INTEGER) AS days_since_prev,
+       CAST(abs(award_amount - prev_amount) AS DOUBLE) / CAST(prev_amount AS DOUBLE) * 100
+         AS pct_amount_diff
+FROM w
+"""
+
+DUPLICATE_AWARDS_SQL = f"""
+SELECT * FROM ({PREVIOUS_AWARD_SQL}) AS p
+WHERE days_since_prev <= 30 AND abs(award_amount - prev_amount) * 100 <= 2.0 * prev_amount
+"""
+
+TOP_NEAR_DUPLICATES_SQL = f"""
+SELECT recipient_name_clean, award_id, start_date_parsed, award_amount, prev_amount,
+       days_since_prev,
+       {sql_half_up_ratio("abs(award_amount - prev_amount)", "prev_amount")} AS pct_amount_diff
+FROM ({DUPLICATE_AWARDS_SQL}) AS d
+ORDER BY award_amount DESC, award_id ASC NULLS FIRST, recipient_name ASC NULLS FIRST
+LIMIT 15
+"""
+
+DUPLICATE_EXPOSURE_BY_VENDOR_SQL = f"""
+WITH d AS ({DUPLICATE_AWARDS_SQL}),
+f AS (SELECT recipient_name_clean, count(*) AS flagged_count,
+             CAST(sum(award_amount) AS DECIMAL(18,2)) AS flagged_amount
+      FROM d GROUP BY recipient_name_clean),
+{AWARDS_CTES_SQL},
+t AS (SELECT recipient_name_clean, count(*) AS award_count,
+             CAST(sum(award_amount) AS DECIMAL(18,2)) AS total_spend
+      FROM silver GROUP BY recipient_name_clean)
+SELECT f.recipient_name_clean, flagged_count, flagged_amount, award_count, total_spend,
+       {sql_half_up_ratio("flagged_amount", "total_spend")} AS flagged_pct_of_spend
+FROM f LEFT JOIN t USING (recipient_name_clean)
+"""

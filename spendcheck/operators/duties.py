@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcheck.functions.money import half_up_ratio, to_money
+from spendcheck.functions.money import half_up_ratio, sql_half_up_ratio, sql_money, to_money
 from spendcheck.operators.joins import broadcast_if_small
 from spendcheck.operators.ranking import global_row_number
 
@@ -79,10 +79,46 @@ def sod_priority(
     match), else 2; then most conflicts first, then user id."""
     by_user = _conflicts_by_user(journal, users).withColumn(
         "priority",
-        F.when(F.coalesce(F.col("role").isin(list(roles)), F.lit(False)), F.lit(1)).otherwise(F.lit(2)),
+        F.when(F.coalesce(F.col("role").isin(list(roles)), F.lit(False)), F.lit(1))
+        .otherwise(F.lit(2))
+        .cast("int"),
     )
     return global_row_number(
         by_user,
         [F.col("priority").asc(), F.col("conflict_count").desc(), F.col("user_id").asc()],
         name="review_rank",
     )
+
+
+# Reference SQL (DuckDB) over views ``journal_entries`` and ``erp_users``; tests compare the
+# operators with it.
+
+SOD_CONFLICTS_SQL = """
+SELECT * FROM journal_entries
+WHERE created_by IS NOT NULL AND approved_by IS NOT NULL AND created_by = approved_by
+"""
+
+SOD_RATE_SQL = f"""
+SELECT conflicts, total_entries, {sql_half_up_ratio("conflicts", "total_entries")} AS conflict_pct
+FROM (SELECT count(*) FILTER (WHERE created_by = approved_by) AS conflicts,
+             count(*) AS total_entries FROM journal_entries) AS a
+"""
+
+_SQL_BY_USER = f"""
+SELECT u.user_id, u.user_name, u.role, u.department, count(*) AS conflict_count,
+       CAST(sum({sql_money("j.amount")}) AS DECIMAL(18,2)) AS amount_at_risk
+FROM ({SOD_CONFLICTS_SQL}) AS j JOIN erp_users AS u ON j.created_by = u.user_id
+GROUP BY u.user_id, u.user_name, u.role, u.department
+"""
+
+SOD_BY_USER_SQL = f"""
+SELECT * FROM ({_SQL_BY_USER}) AS b ORDER BY conflict_count DESC, user_id ASC LIMIT 10
+"""
+
+SOD_PRIORITY_SQL = f"""
+WITH b AS (SELECT *, CASE WHEN role IN ('Controller', 'Approver') THEN 1 ELSE 2 END AS priority
+           FROM ({_SQL_BY_USER}) AS x)
+SELECT *, CAST(row_number() OVER (ORDER BY priority, conflict_count DESC, user_id) AS INTEGER)
+          AS review_rank
+FROM b
+"""

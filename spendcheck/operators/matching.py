@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcheck.functions.money import MONEY, half_up_ratio, to_money
+from spendcheck.functions.money import MONEY, half_up_ratio, sql_half_up_ratio, sql_money, to_money
 from spendcheck.operators.joins import broadcast_if_small
 
 MATCH_COLUMNS = ["po_id", "po_amount", "gr_amount", "invoice_amount", "invoice_id"]
@@ -147,3 +147,77 @@ def mismatch_by_cause(exceptions_with_vendor: DataFrame, vendors: DataFrame) ->
     return per_vendor.join(broadcast_if_small(dim), "vendor_id", "left").select(
         "vendor_id", "vendor_name", "category", "mismatch_count", "total_variance", "overbilled_count"
     )
+
+
+# Reference SQL (DuckDB) over views named like the ledger tables; tests compare the operators
+# with it.
+
+THREE_WAY_MATCH_SQL = f"""
+SELECT p.po_id, {sql_money("p.po_amount")} AS po_amount, {sql_money("g.gr_amount")} AS gr_amount,
+       {sql_money("i.invoice_amount")} AS invoice_amount, i.invoice_id
+FROM purchase_orders AS p
+LEFT JOIN goods_receipts AS g ON g.po_id = p.po_id
+LEFT JOIN vendor_invoices AS i ON i.po_id = p.po_id
+"""
+
+_SQL_EXCEPTIONS_WITH_VENDOR = f"""
+SELECT p.po_id, p.vendor_id, {sql_money("p.po_amount")} AS po_amount,
+       {sql_money("g.gr_amount")} AS gr_amount, {sql_money("i.invoice_amount")} AS invoice_amount,
+       i.invoice_id
+FROM purchase_orders AS p
+LEFT JOIN goods_receipts AS g ON g.po_id = p.po_id
+LEFT JOIN vendor_invoices AS i ON i.po_id = p.po_id
+"""
+
+MATCH_EXCEPTIONS_SQL = f"""
+SELECT po_id, po_amount, gr_amount, invoice_amount, invoice_id,
+       CAST(invoice_amount - po_amount AS DECIMAL(18,2)) AS variance_amount,
+       {sql_half_up_ratio("invoice_amount - po_amount", "po_amount")} AS variance_pct
+FROM ({THREE_WAY_MATCH_SQL}) AS m
+WHERE invoice_amount IS NOT NULL AND po_amount IS NOT NULL AND abs(invoice_amount - po_amount) > 0.01
+"""
+
+MISSING_RECEIPTS_SQL = f"SELECT * FROM ({THREE_WAY_MATCH_SQL}) AS m WHERE gr_amount IS NULL"
+
+MISSING_INVOICES_SQL = f"SELECT * FROM ({THREE_WAY_MATCH_SQL}) AS m WHERE invoice_amount IS NULL"
+
+MATCH_SUMMARY_SQL = f"""
+SELECT (SELECT count(DISTINCT po_id) FROM purchase_orders) AS total_pos,
+       (SELECT count(*) FROM ({MISSING_RECEIPTS_SQL}) AS a) AS missing_receipt_rows,
+       (SELECT count(*) FROM ({MISSING_INVOICES_SQL}) AS b) AS missing_invoice_rows,
+       (SELECT count(*) FROM ({MATCH_EXCEPTIONS_SQL}) AS c) AS mismatch_rows
+"""
+
+TOP_MISMATCHES_SQL = f"""
+SELECT * FROM ({MATCH_EXCEPTIONS_SQL}) AS e
+ORDER BY variance_amount DESC, invoice_id ASC NULLS FIRST, po_id ASC NULLS FIRST,
+         gr_amount ASC NULLS FIRST
+LIMIT 15
+"""
+
+GHOST_VENDOR_INVOICES_SQL = f"""
+WITH f AS (
+  SELECT i.*,
+         i.po_id IS NULL OR i.po_id NOT IN (SELECT po_id FROM purchase_orders) AS no_po,
+         coalesce(i.vendor_id IN (SELECT vendor_id FROM vendor_master WHERE is_high_risk_flag),
+                  false) AS high_risk_vendor
+  FROM vendor_invoices AS i
+)
+SELECT invoice_id, po_id, vendor_id, invoice_date, {sql_money("invoice_amount")} AS invoice_amount,
+       entered_by, no_po, high_risk_vendor
+FROM f WHERE no_po OR high_risk_vendor
+"""
+
+MISMATCH_BY_CAUSE_SQL = f"""
+WITH e AS (
+  SELECT vendor_id, CAST(invoice_amount - po_amount AS DECIMAL(18,2)) AS variance_amount
+  FROM ({_SQL_EXCEPTIONS_WITH_VENDOR}) AS m
+  WHERE invoice_amount IS NOT NULL AND po_amount IS NOT NULL
+    AND abs(invoice_amount - po_amount) > 0.01
+)
+SELECT e.vendor_id, v.vendor_name, v.category, count(*) AS mismatch_count,
+       CAST(sum(variance_amount) AS DECIMAL(18,2)) AS total_variance,
+       count(*) FILTER (WHERE variance_amount > 0) AS overbilled_count
+FROM e LEFT JOIN vendor_master AS v ON v.vendor_id = e.vendor_id
+GROUP BY e.vendor_id, v.vendor_name, v.category
+"""

@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcheck.functions.dates import is_night, is_weekend
-from spendcheck.functions.money import MONEY, cents_multiple_of, half_up_ratio, to_money
+from spendcheck.functions.money import (
+    MONEY,
+    cents_multiple_of,
+    half_up_ratio,
+    sql_half_up_ratio,
+    sql_money,
+    to_money,
+)
 from spendcheck.operators.duties import is_self_approved
 from spendcheck.operators.joins import broadcast_if_small
 
@@ -175,3 +182,87 @@ def vendor_risk_profile(
         zero("under_threshold_count"),
         zero("orphan_invoice_count"),
     )
+
+
+# Reference SQL (DuckDB) over views named like the ledger tables; tests compare the operators
+# with it.
+
+_SQL_AMOUNT = sql_money("amount")
+_SQL_WEEKEND = "coalesce(isodow(je_datetime) >= 6, false)"
+_SQL_NIGHT = "coalesce(hour(je_datetime) >= 22 OR hour(je_datetime) < 6, false)"
+_SQL_ROUND = f"coalesce({_SQL_AMOUNT} > 0 AND CAST({_SQL_AMOUNT} * 100 AS HUGEINT) % 100000 = 0, false)"
+_SQL_UNDER = f"coalesce({_SQL_AMOUNT} >= 9500 AND {_SQL_AMOUNT} < 10000, false)"
+_SQL_SOD = "coalesce(created_by = approved_by, false)"
+
+OFF_HOURS_POSTINGS_SQL = f"""
+SELECT je_id, je_datetime, account, amount, created_by, source, {_SQL_WEEKEND} AS is_weekend,
+       {_SQL_NIGHT} AS is_night
+FROM journal_entries WHERE {_SQL_WEEKEND} OR {_SQL_NIGHT}
+"""
+
+ROUND_AMOUNTS_SQL = f"""
+SELECT je_id, je_datetime, account, {_SQL_AMOUNT} AS amount, created_by, source
+FROM journal_entries WHERE {_SQL_ROUND}
+"""
+
+UNDER_THRESHOLD_SQL = f"""
+SELECT po_id, vendor_id, po_date, {sql_money("po_amount")} AS po_amount, requested_by, approved_by
+FROM purchase_orders
+WHERE {sql_money("po_amount")} >= 9500 AND {sql_money("po_amount")} < 10000
+"""
+
+_SQL_FLAGS = f"""
+SELECT je_id, created_by, {_SQL_AMOUNT} AS amount, {_SQL_SOD} AS sod, {_SQL_WEEKEND} AS is_weekend,
+       {_SQL_NIGHT} AS is_night, {_SQL_ROUND} AS is_round, {_SQL_UNDER} AS under_threshold, source
+FROM (SELECT DISTINCT * FROM journal_entries) AS j
+"""
+
+JOURNAL_ENTRY_FLAGS_SQL = f"""
+SELECT je_id, created_by, amount, sod, is_weekend, is_night, is_round, under_threshold,
+       CAST(sod AS INTEGER) + CAST(is_weekend AS INTEGER) + CAST(is_night AS INTEGER)
+       + CAST(is_round AS INTEGER) + CAST(under_threshold AS INTEGER) AS flag_count
+FROM ({_SQL_FLAGS}) AS f
+"""
+
+USER_RISK_PROFILE_SQL = f"""
+WITH p AS (
+  SELECT created_by, count(*) AS entries, count(*) FILTER (WHERE sod) AS sod_count,
+         count(*) FILTER (WHERE is_weekend) AS weekend_count,
+         count(*) FILTER (WHERE is_night) AS night_count,
+         count(*) FILTER (WHERE is_round) AS round_count,
+         count(*) FILTER (WHERE source = 'Manual') AS manual
+  FROM ({_SQL_FLAGS}) AS f WHERE created_by IS NOT NULL GROUP BY created_by
+)
+SELECT p.created_by, u.user_name, u.role, entries, sod_count, weekend_count, night_count,
+       round_count, {sql_half_up_ratio("manual", "entries")} AS manual_pct
+FROM p LEFT JOIN erp_users AS u ON u.user_id = p.created_by
+"""
+
+VENDOR_RISK_PROFILE_SQL = f"""
+WITH o AS (SELECT DISTINCT po_id, vendor_id, {sql_money("po_amount")} AS po_amount
+           FROM purchase_orders),
+os AS (SELECT vendor_id, count(*) AS po_count, CAST(sum(po_amount) AS DECIMAL(18,2)) AS po_spend,
+              count(*) FILTER (WHERE po_amount >= 9500 AND po_amount < 10000) AS under_count
+       FROM o GROUP BY vendor_id),
+inv AS (SELECT vendor_id, count(*) AS invoice_count FROM vendor_invoices GROUP BY vendor_id),
+ex AS (
+  SELECT p.vendor_id, count(*) AS mismatch_count
+  FROM purchase_orders AS p
+  JOIN vendor_invoices AS i ON i.po_id = p.po_id
+  LEFT JOIN goods_receipts AS g ON g.po_id = p.po_id
+  WHERE {sql_money("i.invoice_amount")} IS NOT NULL AND {sql_money("p.po_amount")} IS NOT NULL
+    AND abs({sql_money("i.invoice_amount")} - {sql_money("p.po_amount")}) > 0.01
+  GROUP BY p.vendor_id
+),
+orphan AS (
+  SELECT vendor_id, count(*) AS orphan_invoice_count FROM vendor_invoices
+  WHERE po_id IS NULL OR po_id NOT IN (SELECT po_id FROM purchase_orders) GROUP BY vendor_id
+)
+SELECT v.vendor_id, v.vendor_name, v.is_high_risk_flag, coalesce(po_count, 0) AS po_count, po_spend,
+       coalesce(invoice_count, 0) AS invoice_count, coalesce(mismatch_count, 0) AS mismatch_count,
+       coalesce(under_count, 0) AS under_threshold_count,
+       coalesce(orphan_invoice_count, 0) AS orphan_invoice_count
+FROM vendor_master AS v
+LEFT JOIN os USING (vendor_id) LEFT JOIN inv USING (vendor_id) LEFT JOIN ex USING (vendor_id)
+LEFT JOIN orphan USING (vendor_id)
+"""

@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcheck.functions.money import MONEY, half_up_mean, half_up_ratio
+from spendcheck.functions.money import (
+    MONEY,
+    half_up_mean,
+    half_up_ratio,
+    sql_half_up_mean,
+    sql_half_up_ratio,
+)
+from spendcheck.operators.cleaning import AWARDS_CTES_SQL
 
 
 def timing_risk(silver: DataFrame, end_month: int = 9) -> DataFrame:
@@ -78,3 +85,39 @@ def review_sample(year_end: DataFrame, n: int = 25, seed: int = 42) -> DataFrame
         .limit(n)
         .select("award_id", "recipient_name_clean", "start_date_parsed", "award_amount")
     )
+
+
+# Reference SQL (DuckDB) over a view ``award_pages``; tests compare the operators with it.
+
+TIMING_RISK_SQL = f"""
+WITH {AWARDS_CTES_SQL}
+SELECT *, CAST(month(start_date_parsed) AS INTEGER) AS award_month,
+       CAST(day(start_date_parsed) AS INTEGER) AS award_day, true AS is_fy_end_period
+FROM silver WHERE month(start_date_parsed) = 9
+"""
+
+MONTHLY_SPEND_SQL = f"""
+WITH {AWARDS_CTES_SQL}
+SELECT CAST(month(start_date_parsed) AS INTEGER) AS month,
+       CAST(sum(award_amount) AS DECIMAL(18,2)) AS total_spend, count(*) AS award_count
+FROM silver GROUP BY 1
+"""
+
+YEAR_END_SPIKE_SQL = f"""
+WITH m AS ({MONTHLY_SPEND_SQL}),
+a AS (SELECT sum(CASE WHEN month = 9 THEN total_spend END) AS year_end_spend,
+             sum(total_spend) AS all_spend, count(*) AS months
+      FROM m WHERE month IS NOT NULL)
+SELECT 9 AS end_month, CAST(year_end_spend AS DECIMAL(18,2)) AS year_end_spend,
+       {sql_half_up_mean("all_spend", "months")} AS mean_month_spend,
+       CASE WHEN year_end_spend IS NOT NULL
+            THEN {sql_half_up_ratio("year_end_spend * months", "all_spend", scale=1)} END AS spike_ratio
+FROM a
+"""
+
+SPEND_TREND_SQL = f"""
+WITH {AWARDS_CTES_SQL}
+SELECT CAST(date_trunc('month', start_date_parsed) AS DATE) AS period_start,
+       CAST(sum(award_amount) AS DECIMAL(18,2)) AS total_spend, count(*) AS award_count
+FROM silver WHERE start_date_parsed IS NOT NULL GROUP BY 1
+"""

@@ -101,3 +101,33 @@ def page_manifest(pages: DataFrame, max_pages: int = 200) -> DataFrame:
             F.lit(False),
         ).alias("incomplete"),
     )
+
+
+# Reference SQL (DuckDB) over a view ``award_pages`` of the landed pages; tests compare the
+# Spark operators with it.
+
+BRONZE_AWARDS_SQL = (
+    "SELECT "
+    + ", ".join(f'r."{api}" AS {name}' for api, name, _ in AWARD_FIELDS)
+    + " FROM (SELECT unnest(results) AS r FROM award_pages) AS landed"
+)
+
+PAGE_MANIFEST_SQL = """
+WITH p AS (
+  SELECT file_name, pull_id, page_metadata.page AS page, CAST(len(results) AS INTEGER) AS records,
+         page_metadata.hasNext AS has_next
+  FROM award_pages
+)
+SELECT file_name, pull_id, page, records,
+       CAST(sum(records) OVER (PARTITION BY pull_id ORDER BY page ASC NULLS FIRST,
+            file_name ASC NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+         AS running_total,
+       has_next,
+       coalesce(page >= 200, false) AS cap_reached,
+       coalesce(page > 1 AND NOT EXISTS (SELECT 1 FROM p q WHERE q.pull_id = p.pull_id
+                                         AND q.page = p.page - 1), false) AS gap_before,
+       coalesce(row_number() OVER (PARTITION BY pull_id ORDER BY page DESC NULLS LAST,
+                file_name DESC NULLS LAST) = 1 AND has_next AND NOT (page >= 200), false)
+         AS incomplete
+FROM p
+"""
