@@ -11,13 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcheck.operators import (
+    approx,
     benford,
     cleaning,
     concentration,
     duplicates,
     duties,
     matching,
+    outliers,
+    planting,
+    recall,
     screens,
+    synthetic,
     timing,
 )
 from spendcheck.sources import award_pages as pages_src
@@ -358,3 +363,106 @@ def vendor_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     exceptions = matching.match_exceptions(_match(spark, tables_dir, order_columns=("vendor_id",)))
     ghosts = matching.ghost_vendor_invoices(invoices, orders, vendors)
     return screens.vendor_risk_profile(vendors, orders, invoices, exceptions, ghosts)
+
+
+# ---------------------------------------------------------------------------------------------
+# Approximate answers
+
+
+def approx_distinct_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct clean names and raw spellings, in one pass over the landed awards."""
+    return approx.approx_distinct_recipients(spark, bronze_awards(spark, tables_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of journal amounts per account."""
+    return approx.approx_amount_quantiles(_journal(spark, tables_dir))
+
+
+def approx_sod_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily self-approval rate from a 10% hash sample of the journal."""
+    return approx.approx_sod_rate_by_day(_journal(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Labelled test populations. A generated stand-in has as many rows as the table it stands in for,
+# so its work grows with the data.
+
+
+def synth_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A generated vendor dimension the size of vendor_master."""
+    return synthetic.synth_vendors(spark, n=read_table(spark, tables_dir, "vendor_master").count())
+
+
+def synth_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A generated user dimension the size of erp_users."""
+    return synthetic.synth_users(spark, n=read_table(spark, tables_dir, "erp_users").count())
+
+
+def synth_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generated purchase orders as many as purchase_orders has rows."""
+    return synthetic.synth_purchase_orders(spark, n=read_table(spark, tables_dir, "purchase_orders").count())
+
+
+def synth_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generated journal entries as many as journal_entries has rows."""
+    return synthetic.synth_journal(spark, n=_journal(spark, tables_dir).count())
+
+
+def derive_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At most one generated receipt per purchase order."""
+    return synthetic.derive_receipts(read_table(spark, tables_dir, "purchase_orders"))
+
+
+def derive_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At most one generated invoice per purchase order."""
+    return synthetic.derive_invoices(read_table(spark, tables_dir, "purchase_orders"))
+
+
+def plant_threshold_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase orders with labelled just-under-threshold amounts planted."""
+    return planting.plant_threshold_cluster(read_table(spark, tables_dir, "purchase_orders"))
+
+
+def plant_overbilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices with labelled overbilling planted."""
+    return planting.plant_overbilling(read_table(spark, tables_dir, "vendor_invoices"))
+
+
+def plant_self_approval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Journal entries with labelled self-approvals planted."""
+    return planting.plant_self_approval(_journal(spark, tables_dir))
+
+
+def plant_off_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Journal entries with labelled Saturday-night postings planted."""
+    return planting.plant_off_hours(_journal(spark, tables_dir))
+
+
+def plant_round_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Journal entries with labelled round amounts planted."""
+    return planting.plant_round_amounts(_journal(spark, tables_dir))
+
+
+def check_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall and flag volume of five checks against anomalies planted into the ledger tables."""
+    return recall.check_recall(
+        read_table(spark, tables_dir, "purchase_orders"),
+        read_table(spark, tables_dir, "goods_receipts"),
+        read_table(spark, tables_dir, "vendor_invoices"),
+        _journal(spark, tables_dir),
+    )
+
+
+# ---------------------------------------------------------------------------------------------
+# Outliers
+
+
+def isolation_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Isolation Forest score for every journal entry."""
+    return outliers.isolation_scores(_journal(spark, tables_dir))
+
+
+def isolation_top_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 journal entries with the highest Isolation Forest scores."""
+    return outliers.isolation_top_outliers(outliers.isolation_scores(_journal(spark, tables_dir)))
