@@ -39,3 +39,18 @@ def is_night(ts, night_start: int = 22, night_end: int = 6) -> Column:
     if night_start <= night_end:
         return (h >= night_start) & (h < night_end)
     return (h >= night_start) | (h < night_end)
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def wall_clock_as_instant(ts) -> Column:
+    """A wall-clock timestamp (no time zone) as the instant with the same reading in UTC, for APIs
+    that need an instant, such as watermarks. Independent of the session time zone."""
+    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts))
+    return F.timestamp_micros(micros)
+
+
+def instant_as_wall_clock(ts) -> Column:
+    """The inverse of ``wall_clock_as_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_EPOCH_NTZ))

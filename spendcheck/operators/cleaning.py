@@ -23,6 +23,10 @@ from spendcheck.functions.names import (
 from spendcheck.sources.award_pages import BRONZE_AWARDS_SQL, BRONZE_COLUMNS
 
 SILVER_COLUMNS = BRONZE_COLUMNS + ["recipient_name_clean", "start_date_parsed", "end_date_parsed"]
+SILVER_SCHEMA = ", ".join(
+    f"{c} {'decimal(18,2)' if c == 'award_amount' else 'date' if c.endswith('_parsed') else 'string'}"
+    for c in SILVER_COLUMNS
+)
 
 # Award types and agency of the audited population, as the award search requested them.
 DEFAULT_AWARD_TYPES = ("DEFINITIVE CONTRACT", "DELIVERY ORDER", "PURCHASE ORDER", "BPA CALL")

@@ -7,6 +7,8 @@ silver or gold) also write it, replacing it whole, under the session's output ro
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,14 @@ from spendcheck.operators import (
     synthetic,
     timing,
 )
+from spendcheck.plans import incremental
 from spendcheck.sources import award_pages as pages_src
 from spendcheck.sources.tables import (
     INPUT_TABLES,
     LEDGER_TABLES,
     materialize,
     ordered_preview as _ordered_preview,
+    output_root,
     read_table,
     table_row_counts as _table_row_counts,
     write_table,
@@ -132,6 +136,17 @@ def scope_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.scope_population(silver_awards(spark, tables_dir))
 
 
+def incremental_clean_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the pages not yet processed into the incrementally kept silver awards.
+
+    The kept table belongs to its source folder (a hash of the path names it), so sources never
+    mix; a rerun over the same landed pages finds nothing new and changes nothing.
+    """
+    source_key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    root = f"{output_root(spark)}/silver_awards_incremental/{source_key}"
+    return incremental.merge_new_pages(spark, read_table(spark, tables_dir, "award_pages"), root)
+
+
 def promote_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the six silver ledger tables; return the silver vendor table."""
     silver = cleaning.promote_ledger({n: read_table(spark, tables_dir, n) for n in LEDGER_TABLES})

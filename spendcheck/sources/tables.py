@@ -143,3 +143,19 @@ def ordered_preview(df: DataFrame, n: int = 10, order_by: Iterable[str] | None =
     rest = [c for c in df.columns if c not in keys]
     order: list[Column] = [F.col(c).asc_nulls_first() for c in keys + rest]
     return df.orderBy(*order).limit(n)
+
+
+# Reference SQL (DuckDB) over views named like the input tables; tests compare the jobs with it.
+
+TABLE_ROW_COUNTS_SQL = (
+    " UNION ALL ".join(f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in INPUT_TABLES)
+    + " UNION ALL SELECT 'awards', CAST(sum(len(results)) AS BIGINT) FROM award_pages"
+)
+
+ORDERED_PREVIEW_SQL = """
+SELECT * FROM journal_entries
+ORDER BY je_id ASC NULLS FIRST, je_datetime ASC NULLS FIRST, account ASC NULLS FIRST,
+         amount ASC NULLS FIRST, created_by ASC NULLS FIRST, approved_by ASC NULLS FIRST,
+         source ASC NULLS FIRST, description ASC NULLS FIRST
+LIMIT 10
+"""
