@@ -18,7 +18,7 @@ def parse_iso_date(c) -> Column:
     Malformed dates never raise (ANSI mode would on ``to_date``); the row keeps a null date.
     """
     c = _col(c)
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(_ISO_DATE), c.try_cast("date"))
 
 
 def sql_parse_iso_date(x: str) -> str:

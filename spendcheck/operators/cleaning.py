@@ -41,17 +41,23 @@ def parse_dates(df: DataFrame, columns: Iterable[str] = ("start_date", "end_date
 
 
 def _with_reason(bronze: DataFrame) -> DataFrame:
-    """Bronze rows with the cleaned name, the amount at cents and the reason a row is invalid."""
-    amount = to_money("award_amount")
-    name = normalize_entity_name("recipient_name")
+    """Bronze rows with the cleaned name, the amount at cents and the reason a row is invalid.
+
+    The derived values are produced by a one-row generator per input row. A filter on them cannot
+    be pushed beneath a generator, so the regular expressions behind the clean name run once per
+    row instead of once for every place the filter and the projection mention them.
+    """
+    derived = F.struct(
+        to_money("award_amount").alias("_amount"),
+        normalize_entity_name("recipient_name").alias("recipient_name_clean"),
+    )
+    amount, name = F.col("_amount"), F.col("recipient_name_clean")
     reason = (
         F.when(amount.isNull(), F.lit("amount_missing"))
         .when(amount <= 0, F.lit("amount_not_positive"))
-        .when(name.isNull() | (name == ""), F.lit("name_empty"))
-    )
-    return bronze.withColumns(
-        {"_amount": amount, "recipient_name_clean": name, "_reason": reason}
+        .when(F.coalesce(F.length(name), F.lit(0)) == 0, F.lit("name_empty"))
     )
+    return bronze.select("*", F.inline(F.array(derived))).withColumn("_reason", reason)
 
 
 def clean_awards(bronze: DataFrame) -> DataFrame:

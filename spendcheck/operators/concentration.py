@@ -32,14 +32,15 @@ def vendor_concentration(
     rank (1 = largest; equal spend ranks by name) and risk tier.
 
     The tier compares the rounded percent, so 4.996% rounds to 5.00 and is HIGH. The grand total is
-    a scalar subquery, evaluated once and broadcast as a value.
+    a scalar subquery over the stored per-recipient totals, evaluated once and used as a value.
     """
     totals = vendor_totals(silver, name_col)
-    grand_total = silver.agg(F.sum("award_amount")).scalar()
-    shared = totals.withColumn("pct_of_total_spend", half_up_ratio("total_spend", grand_total))
     ranked = global_row_number(
-        shared, [F.col("total_spend").desc(), F.col(name_col).asc()], name="rank"
+        totals, [F.col("total_spend").desc(), F.col(name_col).asc()], name="rank"
     )
+    # The per-recipient totals are stored by the ranking; their sum is the grand total.
+    grand_total = ranked.agg(F.sum("total_spend")).scalar()
+    ranked = ranked.withColumn("pct_of_total_spend", half_up_ratio("total_spend", grand_total))
     pct = F.col("pct_of_total_spend")
     tier = (
         F.when(pct >= F.lit(high), F.lit("HIGH"))

@@ -57,7 +57,8 @@ def previous_award(silver: DataFrame, name_col: str = "recipient_name_clean") ->
     A recipient holding a large share of all awards would make a plain per-recipient window one
     huge task. The window is therefore split by recipient and day; the first award of each day
     takes its predecessor from the last award of the recipient's previous non-empty day, found in a
-    per-day table (one row per recipient and day, so its windows stay small).
+    per-day table (one row per recipient and day, so its windows stay small). ``silver`` is read
+    twice, so it should be a stored table (as it is in the audit run) rather than a long plan.
     """
     order = [F.col(c).asc_nulls_first() for c in AWARD_ORDER]
     keyed = silver.withColumn(

@@ -3,8 +3,8 @@
 An entry that random axis-parallel cuts isolate in few steps is unusual in its combination of
 amount, hour, weekday, account and source. Scores near 1 are outliers, near 0.5 ordinary.
 
-Fitting: a hash chooses about ``trees * sample`` entries and deals each to exactly one tree, so the
-input is never copied per tree; ``applyInPandas`` grows one tree per group in NumPy. Only the trees
+Fitting: a hash chooses about ``trees * sample`` entries and deals each to one tree (to a few only
+when the input is smaller than that), so a large input is never copied per tree; ``applyInPandas`` grows one tree per group in NumPy. Only the trees
 reach the driver, and their size is bounded by ``trees * (2 * sample - 1)`` nodes whatever the data
 size. Scoring is a ``mapInPandas`` pass that walks all trees for a whole Arrow batch at once.
 """
@@ -110,11 +110,20 @@ def _fit_group(seed: int):
 def fit_isolation_forest(
     features: DataFrame, trees: int = 100, sample: int = 256, seed: int = 42
 ) -> list[dict]:
-    """Grow the forest; returns one dict of node arrays per tree."""
-    n = features.count()
-    keep = min(1.0, trees * sample / max(n, 1))
-    dealt = features.filter(uniform(seed, "iforest.sample", "je_id") < keep).withColumn(
-        "_tree", uniform_int(seed, "iforest.tree", 0, trees - 1, "je_id").cast("int")
+    """Grow the forest; returns one dict of node arrays per tree.
+
+    Each tree should see about ``sample`` rows. A row is kept with probability ``keep`` and dealt
+    to ``copies`` consecutive trees; ``copies`` is 1 as soon as the data holds ``trees * sample``
+    rows, so a large input is never copied, and only small inputs are reused across trees.
+    """
+    n = max(features.count(), 1)
+    copies = max(1, min(trees, math.ceil(trees * sample / n)))
+    keep = min(1.0, trees * sample / (n * copies))
+    first = uniform_int(seed, "iforest.tree", 0, trees - 1, "je_id")
+    dealt = (
+        features.filter(uniform(seed, "iforest.sample", "je_id") < keep)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        .withColumn("_tree", F.pmod(first + F.col("_copy"), F.lit(trees)).cast("int"))
     )
     nodes = (
         dealt.select("je_id", "_tree", *FEATURES)

@@ -48,8 +48,8 @@ YEAR_START = "2025-01-01"
 DAYS_IN_YEAR = 365
 
 
-def _ids(spark: SparkSession, n: int, name: str) -> DataFrame:
-    return spark.range(1, n + 1).withColumnRenamed("id", name)
+def _ids(spark: SparkSession, n: int, name: str, partitions: int | None = None) -> DataFrame:
+    return spark.range(1, n + 1, numPartitions=partitions).withColumnRenamed("id", name)
 
 
 def business_hours_time(seed: int, purpose: str, key: str) -> Column:
@@ -61,7 +61,13 @@ def business_hours_time(seed: int, purpose: str, key: str) -> Column:
     return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), hour, minute, F.lit(0))
 
 
-def synth_vendors(spark: SparkSession, n: int = 150, seed: int = 42, high_risk_rate: float = 0.05) -> DataFrame:
+def synth_vendors(
+    spark: SparkSession,
+    n: int = 150,
+    seed: int = 42,
+    high_risk_rate: float = 0.05,
+    partitions: int | None = None,
+) -> DataFrame:
     """A vendor dimension: ids 1..n, names, country, category, score in [0, 1] at two decimals,
     and about ``high_risk_rate`` of vendors flagged high-risk, whose names end in ``Trading LLC``."""
     key = "vendor_id"
@@ -74,7 +80,7 @@ def synth_vendors(spark: SparkSession, n: int = 150, seed: int = 42, high_risk_r
     name = F.when(high, F.concat(base, F.lit(" Trading LLC"))).otherwise(
         F.concat_ws(" ", base, choice(seed, "vendor.form", _LEGAL_FORMS, key))
     )
-    return _ids(spark, n, key).select(
+    return _ids(spark, n, key, partitions).select(
         key,
         name.alias("vendor_name"),
         choice(seed, "vendor.country", _COUNTRIES, key).alias("country"),
@@ -84,10 +90,10 @@ def synth_vendors(spark: SparkSession, n: int = 150, seed: int = 42, high_risk_r
     )
 
 
-def synth_users(spark: SparkSession, n: int = 60, seed: int = 42) -> DataFrame:
+def synth_users(spark: SparkSession, n: int = 60, seed: int = 42, partitions: int | None = None) -> DataFrame:
     """A user dimension: ids 1..n, a name, and a role and department drawn independently."""
     key = "user_id"
-    return _ids(spark, n, key).select(
+    return _ids(spark, n, key, partitions).select(
         key,
         F.concat_ws(
             " ", choice(seed, "user.first", _FIRST_NAMES, key), choice(seed, "user.last", _LAST_NAMES, key)
@@ -104,12 +110,17 @@ def _amount_in(seed: int, purpose: str, low: float, high: float, key) -> Column:
 
 
 def synth_purchase_orders(
-    spark: SparkSession, n: int = 20000, n_vendors: int = 150, n_users: int = 60, seed: int = 42
+    spark: SparkSession,
+    n: int = 20000,
+    n_vendors: int = 150,
+    n_users: int = 60,
+    seed: int = 42,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Purchase orders 1..n: uniform vendor, requester and approver; amount uniform in
     [200, 60000] at cents; 2025 business-hour dates. No anomalies are planted."""
     key = "po_id"
-    return _ids(spark, n, key).select(
+    return _ids(spark, n, key, partitions).select(
         key,
         uniform_int(seed, "po.vendor", 1, n_vendors, key).alias("vendor_id"),
         business_hours_time(seed, "po.date", key).alias("po_date"),
@@ -119,7 +130,9 @@ def synth_purchase_orders(
     )
 
 
-def synth_journal(spark: SparkSession, n: int = 40000, n_users: int = 60, seed: int = 42) -> DataFrame:
+def synth_journal(
+    spark: SparkSession, n: int = 40000, n_users: int = 60, seed: int = 42, partitions: int | None = None
+) -> DataFrame:
     """Journal entries 1..n: exponential amounts with mean 4,000 at cents, eight accounts, 70%
     System source, independent creator and approver, 2025 business-hour times, short memos."""
     key = "je_id"
@@ -128,7 +141,7 @@ def synth_journal(spark: SparkSession, n: int = 40000, n_users: int = 60, seed:
     memo = F.concat_ws(
         " ", choice(seed, "je.memo.verb", _MEMO_VERBS, key), choice(seed, "je.memo.object", _MEMO_OBJECTS, key)
     )
-    return _ids(spark, n, key).select(
+    return _ids(spark, n, key, partitions).select(
         key,
         business_hours_time(seed, "je.time", key).alias("je_datetime"),
         choice(seed, "je.account", ACCOUNTS, key).alias("account"),

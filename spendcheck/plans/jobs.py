@@ -36,6 +36,7 @@ from spendcheck.sources.tables import (
     ordered_preview as _ordered_preview,
     output_root,
     read_table,
+    spread_if_narrow,
     table_row_counts as _table_row_counts,
     write_table,
 )
@@ -57,8 +58,11 @@ GOLD_MATCH_EXCEPTIONS = "gold_3way_match_exceptions"
 
 
 def bronze_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed pages flattened to one row per award (not written)."""
-    return pages_src.flatten_award_pages(read_table(spark, tables_dir, "award_pages"))
+    """The landed pages flattened to one row per award (not written). Pages are spread over the
+    cores first when the landing folder reads as too few partitions, since cleaning is per-row
+    work on every award."""
+    pages = spread_if_narrow(read_table(spark, tables_dir, "award_pages"))
+    return pages_src.flatten_award_pages(pages)
 
 
 def silver_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,7 +163,7 @@ def promote_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return concentration.vendor_concentration(materialize(silver_awards(spark, tables_dir)))
+    return concentration.vendor_concentration(silver_awards(spark, tables_dir))
 
 
 def vendor_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,13 +190,19 @@ def approx_top_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Near-duplicates
 
 
+def _stored_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean awards computed once and checkpointed, for plans that read them in several branches
+    (the day-split previous-award window reads them twice)."""
+    return materialize(silver_awards(spark, tables_dir))
+
+
 def previous_award(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean award with its recipient's previous award."""
-    return duplicates.previous_award(silver_awards(spark, tables_dir))
+    return duplicates.previous_award(_stored_silver(spark, tables_dir))
 
 
 def _duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return duplicates.duplicate_awards(duplicates.previous_award(silver_awards(spark, tables_dir)))
+    return duplicates.duplicate_awards(duplicates.previous_award(_stored_silver(spark, tables_dir)))
 
 
 def duplicate_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +217,7 @@ def top_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_exposure_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged near-duplicates per recipient and their share of its spend."""
-    silver = materialize(silver_awards(spark, tables_dir))
+    silver = _stored_silver(spark, tables_dir)
     flagged = duplicates.duplicate_awards(duplicates.previous_award(silver))
     totals = concentration.vendor_totals(silver).withColumn(
         "total_spend", F.col("total_spend").cast("decimal(18,2)")

@@ -159,3 +159,16 @@ ORDER BY je_id ASC NULLS FIRST, je_datetime ASC NULLS FIRST, account ASC NULLS F
          source ASC NULLS FIRST, description ASC NULLS FIRST
 LIMIT 10
 """
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer partitions than that.
+
+    A small landing folder, or one unsplittable file, reads as one or two partitions, and all
+    per-row work after it would run in as many tasks. A large input already reads as many
+    partitions and is returned untouched, so it never pays for an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
