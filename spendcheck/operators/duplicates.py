@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcheck.functions.money import MONEY, half_up_ratio, sql_half_up_ratio
 from spendcheck.operators.cleaning import AWARDS_CTES_SQL
+from spendcheck.operators.ranking import lag_within_key
 
 # Ordering of one recipient's awards: by start date (nulls first), then the columns that make the
 # order total, so the neighbour of every row is fixed whatever the input order.
@@ -47,56 +48,27 @@ PREVIOUS_AWARD_COLUMNS = [
     "pct_amount_diff",
 ]
 
-_NULL_DAY = -(1 << 62)  # sorts before every real day, as null dates do
-
-
 def previous_award(silver: DataFrame, name_col: str = "recipient_name_clean") -> DataFrame:
     """Each award with the same recipient's previous award amount and date, the day gap and the
     unrounded percent change.
 
-    A recipient holding a large share of all awards would make a plain per-recipient window one
-    huge task. The window is therefore split by recipient and day; the first award of each day
-    takes its predecessor from the last award of the recipient's previous non-empty day, found in a
-    per-day table (one row per recipient and day, so its windows stay small). ``silver`` is read
-    twice, so it should be a stored table (as it is in the audit run) rather than a long plan.
+    A plain per-recipient window would put a recipient holding a large share of all awards into
+    one task. The awards are instead range-sorted by recipient and the full award order, which
+    splits a dominant recipient over many partitions, and each partition's first row takes its
+    predecessor across the boundary (``lag_within_key``).
     """
     order = [F.col(c).asc_nulls_first() for c in AWARD_ORDER]
-    keyed = silver.withColumn(
-        "_day", F.coalesce(F.unix_date("start_date_parsed").cast("long"), F.lit(_NULL_DAY))
-    )
-    in_day = Window.partitionBy(name_col, "_day").orderBy(*order)
-    within = keyed.withColumns(
-        {
-            "_rn": F.row_number().over(in_day),
-            "_lag_amount": F.lag("award_amount").over(in_day),
-            "_lag_date": F.lag("start_date_parsed").over(in_day),
-        }
-    )
-    day_last = keyed.groupBy(name_col, "_day").agg(
-        F.max_by(
-            F.struct("award_amount", "start_date_parsed"), F.struct(*AWARD_ORDER[1:])
-        ).alias("_last")
-    )
-    carry = day_last.select(
-        name_col,
-        "_day",
-        F.lag("_last").over(Window.partitionBy(name_col).orderBy("_day")).alias("_carry"),
-    )
-    first = F.col("_rn") == 1
-    joined = within.join(carry, [name_col, "_day"], "left").withColumns(
-        {
-            "prev_amount": F.when(first, F.col("_carry.award_amount")).otherwise(F.col("_lag_amount")),
-            "prev_date": F.when(first, F.col("_carry.start_date_parsed")).otherwise(F.col("_lag_date")),
-        }
+    with_prev = lag_within_key(
+        silver, name_col, order, ["award_amount", "start_date_parsed"], prefix="_prev_"
     )
-    return joined.select(
+    return with_prev.select(
         *PREVIOUS_AWARD_COLUMNS[:8],
-        "prev_amount",
-        "prev_date",
-        F.datediff("start_date_parsed", "prev_date").alias("days_since_prev"),
+        F.col("_prev_award_amount").alias("prev_amount"),
+        F.col("_prev_start_date_parsed").alias("prev_date"),
+        F.datediff("start_date_parsed", "_prev_start_date_parsed").alias("days_since_prev"),
         (
-            F.abs(F.col("award_amount") - F.col("prev_amount")).cast("double")
-            / F.col("prev_amount").cast("double")
+            F.abs(F.col("award_amount") - F.col("_prev_award_amount")).cast("double")
+            / F.col("_prev_award_amount").cast("double")
             * 100
         ).alias("pct_amount_diff"),
     )

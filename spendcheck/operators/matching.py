@@ -104,8 +104,12 @@ def ghost_vendor_invoices(invoices: DataFrame, orders: DataFrame, vendors: DataF
     high-risk, with both reason flags. A vendor missing from the vendor table is not high-risk.
 
     Order ids are made distinct before the join, so repeated order rows never multiply invoices.
+    Invoices without a ``po_id`` cannot match and skip the join: in a join they would all hash to
+    the same task, however many there are.
     """
     po_ids = orders.select("po_id").distinct().withColumn("_has_po", F.lit(True))
+    keyed = invoices.filter(F.col("po_id").isNotNull()).join(po_ids, "po_id", "left")
+    unkeyed = invoices.filter(F.col("po_id").isNull()).withColumn("_has_po", F.lit(None).cast("boolean"))
     risky = (
         vendors.filter(F.col("is_high_risk_flag"))
         .select("vendor_id")
@@ -113,7 +117,7 @@ def ghost_vendor_invoices(invoices: DataFrame, orders: DataFrame, vendors: DataF
         .withColumn("_risky", F.lit(True))
     )
     flagged = (
-        invoices.join(po_ids, "po_id", "left")
+        keyed.unionByName(unkeyed)
         .join(broadcast_if_small(risky), "vendor_id", "left")
         .withColumns(
             {

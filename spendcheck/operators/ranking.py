@@ -1,11 +1,14 @@
-"""Global row numbers without a single-partition window.
-
-``row_number().over(Window.orderBy(...))`` moves every row into one task. Here the rows are
-range-partitioned and sorted by Spark's distributed sort instead; each partition numbers its own
-rows, and a small table of per-partition counts (one row per partition, so its size is bounded by
-the partition count) gives each partition its offset. The sorted rows are checkpointed first: a
-sampled range sort is not repeatable, and the counts must describe exactly the partitions that are
-being numbered.
+"""Order-dependent operations without gathering a group into one task.
+
+``row_number().over(Window.orderBy(...))`` moves every row into one task, and
+``lag().over(Window.partitionBy(key)...)`` moves every row of a key into one task. Here the rows are
+range-partitioned and sorted by Spark's distributed sort instead, on the full ordering, so a key
+holding a third of all rows is split across partitions by its later sort columns. Each partition
+then works on its own rows, and a small table with one row per partition (so its size is bounded
+by the partition count, never by the data) supplies what crosses a partition boundary: the row
+offset for numbering, or the last row for ``lag``. The sorted rows are checkpointed first: a
+sampled range sort is not repeatable, and the boundary table must describe exactly the partitions
+being processed.
 """
 
 from __future__ import annotations
@@ -18,15 +21,21 @@ from spendcheck.sources.tables import materialize
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """``df`` plus a 1-based position ``name`` in the given total order (ties must be broken by
-    the caller's order columns, so the numbering is deterministic)."""
+def _sorted_and_pinned(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows range-sorted by ``order``, tagged with their partition (``_pid``) and position
+    (``_mid``, increasing within the partition), and checkpointed."""
     tagged = (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    pinned = materialize(tagged)
+    return materialize(tagged)
+
+
+def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """``df`` plus a 1-based position ``name`` in the given total order (ties must be broken by
+    the caller's order columns, so the numbering is deterministic)."""
+    pinned = _sorted_and_pinned(df, order)
     offsets = (
         pinned.groupBy("_pid")
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -47,3 +56,36 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
         .withColumn(name, (F.col("_offset") + local + 1).cast("int"))
         .drop("_pid", "_mid", "_offset")
     )
+
+
+def lag_within_key(
+    df: DataFrame, key: str, order: list[Column], values: list[str], prefix: str = "prev_"
+) -> DataFrame:
+    """``df`` plus ``<prefix><value>``: the value on the previous row of the same ``key`` in the
+    given order (null on a key's first row), like ``lag().over(Window.partitionBy(key).orderBy(...))``.
+
+    Within a sorted partition the previous row is the previous position; the first row of a
+    partition takes the last row of the nearest earlier non-empty partition. A previous row of
+    another key gives nulls.
+    """
+    pinned = _sorted_and_pinned(df, [F.col(key).asc_nulls_first(), *order])
+    carried = [key, *values]
+    in_partition = Window.partitionBy("_pid").orderBy("_mid")
+    local = pinned.withColumns(
+        {"_first": F.row_number().over(in_partition) == 1}
+        | {f"_lag_{c}": F.lag(c).over(in_partition) for c in carried}
+    )
+    tails = (
+        pinned.groupBy("_pid")
+        .agg(F.max_by(F.struct(*carried), "_mid").alias("_tail"))
+        .select("_pid", F.lag("_tail").over(Window.orderBy("_pid")).alias("_before"))
+    )
+    joined = local.join(F.broadcast(tails), "_pid")
+
+    def previous(c: str) -> Column:
+        return F.when(F.col("_first"), F.col(f"_before.{c}")).otherwise(F.col(f"_lag_{c}"))
+
+    has_previous = F.when(F.col("_first"), F.col("_before").isNotNull()).otherwise(F.lit(True))
+    same_key = has_previous & previous(key).eqNullSafe(F.col(key))
+    out = joined.withColumns({f"{prefix}{c}": F.when(same_key, previous(c)) for c in values})
+    return out.drop("_pid", "_mid", "_first", "_before", *[f"_lag_{c}" for c in carried])

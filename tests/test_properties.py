@@ -41,6 +41,7 @@ def _hot_vendor_bronze(spark):
 
 
 def test_previous_award_matches_plain_window(spark):
+    """The range-sorted lag equals a plain per-recipient window."""
     silver = cleaning.clean_awards(_hot_vendor_bronze(spark))
     ours = compare.normalized(duplicates.previous_award(silver).collect())
     order = [F.col(c).asc_nulls_first() for c in duplicates.AWARD_ORDER]
@@ -86,3 +87,20 @@ def test_half_up_mean(spark):
     df = spark.createDataFrame([(Decimal("100.00"), 3), (Decimal("-0.05"), 2), (Decimal("1.00"), 0)], "t decimal(28,2), c long")
     got = [r.m for r in df.select(half_up_mean("t", "c").alias("m")).collect()]
     assert got == [Decimal("33.33"), Decimal("-0.03"), None]
+
+
+def test_lag_within_key_splits_one_hot_key(spark):
+    """All rows share one key and one day, so the range sort cuts inside the key."""
+    from spendcheck.operators.ranking import lag_within_key
+
+    rnd = random.Random(5)
+    rows = [("HOT", f"A{i:05d}", rnd.randint(1, 9) * 1.0) for i in range(4000)]
+    rows += [(None, f"N{i}", 1.0) for i in range(30)] + [("COLD", "C1", 2.0)]
+    df = spark.createDataFrame(rows, "k string, id string, v double").repartition(11)
+    order = [F.col("id").asc()]
+    ours = lag_within_key(df, "k", order, ["v", "id"], prefix="p_")
+    w = Window.partitionBy("k").orderBy("id")
+    brute = df.select("*", F.lag("v").over(w).alias("p_v"), F.lag("id").over(w).alias("p_id"))
+    assert compare.normalized(ours.select("k", "id", "v", "p_v", "p_id").collect()) == compare.normalized(
+        brute.collect()
+    )
