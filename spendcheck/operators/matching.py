@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spendcheck.functions.money import MONEY, half_up_ratio, sql_half_up_ratio, sql_money, to_money
 from spendcheck.operators.joins import broadcast_if_small
+from spendcheck.operators.ranking import lag_within_key
 
 MATCH_COLUMNS = ["po_id", "po_amount", "gr_amount", "invoice_amount", "invoice_id"]
 EXCEPTION_COLUMNS = MATCH_COLUMNS + ["variance_amount", "variance_pct"]
@@ -225,3 +226,58 @@ SELECT e.vendor_id, v.vendor_name, v.category, count(*) AS mismatch_count,
 FROM e LEFT JOIN vendor_master AS v ON v.vendor_id = e.vendor_id
 GROUP BY e.vendor_id, v.vendor_name, v.category
 """
+
+
+def duplicate_invoices(invoices: DataFrame, max_days: int = 30) -> DataFrame:
+    """Invoices from one vendor for the same amount (at cents) as that vendor's previous invoice of
+    that amount, at most ``max_days`` days later: resubmitted copies and repeated billing.
+
+    Invoices of one (vendor, amount) are ordered by date then id; each is compared with its
+    predecessor only. The predecessor is found by a range-sorted lag, so one vendor billing the same
+    amount a huge number of times is still spread over many tasks.
+    """
+    amount = to_money("invoice_amount")
+    keyed = invoices.withColumn("invoice_amount", amount).filter(
+        F.col("vendor_id").isNotNull() & (F.col("invoice_amount") > 0)
+    ).withColumn("_key", F.struct("vendor_id", "invoice_amount"))
+    with_prev = lag_within_key(
+        keyed,
+        "_key",
+        [F.col("invoice_date").asc_nulls_first(), F.col("invoice_id").asc_nulls_first()],
+        ["invoice_id", "po_id", "invoice_date"],
+    )
+    gap = F.date_diff(F.to_date("invoice_date"), F.to_date("prev_invoice_date"))
+    return (
+        with_prev.withColumn("days_since_prev", gap)
+        .filter(F.col("days_since_prev") <= max_days)
+        .select(
+            "invoice_id",
+            "vendor_id",
+            "po_id",
+            "invoice_date",
+            "invoice_amount",
+            "prev_invoice_id",
+            "prev_po_id",
+            "prev_invoice_date",
+            "days_since_prev",
+        )
+    )
+
+
+DUPLICATE_INVOICES_SQL = f"""
+WITH i AS (
+  SELECT invoice_id, vendor_id, po_id, invoice_date, {sql_money("invoice_amount")} AS invoice_amount
+  FROM vendor_invoices
+),
+w AS (
+  SELECT *, lag(invoice_id) OVER win AS prev_invoice_id, lag(po_id) OVER win AS prev_po_id,
+         lag(invoice_date) OVER win AS prev_invoice_date
+  FROM i WHERE vendor_id IS NOT NULL AND invoice_amount > 0
+  WINDOW win AS (PARTITION BY vendor_id, invoice_amount
+                 ORDER BY invoice_date ASC NULLS FIRST, invoice_id ASC NULLS FIRST)
+)
+SELECT invoice_id, vendor_id, po_id, invoice_date, invoice_amount, prev_invoice_id, prev_po_id,
+       prev_invoice_date,
+       CAST(CAST(invoice_date AS DATE) - CAST(prev_invoice_date AS DATE) AS INTEGER) AS days_since_prev
+FROM w WHERE CAST(invoice_date AS DATE) - CAST(prev_invoice_date AS DATE) <= 30
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcheck.functions.dates import is_night, is_weekend
@@ -266,3 +266,64 @@ FROM vendor_master AS v
 LEFT JOIN os USING (vendor_id) LEFT JOIN inv USING (vendor_id) LEFT JOIN ex USING (vendor_id)
 LEFT JOIN orphan USING (vendor_id)
 """
+
+
+def split_purchase_orders(
+    orders: DataFrame, limit: float = APPROVAL_LIMIT, days: int = 7, min_orders: int = 2
+) -> DataFrame:
+    """Possible split purchases: for one requester and one vendor, orders each under the approval
+    limit whose amounts, over ``days`` consecutive calendar days ending on a day with such an
+    order, add up to the limit or more across at least ``min_orders`` orders.
+
+    One row per flagged (requester, vendor, window end day). Orders are first summed per
+    requester, vendor and day (a partial aggregation, so a busy pair is reduced on every map task);
+    the rolling window then runs over that daily table, whose size per pair is bounded by the
+    number of calendar days, not by the number of orders.
+    """
+    amount = to_money("po_amount")
+    daily = (
+        orders.dropDuplicates(["po_id"])
+        .withColumn("po_amount", amount)
+        .filter((F.col("po_amount") > 0) & (F.col("po_amount") < F.lit(Decimal(str(limit)))))
+        .groupBy("requested_by", "vendor_id", F.to_date("po_date").alias("order_day"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("po_amount").alias("_total"))
+        .withColumn("_day", F.unix_date("order_day"))
+    )
+    window = (
+        Window.partitionBy("requested_by", "vendor_id").orderBy("_day").rangeBetween(-(days - 1), 0)
+    )
+    rolled = daily.select(
+        "requested_by",
+        "vendor_id",
+        F.date_sub("order_day", days - 1).alias("window_start"),
+        F.col("order_day").alias("window_end"),
+        F.sum("_n").over(window).cast("long").alias("orders"),
+        F.sum("_total").over(window).cast(MONEY).alias("total_amount"),
+    )
+    return rolled.filter(
+        (F.col("orders") >= min_orders) & (F.col("total_amount") >= F.lit(Decimal(str(limit))))
+    )
+
+
+SPLIT_PURCHASE_ORDERS_SQL = f"""
+WITH o AS (
+  SELECT DISTINCT ON (po_id) po_id, requested_by, vendor_id, CAST(po_date AS DATE) AS order_day,
+         {sql_money("po_amount")} AS po_amount
+  FROM purchase_orders
+),
+d AS (
+  SELECT requested_by, vendor_id, order_day, count(*) AS n, sum(po_amount) AS total
+  FROM o WHERE po_amount > 0 AND po_amount < 10000 GROUP BY ALL
+),
+r AS (
+  SELECT requested_by, vendor_id, CAST(order_day - INTERVAL 6 DAY AS DATE) AS window_start,
+         order_day AS window_end,
+         sum(n) OVER win AS orders, CAST(sum(total) OVER win AS DECIMAL(18,2)) AS total_amount
+  FROM d
+  WINDOW win AS (PARTITION BY requested_by, vendor_id ORDER BY order_day
+                 RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+)
+SELECT requested_by, vendor_id, window_start, window_end, CAST(orders AS BIGINT) AS orders,
+       total_amount
+FROM r WHERE orders >= 2 AND total_amount >= 10000
+"""

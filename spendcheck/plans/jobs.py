@@ -345,10 +345,20 @@ def mismatch_by_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.mismatch_by_cause(exceptions, read_table(spark, tables_dir, "vendor_master"))
 
 
+def duplicate_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices repeating a vendor's previous invoice amount within 30 days."""
+    return matching.duplicate_invoices(read_table(spark, tables_dir, "vendor_invoices"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Ledger screens
 
 
+def split_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requester-vendor pairs whose under-limit orders within 7 days add up to the limit."""
+    return screens.split_purchase_orders(read_table(spark, tables_dir, "purchase_orders"))
+
+
 def off_hours_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Journal entries posted on a weekend or at night."""
     return screens.off_hours_postings(_journal(spark, tables_dir))

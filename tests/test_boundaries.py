@@ -269,3 +269,33 @@ def test_null_dates_sort_first_in_previous_award(spark):
 def test_scope_population_is_exact(spark):
     df = _silver(spark, [("a", "V", "2023-01-01", 1.0)]).withColumn("awarding_agency", F.lit("Office of Defense Acquisition "))
     assert cleaning.scope_population(df).count() == 0
+
+
+def test_duplicate_invoice_and_split_order_boundaries(spark):
+    from spendcheck.operators.screens import split_purchase_orders
+
+    inv = _invoices(
+        spark,
+        [
+            (1, 10, 7, dt.datetime(2025, 1, 1), 500.0, 4),
+            (2, 11, 7, dt.datetime(2025, 1, 31), 500.0, 4),  # 30 days later: flagged
+            (3, 12, 7, dt.datetime(2025, 3, 3), 500.0, 4),  # 31 days later: not flagged
+            (4, 13, 8, dt.datetime(2025, 1, 2), 500.0, 4),  # another vendor
+            (5, None, 7, dt.datetime(2025, 1, 5), 500.01, 4),
+        ],
+    )
+    got = sorted((r.invoice_id, r.prev_invoice_id, r.days_since_prev) for r in matching.duplicate_invoices(inv).collect())
+    assert got == [(2, 1, 30)]
+    po = _orders(
+        spark,
+        [
+            (1, 5, dt.datetime(2025, 1, 1, 9), 6000.0, 3, 2),
+            (2, 5, dt.datetime(2025, 1, 7, 9), 4000.0, 3, 2),  # day 7 of the window: 10,000 reached
+            (3, 5, dt.datetime(2025, 1, 20, 9), 9999.99, 3, 2),  # alone: not flagged
+            (4, 6, dt.datetime(2025, 1, 1, 9), 10000.0, 3, 2),  # at the limit: not a split candidate
+        ],
+    )
+    rows = split_purchase_orders(po).collect()
+    assert [(r.vendor_id, r.window_end, r.orders, r.total_amount) for r in rows] == [
+        (5, dt.date(2025, 1, 7), 2, Decimal("10000.00"))
+    ]

@@ -16,7 +16,7 @@ from spendcheck.operators import (
     timing,
 )
 from spendcheck.plans import jobs
-from spendcheck.sources import award_pages
+from spendcheck.sources import award_pages, tables
 
 CASES = {
     "land_award_pages": cleaning.LAND_AWARD_PAGES_SQL,
@@ -61,6 +61,10 @@ CASES = {
     "journal_entry_flags": screens.JOURNAL_ENTRY_FLAGS_SQL,
     "user_risk_profile": screens.USER_RISK_PROFILE_SQL,
     "vendor_risk_profile": screens.VENDOR_RISK_PROFILE_SQL,
+    "duplicate_invoices": matching.DUPLICATE_INVOICES_SQL,
+    "split_purchase_orders": screens.SPLIT_PURCHASE_ORDERS_SQL,
+    "table_row_counts": tables.TABLE_ROW_COUNTS_SQL,
+    "ordered_preview": tables.ORDERED_PREVIEW_SQL,
 }
 
 
