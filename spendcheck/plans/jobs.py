@@ -100,8 +100,11 @@ def page_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of every input table and of the flattened awards, as the load check."""
     tables = {name: read_table(spark, tables_dir, name) for name in INPUT_TABLES}
-    tables["awards"] = bronze_awards(spark, tables_dir)
-    return _table_row_counts(tables)
+    # Awards are counted from the list sizes, without flattening the pages.
+    awards = tables["award_pages"].agg(F.sum(F.size("results")).cast("long").alias("row_count"))
+    return _table_row_counts(tables).unionByName(
+        awards.select(F.lit("awards").alias("table_name"), F.coalesce("row_count", F.lit(0)).alias("row_count"))
+    )
 
 
 def ordered_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
