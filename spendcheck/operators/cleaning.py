@@ -60,15 +60,25 @@ def _with_reason(bronze: DataFrame) -> DataFrame:
     return bronze.select("*", F.inline(F.array(derived))).withColumn("_reason", reason)
 
 
+def filter_valid_awards(bronze: DataFrame) -> DataFrame:
+    """Rows with a positive finite amount and a non-empty clean name, the amount as DECIMAL(18,2)
+    and the clean name added. Null names drop; null dates stay."""
+    valid = _with_reason(bronze).filter(F.col("_reason").isNull())
+    return valid.withColumn("award_amount", F.col("_amount")).drop("_amount", "_reason")
+
+
+def drop_exact_duplicates(df: DataFrame) -> DataFrame:
+    """One row per set of rows equal in every column (a partial-then-final aggregation)."""
+    return df.dropDuplicates()
+
+
 def clean_awards(bronze: DataFrame) -> DataFrame:
     """Silver awards: canonical recipient name, parsed dates, amount as DECIMAL(18,2), only rows
     with a positive finite amount and a non-empty clean name, and one row per set of exact copies.
 
     Two spellings of one award differ in ``recipient_name``, so both stay.
     """
-    valid = _with_reason(bronze).filter(F.col("_reason").isNull())
-    shaped = parse_dates(valid).withColumn("award_amount", F.col("_amount"))
-    return shaped.select(*SILVER_COLUMNS).dropDuplicates()
+    return drop_exact_duplicates(parse_dates(filter_valid_awards(bronze)).select(*SILVER_COLUMNS))
 
 
 def rejected_awards(bronze: DataFrame) -> DataFrame:

@@ -26,15 +26,27 @@ def three_way_match(
     receipts: DataFrame,
     invoices: DataFrame,
     order_columns: Iterable[str] = (),
+    sum_per_po: bool = False,
 ) -> DataFrame:
     """Every order row with each receipt and each invoice of its ``po_id`` (or nulls), amounts at
     cents. Two receipts and two invoices give four rows; documents with an unknown or null
-    ``po_id`` are absent. ``order_columns`` carries extra order columns, such as ``vendor_id``."""
+    ``po_id`` are absent. ``order_columns`` carries extra order columns, such as ``vendor_id``.
+
+    With ``sum_per_po`` the receipts and the invoices of an order are summed first, so partial
+    receipts and split billing compare as totals and every order row appears once; ``invoice_id``
+    is then the order's smallest invoice id.
+    """
     po = orders.select("po_id", to_money("po_amount").alias("po_amount"), *order_columns)
     gr = receipts.select("po_id", to_money("gr_amount").alias("gr_amount"))
     inv = invoices.select(
         "po_id", to_money("invoice_amount").alias("invoice_amount"), "invoice_id"
     )
+    if sum_per_po:
+        gr = gr.groupBy("po_id").agg(F.sum("gr_amount").cast(MONEY).alias("gr_amount"))
+        inv = inv.groupBy("po_id").agg(
+            F.sum("invoice_amount").cast(MONEY).alias("invoice_amount"),
+            F.min("invoice_id").alias("invoice_id"),
+        )
     return (
         po.join(gr, "po_id", "left")
         .join(inv, "po_id", "left")
@@ -42,20 +54,25 @@ def three_way_match(
     )
 
 
-def match_exceptions(matched: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def match_exceptions(matched: DataFrame, tolerance: float = 0.01, compare_receipt: bool = False) -> DataFrame:
     """Rows whose invoice differs from the order by more than ``tolerance`` (exact in cents: order
-    100 with invoice 100.01 matches; 100.02 and 90 do not). Receipt amounts are not compared.
+    100 with invoice 100.01 matches; 100.02 and 90 do not). Receipt amounts are compared only with
+    ``compare_receipt``: then an invoice that differs from a present receipt is an exception too.
 
     Adds the signed variance and its percent of the order (half-up, 2 places; null for a zero order).
     """
+    tol = F.lit(Decimal(str(tolerance)))
     variance = F.col("invoice_amount") - F.col("po_amount")
+    off_order = F.col("po_amount").isNotNull() & (F.abs(variance) > tol)
+    condition = off_order
+    if compare_receipt:
+        off_receipt = F.col("gr_amount").isNotNull() & (
+            F.abs(F.col("invoice_amount") - F.col("gr_amount")) > tol
+        )
+        condition = off_order | off_receipt
     extra = [c for c in matched.columns if c not in MATCH_COLUMNS]
     return (
-        matched.filter(
-            F.col("invoice_amount").isNotNull()
-            & F.col("po_amount").isNotNull()
-            & (F.abs(variance) > F.lit(Decimal(str(tolerance))))
-        )
+        matched.filter(F.col("invoice_amount").isNotNull() & F.coalesce(condition, F.lit(False)))
         .withColumn("variance_amount", variance.cast(MONEY))
         .withColumn("variance_pct", half_up_ratio("variance_amount", "po_amount"))
         .select(*EXCEPTION_COLUMNS, *extra)
@@ -143,17 +160,32 @@ def mismatch_by_cause(exceptions_with_vendor: DataFrame, vendors: DataFrame) ->
     """Match exceptions per ordering vendor with its name and category (null when unknown):
     exception count, summed variance and how many are overbilled. Aggregated before the vendor
     lookup."""
-    per_vendor = exceptions_with_vendor.groupBy("vendor_id").agg(
-        F.count(F.lit(1)).cast("long").alias("mismatch_count"),
-        F.sum("variance_amount").cast(MONEY).alias("total_variance"),
-        F.count_if(F.col("variance_amount") > 0).cast("long").alias("overbilled_count"),
-    )
+    per_vendor = exceptions_with_vendor.groupBy("vendor_id").agg(*_variance_aggs())
     dim = vendors.select("vendor_id", "vendor_name", "category")
     return per_vendor.join(broadcast_if_small(dim), "vendor_id", "left").select(
         "vendor_id", "vendor_name", "category", "mismatch_count", "total_variance", "overbilled_count"
     )
 
 
+def mismatch_by(exceptions_with_order: DataFrame, vendors: DataFrame, by: str = "category") -> DataFrame:
+    """Match exceptions grouped by any cause column: an order column carried into the match (such
+    as ``approved_by`` or ``requested_by``) or a vendor column (``category``, ``country``, ...).
+    Vendor columns are looked up per exception row from the size-checked vendor table."""
+    rows = exceptions_with_order
+    if by not in rows.columns:
+        dim = vendors.select("vendor_id", by)
+        rows = rows.join(broadcast_if_small(dim), "vendor_id", "left")
+    return rows.groupBy(by).agg(*_variance_aggs())
+
+
+def _variance_aggs():
+    return [
+        F.count(F.lit(1)).cast("long").alias("mismatch_count"),
+        F.sum("variance_amount").cast(MONEY).alias("total_variance"),
+        F.count_if(F.col("variance_amount") > 0).cast("long").alias("overbilled_count"),
+    ]
+
+
 # Reference SQL (DuckDB) over views named like the ledger tables; tests compare the operators
 # with it.
 

@@ -299,3 +299,20 @@ def test_duplicate_invoice_and_split_order_boundaries(spark):
     assert [(r.vendor_id, r.window_end, r.orders, r.total_amount) for r in rows] == [
         (5, dt.date(2025, 1, 7), 2, Decimal("10000.00"))
     ]
+
+
+def test_match_options(spark):
+    po = _orders(spark, [(1, 1, T0, 100.0, 1, 2)])
+    gr = _receipts(spark, [(10, 1, T0, 50.0, 3)])
+    inv = _invoices(spark, [(20, 1, 1, T0, 100.0, 4)])
+    matched = matching.three_way_match(po, gr, inv)
+    assert matching.match_exceptions(matched).count() == 0
+    assert matching.match_exceptions(matched, compare_receipt=True).count() == 1
+
+    gr2 = _receipts(spark, [(10, 1, T0, 40.0, 3), (11, 1, T0, 60.0, 3)])
+    inv2 = _invoices(spark, [(20, 1, 1, T0, 30.0, 4), (21, 1, 1, T0, 70.0, 4)])
+    assert matching.three_way_match(po, gr2, inv2).count() == 4
+    summed = matching.three_way_match(po, gr2, inv2, sum_per_po=True).collect()
+    assert [(r.gr_amount, r.invoice_amount, r.invoice_id) for r in summed] == [
+        (Decimal("100.00"), Decimal("100.00"), 20)
+    ]

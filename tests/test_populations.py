@@ -135,3 +135,34 @@ def test_top_vendors_match_ranks(spark, data_root):
     silver = cleaning.clean_awards(jobs.bronze_awards(spark, f"{data_root}/sf0.001"))
     conc = concentration.vendor_concentration(silver)
     assert sorted(r["rank"] for r in conc.collect()) == list(range(1, conc.count() + 1))
+
+
+def test_match_exceptions_recover_exactly_the_planted_invoices(spark):
+    orders = synthetic.synth_purchase_orders(spark, n=5000)
+    receipts = synthetic.derive_receipts(orders)
+    invoices = planting.plant_overbilling(synthetic.derive_invoices(orders)).cache()
+    planted = {r.invoice_id for r in invoices.filter("_is_planted_mismatch").collect()}
+    found = matching_exceptions_ids(orders, receipts, invoices.drop("_is_planted_mismatch"))
+    assert planted and found == planted
+
+
+def matching_exceptions_ids(orders, receipts, invoices) -> set:
+    from spendcheck.operators import matching
+
+    ex = matching.match_exceptions(matching.three_way_match(orders, receipts, invoices))
+    return {r.invoice_id for r in ex.collect()}
+
+
+def test_json_pages_round_trip(spark, tmp_path):
+    from spendcheck.sources.award_pages import flatten_award_pages, read_award_pages
+
+    # Made-up API responses for the test: an integer amount, a missing key and an extra key.
+    (tmp_path / "p1.json").write_text(
+        '{"file_name": "p1.json", "pull_id": "x", "landed_at": "2024-10-04T00:00:00",'
+        ' "results": [{"Award ID": "A1", "Recipient Name": "Acme Inc", "Award Amount": 100,'
+        ' "Extra Field": "ignored"}], "page_metadata": {"page": 1, "hasNext": false}}'
+    )
+    pages = read_award_pages(spark, str(tmp_path), fmt="json")
+    row = flatten_award_pages(pages).first()
+    assert (row.award_id, row.recipient_name, row.award_amount, row.start_date) == ("A1", "Acme Inc", 100.0, None)
+    assert "Extra Field" not in flatten_award_pages(pages).columns
