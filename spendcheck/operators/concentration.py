@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcheck.functions.money import MONEY, half_up_ratio, sql_half_up_ratio
@@ -82,6 +82,22 @@ def top_vendors(concentration: DataFrame, k: int = 15) -> DataFrame:
     )
 
 
+def largest_vendors(silver: DataFrame, k: int = 15, name_col: str = "recipient_name_clean") -> DataFrame:
+    """The k largest recipients with the same rank and share as ``vendor_concentration``, without
+    ranking everyone: a distributed top-k (each task keeps k rows) and a numbering of those k rows."""
+    totals = vendor_totals(silver, name_col)
+    grand_total = silver.agg(F.sum("award_amount")).scalar()
+    order = [F.col("total_spend").desc(), F.col(name_col).asc()]
+    top = totals.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        name_col,
+        F.col("total_spend").cast(MONEY).alias("total_spend"),
+        F.col("award_count").cast("long"),
+        half_up_ratio("total_spend", grand_total).alias("pct_of_total_spend"),
+    )
+
+
 def approx_top_share(silver: DataFrame, fraction: float = 0.05, accuracy: int = 100_000) -> DataFrame:
     """Estimate of the top recipients' share of spend without ranking everyone.
 

@@ -180,8 +180,8 @@ def top_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 15 largest recipients by spend."""
-    return concentration.top_vendors(_concentration(spark, tables_dir))
+    """The 15 largest recipients by spend (a top-k, not a full ranking)."""
+    return concentration.largest_vendors(silver_awards(spark, tables_dir))
 
 
 def approx_top_share(spark: SparkSession, tables_dir: str) -> DataFrame:

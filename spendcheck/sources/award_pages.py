@@ -68,6 +68,8 @@ def page_manifest(pages: DataFrame, max_pages: int = 200) -> DataFrame:
     page cap was reached, whether the previous page is missing, and whether the pull stopped early.
 
     Only the narrow page columns enter the per-pull windows; the award lists are dropped first.
+    A pull holds at most ``max_pages`` pages (the fetch stops at the cap), so a per-pull window is
+    bounded by the cap, not by the data.
     """
     narrow = pages.select(
         "file_name",
