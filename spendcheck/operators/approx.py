@@ -19,10 +19,11 @@ EXACT_BELOW = 2000
 
 
 def approx_distinct_recipients(
-    spark: SparkSession, bronze: DataFrame, rsd: float = 0.01
+    spark: SparkSession, bronze: DataFrame, rsd: float = 0.02
 ) -> DataFrame:
     """Distinct clean recipient names (among rows that survive cleaning) and distinct raw spellings,
-    estimated in one pass over bronze. An estimate under ``EXACT_BELOW`` is replaced by an exact
+    estimated in one pass over bronze (relative standard error ``rsd``; 5% is 2.5 errors at the
+    default). An estimate under ``EXACT_BELOW`` is replaced by an exact
     count, which at that size is cheap."""
     amount = to_money("award_amount")
     clean = normalize_entity_name("recipient_name")
