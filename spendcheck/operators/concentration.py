@@ -68,7 +68,7 @@ def top_share(concentration: DataFrame, fraction: float = 0.05) -> DataFrame:
         F.sum("total_spend").alias("total_spend"),
     ).select(
         F.col("vendor_count").cast("long"),
-        F.when(F.col("vendor_count") > 0, top_count).alias("top_count"),
+        top_count.alias("top_count"),
         F.col("top_spend").cast(MONEY).alias("top_spend"),
         F.col("total_spend").cast(MONEY).alias("total_spend"),
         half_up_ratio("top_spend", "total_spend").alias("top_share_pct"),
@@ -108,7 +108,7 @@ def approx_top_share(silver: DataFrame, fraction: float = 0.05, accuracy: int =
     totals = vendor_totals(silver)
     # The recipient count is one number; the quantile sketch needs its percentage as a constant.
     n = totals.count()
-    top = max(1, int(n * Decimal(str(fraction)))) if n else 0
+    top = max(1, int(n * Decimal(str(fraction))))
     top_count = F.lit(top).cast("long")
     # The top_count-th largest total is the (top_count / n) quantile of the negated totals.
     threshold = (-F.percentile_approx(-F.col("total_spend"), top / n if n else 0.0, accuracy)).cast(MONEY)
@@ -119,7 +119,7 @@ def approx_top_share(silver: DataFrame, fraction: float = 0.05, accuracy: int =
         F.sum("total_spend").alias("all_spend"),
     ).select(
         F.col("vendor_count").cast("long"),
-        F.when(F.col("vendor_count") > 0, top_count).alias("top_count"),
+        top_count.alias("top_count"),
         half_up_ratio("top_spend", "all_spend").alias("top_share_pct"),
         threshold_value.alias("threshold_spend"),
     )
@@ -151,7 +151,7 @@ WITH c AS ({VENDOR_CONCENTRATION_SQL}),
 n AS (SELECT count(*) AS vendor_count,
              CAST(greatest(1, floor(count(*) * 0.05)) AS BIGINT) AS top_count FROM c),
 agg AS (
-  SELECT n.vendor_count, CASE WHEN n.vendor_count > 0 THEN n.top_count END AS top_count,
+  SELECT n.vendor_count, n.top_count,
          sum(CASE WHEN c.rank <= n.top_count THEN c.total_spend END) AS top_spend,
          sum(c.total_spend) AS total_spend
   FROM n LEFT JOIN c ON true GROUP BY n.vendor_count, n.top_count
