@@ -25,35 +25,44 @@ def vendor_totals(silver: DataFrame, name_col: str = "recipient_name_clean") ->
     )
 
 
-def vendor_concentration(
-    silver: DataFrame, high: float = 5.0, medium: float = 2.0, name_col: str = "recipient_name_clean"
-) -> DataFrame:
-    """Every recipient with total spend, award count, percent of all spend (half-up, 2 places),
-    rank (1 = largest; equal spend ranks by name) and risk tier.
+def vendor_share_rank(totals: DataFrame, name_col: str = "recipient_name_clean") -> DataFrame:
+    """Per-recipient totals with their percent of all spend (half-up, 2 places) and rank
+    (1 = largest; equal spend ranks by name, so ranks are 1..n without ties).
 
-    The tier compares the rounded percent, so 4.996% rounds to 5.00 and is HIGH. The grand total is
-    a scalar subquery over the stored per-recipient totals, evaluated once and used as a value.
+    The ranking is distributed (``global_row_number``); the grand total is a scalar subquery over
+    the per-recipient totals that the ranking stores, evaluated once and used as a value.
     """
-    totals = vendor_totals(silver, name_col)
     ranked = global_row_number(
         totals, [F.col("total_spend").desc(), F.col(name_col).asc()], name="rank"
     )
-    # The per-recipient totals are stored by the ranking; their sum is the grand total.
     grand_total = ranked.agg(F.sum("total_spend")).scalar()
-    ranked = ranked.withColumn("pct_of_total_spend", half_up_ratio("total_spend", grand_total))
+    return ranked.withColumn("pct_of_total_spend", half_up_ratio("total_spend", grand_total))
+
+
+def concentration_tiers(ranked: DataFrame, high: float = 5.0, medium: float = 2.0) -> DataFrame:
+    """``risk_flag`` HIGH when the rounded percent is at least ``high``, MEDIUM when at least
+    ``medium``, else LOW; comparing the rounded value makes 4.996% HIGH."""
     pct = F.col("pct_of_total_spend")
     tier = (
         F.when(pct >= F.lit(high), F.lit("HIGH"))
         .when(pct >= F.lit(medium), F.lit("MEDIUM"))
         .otherwise(F.lit("LOW"))
     )
-    return ranked.select(
+    return ranked.withColumn("risk_flag", tier)
+
+
+def vendor_concentration(
+    silver: DataFrame, high: float = 5.0, medium: float = 2.0, name_col: str = "recipient_name_clean"
+) -> DataFrame:
+    """Every recipient with total spend, award count, percent of all spend, rank and risk tier."""
+    tiered = concentration_tiers(vendor_share_rank(vendor_totals(silver, name_col), name_col), high, medium)
+    return tiered.select(
         name_col,
         F.col("total_spend").cast(MONEY).alias("total_spend"),
         F.col("award_count").cast("long"),
-        pct,
+        "pct_of_total_spend",
         F.col("rank").cast("int"),
-        tier.alias("risk_flag"),
+        "risk_flag",
     )
 
 
