@@ -7,6 +7,7 @@ deviate for innocent reasons, so flags are leads for review.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -159,3 +160,46 @@ SELECT segment, leading_digit, count, actual_pct, CAST({_SQL_EXPECTED} AS DOUBLE
        abs(CAST(actual_pct AS DECIMAL(7,2)) - {_SQL_EXPECTED}) > 3.0 AS flagged
 FROM p
 """
+
+
+def expected_second_digit_pct(digit: int) -> float:
+    """Benford's expected percent for a second digit: the sum over first digits d of
+    log10(1 + 1 / (10 d + digit)), in percent."""
+    return 100 * sum(math.log10(1 + 1 / (10 * first + digit)) for first in DIGITS)
+
+
+def second_digit(amount) -> Column:
+    """Second digit of the integer part of an amount >= 10; null outside that population."""
+    a = F.col(amount) if isinstance(amount, str) else amount
+    whole = F.floor(a.try_cast("decimal(38,2)"))
+    in_population = a.isNotNull() & ~F.isnan(a) & (a >= 10) & (a != F.lit(float("inf")))
+    return F.when(in_population, F.substring(whole.cast("string"), 2, 1).cast("int"))
+
+
+def benford_second_digit(journal: DataFrame, threshold_pp: float = 3.0, amount: str = "amount") -> DataFrame:
+    """The Benford test on second digits 0 to 9 of amounts of at least 10: count, percent (half-up,
+    2 places), expected percent (rounded to 2 places), deviation and flag. Rounding to whole
+    thousands or shaping amounts under a limit shows here more than in the first digit."""
+    d = second_digit(amount)
+    counts = journal.withColumn("_d", d).filter(F.col("_d").isNotNull()).agg(
+        *[F.count_if(F.col("_d") == k).alias(f"_c{k}") for k in range(10)], F.count(F.lit(1)).alias("_n")
+    )
+    expected = F.array(
+        *[F.lit(Decimal(f"{expected_second_digit_pct(k):.2f}")).cast("decimal(5,2)") for k in range(10)]
+    )
+    rows = F.array(
+        *[F.struct(F.lit(k).alias("second_digit"), F.col(f"_c{k}").cast("long").alias("count")) for k in range(10)]
+    )
+    out = counts.select("_n", F.inline(rows)).withColumn(
+        "actual_pct", F.coalesce(half_up_ratio("count", "_n"), F.lit(0.0))
+    )
+    exp = F.element_at(expected, F.col("second_digit") + 1)
+    deviation = F.col("actual_pct").cast("decimal(7,2)") - exp
+    return out.select(
+        "second_digit",
+        "count",
+        "actual_pct",
+        exp.cast("double").alias("expected_pct"),
+        deviation.cast("double").alias("deviation"),
+        (F.abs(deviation) > F.lit(Decimal(str(threshold_pp)))).alias("flagged"),
+    )

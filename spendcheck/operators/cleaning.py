@@ -236,3 +236,36 @@ SELECT *, {sql_normalize_vendor_name("vendor_name")} AS vendor_name_clean FROM v
 """
 
 LAND_AWARD_PAGES_SQL = BRONZE_AWARDS_SQL
+
+
+def vendor_master_duplicates(vendors: DataFrame) -> DataFrame:
+    """Vendors whose canonical name (as for recipients) is shared with another vendor id: one row
+    per such vendor, with the canonical name and how many vendor ids share it.
+
+    The ids per name are counted in a partial-then-final aggregation; only names held by more than
+    one id are joined back, so a name shared by a huge number of vendors is never gathered.
+    """
+    named = vendors.withColumn("vendor_name_key", normalize_entity_name("vendor_name")).filter(
+        F.length("vendor_name_key") > 0
+    )
+    shared = (
+        named.groupBy("vendor_name_key")
+        .agg(F.count_distinct("vendor_id").alias("ids_with_name"))
+        .filter(F.col("ids_with_name") > 1)
+    )
+    return named.join(shared, "vendor_name_key", "inner").select(
+        "vendor_id",
+        "vendor_name",
+        "vendor_name_key",
+        F.col("ids_with_name").cast("long"),
+        "is_high_risk_flag",
+    )
+
+
+VENDOR_MASTER_DUPLICATES_SQL = f"""
+WITH v AS (SELECT *, {sql_normalize_entity_name("vendor_name")} AS vendor_name_key FROM vendor_master),
+s AS (SELECT vendor_name_key, count(DISTINCT vendor_id) AS ids_with_name FROM v
+      WHERE length(vendor_name_key) > 0 GROUP BY vendor_name_key HAVING count(DISTINCT vendor_id) > 1)
+SELECT vendor_id, vendor_name, vendor_name_key, ids_with_name, is_high_risk_flag
+FROM v JOIN s USING (vendor_name_key)
+"""

@@ -313,3 +313,20 @@ SELECT invoice_id, vendor_id, po_id, invoice_date, invoice_amount, prev_invoice_
        CAST(CAST(invoice_date AS DATE) - CAST(prev_invoice_date AS DATE) AS INTEGER) AS days_since_prev
 FROM w WHERE CAST(invoice_date AS DATE) - CAST(prev_invoice_date AS DATE) <= 30
 """
+
+
+MISMATCH_BY_CATEGORY_SQL = f"""
+WITH e AS (
+  SELECT p.vendor_id, CAST({sql_money("i.invoice_amount")} - {sql_money("p.po_amount")} AS DECIMAL(18,2))
+           AS variance_amount
+  FROM purchase_orders AS p
+  JOIN vendor_invoices AS i ON i.po_id = p.po_id
+  LEFT JOIN goods_receipts AS g ON g.po_id = p.po_id
+  WHERE {sql_money("i.invoice_amount")} IS NOT NULL AND {sql_money("p.po_amount")} IS NOT NULL
+    AND abs({sql_money("i.invoice_amount")} - {sql_money("p.po_amount")}) > 0.01
+)
+SELECT v.category, count(*) AS mismatch_count, CAST(sum(variance_amount) AS DECIMAL(18,2)) AS total_variance,
+       count(*) FILTER (WHERE variance_amount > 0) AS overbilled_count
+FROM e LEFT JOIN vendor_master AS v ON v.vendor_id = e.vendor_id
+GROUP BY v.category
+"""

@@ -270,6 +270,11 @@ def benford_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return benford.benford_test(benford.benford_analysis(_journal(spark, tables_dir)))
 
 
+def benford_second_digit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second-digit Benford test on journal amounts of at least 10."""
+    return benford.benford_second_digit(_journal(spark, tables_dir))
+
+
 def benford_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Benford test per journal account with at least 100 entries."""
     return benford.benford_by_segment(_journal(spark, tables_dir))
@@ -348,6 +353,17 @@ def mismatch_by_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.mismatch_by_cause(exceptions, read_table(spark, tables_dir, "vendor_master"))
 
 
+def mismatch_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match exceptions per vendor category (null for vendors not in the vendor table)."""
+    exceptions = matching.match_exceptions(_match(spark, tables_dir, order_columns=("vendor_id",)))
+    return matching.mismatch_by(exceptions, read_table(spark, tables_dir, "vendor_master"), by="category")
+
+
+def vendor_master_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors listed under more than one id with the same canonical name."""
+    return cleaning.vendor_master_duplicates(read_table(spark, tables_dir, "vendor_master"))
+
+
 def duplicate_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices repeating a vendor's previous invoice amount within 30 days."""
     return matching.duplicate_invoices(read_table(spark, tables_dir, "vendor_invoices"))

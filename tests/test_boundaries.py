@@ -316,3 +316,12 @@ def test_match_options(spark):
     assert [(r.gr_amount, r.invoice_amount, r.invoice_id) for r in summed] == [
         (Decimal("100.00"), Decimal("100.00"), 20)
     ]
+
+
+def test_second_digit_expectations_sum_to_one_hundred(spark):
+    total = sum(benford.expected_second_digit_pct(d) for d in range(10))
+    assert abs(total - 100) < 1e-9
+    assert round(benford.expected_second_digit_pct(0), 2) == 11.97
+    j = _journal(spark, [_je(1, 9.99), _je(2, 10.0), _je(3, 123.0), _je(4, 1999.5)])
+    rows = {r.second_digit: r["count"] for r in benford.benford_second_digit(j).collect()}
+    assert len(rows) == 10 and rows[0] == 1 and rows[2] == 1 and rows[9] == 1

@@ -63,6 +63,8 @@ CASES = {
     "vendor_risk_profile": screens.VENDOR_RISK_PROFILE_SQL,
     "duplicate_invoices": matching.DUPLICATE_INVOICES_SQL,
     "split_purchase_orders": screens.SPLIT_PURCHASE_ORDERS_SQL,
+    "mismatch_by_category": matching.MISMATCH_BY_CATEGORY_SQL,
+    "vendor_master_duplicates": cleaning.VENDOR_MASTER_DUPLICATES_SQL,
     "table_row_counts": tables.TABLE_ROW_COUNTS_SQL,
     "ordered_preview": tables.ORDERED_PREVIEW_SQL,
 }
