@@ -325,3 +325,11 @@ def test_second_digit_expectations_sum_to_one_hundred(spark):
     j = _journal(spark, [_je(1, 9.99), _je(2, 10.0), _je(3, 123.0), _je(4, 1999.5)])
     rows = {r.second_digit: r["count"] for r in benford.benford_second_digit(j).collect()}
     assert len(rows) == 10 and rows[0] == 1 and rows[2] == 1 and rows[9] == 1
+
+
+def test_command_line_lists_jobs(capsys):
+    from spendcheck.__main__ import main
+
+    main(["list"])
+    names = capsys.readouterr().out.split()
+    assert "vendor_concentration" in names and "executive_summary" in names
