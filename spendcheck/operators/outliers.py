@@ -6,7 +6,8 @@ amount, hour, weekday, account and source. Scores near 1 are outliers, near 0.5
 Fitting: a hash chooses about ``trees * sample`` entries and deals each to one tree (to a few only
 when the input is smaller than that), so a large input is never copied per tree; ``applyInPandas`` grows one tree per group in NumPy. Only the trees
 reach the driver, and their size is bounded by ``trees * (2 * sample - 1)`` nodes whatever the data
-size. Scoring is a ``mapInPandas`` pass that walks all trees for a whole Arrow batch at once.
+size, and they are broadcast to the executors. Scoring is a ``mapInPandas`` pass that walks all
+trees for a whole Arrow batch at once.
 """
 
 from __future__ import annotations
@@ -158,18 +159,24 @@ def _path_lengths(X: np.ndarray, tree: dict) -> np.ndarray:
 
 
 def score_isolation_forest(features: DataFrame, forest: list[dict], keep: list[str]) -> DataFrame:
-    """Every row with ``anomaly_score`` = 2 ** (-mean path length / c(sample size))."""
+    """Every row with ``anomaly_score`` = 2 ** (-mean path length / c(sample size)).
+
+    The forest is broadcast once per executor (its size is bounded by the number of trees times
+    ``2 * sample - 1`` nodes) and each Arrow batch walks all trees with vectorised NumPy.
+    """
     norms = [average_path(int(t["size"][0])) or 1.0 for t in forest]
+    shared = features.sparkSession.sparkContext.broadcast((forest, norms))
     out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in features.select(*keep).schema.fields)
 
     def score(batches):
+        trees, tree_norms = shared.value
         for pdf in batches:
             X = pdf[FEATURES].to_numpy(dtype=float)
             total = np.zeros(len(X))
-            for tree, norm in zip(forest, norms):
+            for tree, norm in zip(trees, tree_norms):
                 total += _path_lengths(X, tree) / norm
             out = pdf[keep].copy()
-            out["anomaly_score"] = np.power(2.0, -total / max(len(forest), 1))
+            out["anomaly_score"] = np.power(2.0, -total / max(len(trees), 1))
             yield out
 
     return features.select(*keep, *FEATURES).mapInPandas(score, schema=f"{out_schema}, anomaly_score double")
