@@ -89,3 +89,29 @@ def lag_within_key(
     same_key = has_previous & previous(key).eqNullSafe(F.col(key))
     out = joined.withColumns({f"{prefix}{c}": F.when(same_key, previous(c)) for c in values})
     return out.drop("_pid", "_mid", "_first", "_before", *[f"_lag_{c}" for c in carried])
+
+
+def cumulative_sum_within_key(
+    df: DataFrame, key: str, order: list[Column], value: str, name: str
+) -> DataFrame:
+    """``df`` plus ``name``: the running sum of ``value`` over the rows of the same ``key`` up to and
+    including this row in the given order, like ``sum().over(Window.partitionBy(key).orderBy(...))``.
+
+    Each sorted partition sums its own rows per key; the totals of the same key in earlier
+    partitions come from a table with one row per (partition, key), whose window per key is
+    bounded by the partition count.
+    """
+    pinned = _sorted_and_pinned(df, [F.col(key).asc_nulls_first(), *order])
+    running = Window.partitionBy("_pid", key).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    local = pinned.withColumn("_local", F.sum(value).over(running))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        pinned.groupBy("_pid", key)
+        .agg(F.sum(value).alias("_part"))
+        .select("_pid", key, F.coalesce(F.sum("_part").over(before), F.lit(0)).alias("_offset"))
+    )
+    return (
+        local.join(offsets, ["_pid", key], "left")
+        .withColumn(name, F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0)))
+        .drop("_pid", "_mid", "_local", "_offset")
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The API's award fields, in the order the request asks for them, with their snake_case names.
@@ -67,10 +67,13 @@ def page_manifest(pages: DataFrame, max_pages: int = 200) -> DataFrame:
     """Per landed page: its record count, running total within its pull, ``hasNext``, whether the
     page cap was reached, whether the previous page is missing, and whether the pull stopped early.
 
-    Only the narrow page columns enter the per-pull windows; the award lists are dropped first.
-    A pull holds at most ``max_pages`` pages (the fetch stops at the cap), so a per-pull window is
-    bounded by the cap, not by the data.
+    Only the narrow page columns are used; the award lists are dropped first. A pull can hold a
+    large share of all pages, so nothing is computed in one window per pull: the running total is
+    a range-sorted cumulative sum, a missing previous page is a join on (pull, page - 1), and the
+    last page of a pull comes from a per-pull aggregate.
     """
+    from spendcheck.operators.ranking import cumulative_sum_within_key
+
     narrow = pages.select(
         "file_name",
         "pull_id",
@@ -78,28 +81,32 @@ def page_manifest(pages: DataFrame, max_pages: int = 200) -> DataFrame:
         F.size("results").cast("int").alias("records"),
         F.col("page_metadata.hasNext").alias("has_next"),
     )
-    by_pull = Window.partitionBy("pull_id")
-    in_order = by_pull.orderBy(F.col("page").asc_nulls_first(), F.col("file_name").asc_nulls_first())
-    last_first = by_pull.orderBy(F.col("page").desc_nulls_last(), F.col("file_name").desc_nulls_last())
-    lower_pages = by_pull.orderBy("page").rangeBetween(Window.unboundedPreceding, -1)
+    order = [F.col("page").asc_nulls_first(), F.col("file_name").asc_nulls_first()]
+    totals = cumulative_sum_within_key(
+        narrow.withColumn("_records", F.col("records").cast("long")), "pull_id", order, "_records", "running_total"
+    )
+    previous_present = (
+        narrow.filter(F.col("page").isNotNull())
+        .select("pull_id", (F.col("page") + 1).alias("page"))
+        .distinct()
+        .withColumn("_has_previous", F.lit(True))
+    )
+    last_page = narrow.groupBy("pull_id").agg(
+        F.max(F.struct(F.col("page"), F.col("file_name"))).alias("_last")
+    )
     cap_reached = F.col("page") >= F.lit(max_pages)
-    return narrow.select(
+    joined = totals.join(previous_present, ["pull_id", "page"], "left").join(last_page, "pull_id", "left")
+    return joined.select(
         "file_name",
         "pull_id",
         "page",
         "records",
-        F.sum(F.col("records").cast("long"))
-        .over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .alias("running_total"),
+        "running_total",
         "has_next",
         F.coalesce(cap_reached, F.lit(False)).alias("cap_reached"),
+        F.coalesce((F.col("page") > 1) & F.col("_has_previous").isNull(), F.lit(False)).alias("gap_before"),
         F.coalesce(
-            (F.col("page") > 1)
-            & F.coalesce(F.max("page").over(lower_pages) != F.col("page") - 1, F.lit(True)),
-            F.lit(False),
-        ).alias("gap_before"),
-        F.coalesce(
-            (F.row_number().over(last_first) == 1) & F.col("has_next") & ~cap_reached,
+            (F.col("file_name") == F.col("_last.file_name")) & F.col("has_next") & ~cap_reached,
             F.lit(False),
         ).alias("incomplete"),
     )

@@ -104,3 +104,15 @@ def test_lag_within_key_splits_one_hot_key(spark):
     assert compare.normalized(ours.select("k", "id", "v", "p_v", "p_id").collect()) == compare.normalized(
         brute.collect()
     )
+
+
+def test_cumulative_sum_within_key_matches_window(spark):
+    from spendcheck.operators.ranking import cumulative_sum_within_key
+
+    rnd = random.Random(9)
+    rows = [("HOT" if rnd.random() < 0.7 else f"k{rnd.randint(1, 20)}", i, rnd.randint(0, 100)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "k string, pos long, v long").repartition(7)
+    ours = cumulative_sum_within_key(df, "k", [F.col("pos").asc()], "v", "run")
+    w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    brute = df.withColumn("run", F.sum("v").over(w))
+    assert compare.normalized(ours.select("k", "pos", "v", "run").collect()) == compare.normalized(brute.collect())
