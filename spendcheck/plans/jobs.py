@@ -507,10 +507,11 @@ def check_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def isolation_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Isolation Forest score for every journal entry."""
-    return outliers.isolation_scores(_journal(spark, tables_dir))
+    """Isolation Forest score for every journal entry. Scoring is per-row work in Python workers,
+    so a journal that reads as too few partitions is spread over the cores first."""
+    return outliers.isolation_scores(spread_if_narrow(_journal(spark, tables_dir)))
 
 
 def isolation_top_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 journal entries with the highest Isolation Forest scores."""
-    return outliers.isolation_top_outliers(outliers.isolation_scores(_journal(spark, tables_dir)))
+    return outliers.isolation_top_outliers(isolation_scores(spark, tables_dir))

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 import compare
-from spendcheck.operators import approx, concentration, cleaning, duties, outliers, planting, recall, screens, synthetic
+from spendcheck.operators import approx, cleaning, concentration, duties, outliers, planting, screens, synthetic
 from spendcheck.plans import jobs
 from spendcheck.sources.tables import read_table
 
