@@ -116,3 +116,19 @@ def test_cumulative_sum_within_key_matches_window(spark):
     w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     brute = df.withColumn("run", F.sum("v").over(w))
     assert compare.normalized(ours.select("k", "pos", "v", "run").collect()) == compare.normalized(brute.collect())
+
+
+def test_totals_are_conserved(spark, data_root):
+    from spendcheck.operators import benford
+    from spendcheck.plans import jobs
+    from spendcheck.sources.tables import read_table
+
+    tables_dir = f"{data_root}/odd"
+    silver = cleaning.clean_awards(jobs.bronze_awards(spark, tables_dir))
+    conc = concentration.vendor_concentration(silver)
+    assert conc.agg(F.sum("total_spend")).first()[0] == silver.agg(F.sum("award_amount")).first()[0]
+    assert conc.agg(F.sum("award_count")).first()[0] == silver.count()
+    journal = read_table(spark, tables_dir, "journal_entries")
+    digits = benford.benford_analysis(journal)
+    assert digits.agg(F.sum("count")).first()[0] == benford.leading_digits(journal).count()
+    assert abs(digits.agg(F.sum("actual_pct")).first()[0] - 100) < 0.05
