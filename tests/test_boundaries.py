@@ -333,3 +333,8 @@ def test_command_line_lists_jobs(capsys):
     main(["list"])
     names = capsys.readouterr().out.split()
     assert "vendor_concentration" in names and "executive_summary" in names
+
+
+def test_two_spellings_of_one_award_both_stay_and_one_is_flagged(spark):
+    flagged = _flagged(spark, [("A9", "Acme Inc", "2024-01-05", 10.0), ("A9", "ACME, INC.", "2024-01-05", 10.0)])
+    assert flagged == ["A9"]

@@ -166,3 +166,45 @@ def test_json_pages_round_trip(spark, tmp_path):
     row = flatten_award_pages(pages).first()
     assert (row.award_id, row.recipient_name, row.award_amount, row.start_date) == ("A1", "Acme Inc", 100.0, None)
     assert "Extra Field" not in flatten_award_pages(pages).columns
+
+
+def test_review_sample_is_repeatable_and_drawn_from_year_end(spark, data_root):
+    from spendcheck.operators import timing
+
+    silver = cleaning.clean_awards(jobs.bronze_awards(spark, f"{data_root}/sf0.01"))
+    year_end = timing.timing_risk(silver)
+    one = timing.review_sample(year_end.coalesce(1), n=25, seed=7).collect()
+    many = timing.review_sample(year_end.repartition(13), n=25, seed=7).collect()
+    assert compare.normalized(one) == compare.normalized(many)
+    assert len(one) == 25 and len({tuple(r) for r in one}) == 25
+    ids = {r.award_id for r in year_end.select("award_id").collect()}
+    assert all(r.award_id in ids for r in one)
+    other = timing.review_sample(year_end, n=25, seed=8).collect()
+    assert compare.normalized(other) != compare.normalized(one)
+    assert len(timing.review_sample(year_end.limit(3), n=25).collect()) == 3
+
+
+def test_run_audit_writes_every_layer(spark, data_root, tmp_path):
+    from spendcheck.plans import audit
+
+    tables_dir = f"{data_root}/sf0.001"
+    counts = {r.table_name: r.row_count for r in audit.run_audit(spark, tables_dir, str(tmp_path)).collect()}
+    assert counts["clean_awards"] == jobs.silver_awards(spark, tables_dir).count()
+    assert counts["match_exceptions"] == jobs.match_exceptions(spark, tables_dir).count()
+    assert counts["silver_journal_entries"] == read_table(spark, tables_dir, "journal_entries").count()
+    assert len(counts) == 14
+    again = {r.table_name: r.row_count for r in audit.run_audit(spark, tables_dir, str(tmp_path)).collect()}
+    assert again == counts
+
+
+def test_second_digit_counts_match_python(spark, data_root):
+    from spendcheck.operators import benford
+
+    journal = read_table(spark, f"{data_root}/odd", "journal_entries")
+    amounts = [r.amount for r in journal.select("amount").collect()]
+    expected = [0] * 10
+    for a in amounts:
+        if a is not None and a == a and a >= 10 and a != float("inf"):
+            expected[int(str(int(a))[1])] += 1
+    got = {r.second_digit: r["count"] for r in benford.benford_second_digit(journal).collect()}
+    assert [got[d] for d in range(10)] == expected
