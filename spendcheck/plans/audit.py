@@ -3,10 +3,17 @@
 Each layer is written and then read back, so the next layer starts from stored tables: a lost
 executor costs at most the step it was running, and a rerun (or a run resumed after a stop)
 replaces every table whole, leaving the same tables a single clean run leaves.
+
+Tables that do not depend on each other are written as concurrent Spark jobs, in three waves:
+bronze awards and the silver ledger; then silver awards and the ledger gold tables; then the award
+gold tables. The cluster then works on several small tables at once instead of one at a time.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcheck.operators import benford, cleaning, concentration, duplicates, duties, matching, timing
@@ -14,45 +21,68 @@ from spendcheck.plans import jobs
 from spendcheck.sources import award_pages
 from spendcheck.sources.tables import LEDGER_TABLES, read_table, table_row_counts, write_table
 
+# Concurrent table writes per wave.
+PARALLEL_WRITES = 4
 
-def run_audit(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
-    """Write every layer table and return one row per table: its query name and row count."""
 
-    def write(df: DataFrame, name: str) -> DataFrame:
-        return write_table(df, name, root=output_root)
+def _write_wave(
+    steps: dict[str, tuple[Callable[[], DataFrame], str]], root: str | None
+) -> dict[str, DataFrame]:
+    """Build and write each step's table (step name -> (plan builder, table name)) concurrently."""
 
-    written: dict[str, DataFrame] = {}
+    def run(item):
+        name, (build, table) = item
+        return name, write_table(build(), table, root=root)
 
-    bronze = write(
-        award_pages.flatten_award_pages(read_table(spark, tables_dir, "award_pages")), jobs.BRONZE_AWARDS
-    )
-    written["land_award_pages"] = bronze
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        return dict(pool.map(run, steps.items()))
 
-    silver = write(cleaning.clean_awards(bronze), jobs.SILVER_AWARDS)
-    written["clean_awards"] = silver
 
+def run_audit(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write every layer table and return one row per table: its query name and row count."""
     ledger = cleaning.promote_ledger({n: read_table(spark, tables_dir, n) for n in LEDGER_TABLES})
-    for name, df in ledger.items():
-        written[name] = write(df, name)
+
+    first = {
+        "land_award_pages": (
+            lambda: award_pages.flatten_award_pages(read_table(spark, tables_dir, "award_pages")),
+            jobs.BRONZE_AWARDS,
+        ),
+        **{name: ((lambda df=df: df), name) for name, df in ledger.items()},
+    }
+    written = _write_wave(first, output_root)
 
     journal = written["silver_journal_entries"]
-    written["vendor_concentration"] = write(
-        concentration.vendor_concentration(silver), jobs.GOLD_VENDOR_CONCENTRATION
-    )
-    written["duplicate_awards"] = write(
-        duplicates.duplicate_awards(duplicates.previous_award(silver)), jobs.GOLD_DUPLICATE_AWARDS
-    )
-    written["timing_risk"] = write(timing.timing_risk(silver), jobs.GOLD_TIMING_RISK)
-    written["benford_analysis"] = write(benford.benford_analysis(journal), jobs.GOLD_BENFORD_ANALYSIS)
-    written["sod_conflicts"] = write(duties.sod_conflicts(journal), jobs.GOLD_SOD_CONFLICTS)
-    written["match_exceptions"] = write(
-        matching.match_exceptions(
-            matching.three_way_match(
-                written["silver_purchase_orders"],
-                written["silver_goods_receipts"],
-                written["silver_vendor_invoices"],
-            )
+    second = {
+        "clean_awards": (lambda: cleaning.clean_awards(written["land_award_pages"]), jobs.SILVER_AWARDS),
+        "benford_analysis": (lambda: benford.benford_analysis(journal), jobs.GOLD_BENFORD_ANALYSIS),
+        "sod_conflicts": (lambda: duties.sod_conflicts(journal), jobs.GOLD_SOD_CONFLICTS),
+        "match_exceptions": (
+            lambda: matching.match_exceptions(
+                matching.three_way_match(
+                    written["silver_purchase_orders"],
+                    written["silver_goods_receipts"],
+                    written["silver_vendor_invoices"],
+                )
+            ),
+            jobs.GOLD_MATCH_EXCEPTIONS,
+        ),
+    }
+    written.update(_write_wave(second, output_root))
+
+    silver = written["clean_awards"]
+    third = {
+        "vendor_concentration": (
+            lambda: concentration.vendor_concentration(silver),
+            jobs.GOLD_VENDOR_CONCENTRATION,
+        ),
+        "duplicate_awards": (
+            lambda: duplicates.duplicate_awards(duplicates.previous_award(silver)),
+            jobs.GOLD_DUPLICATE_AWARDS,
         ),
-        jobs.GOLD_MATCH_EXCEPTIONS,
-    )
-    return table_row_counts(written)
+        "timing_risk": (lambda: timing.timing_risk(silver), jobs.GOLD_TIMING_RISK),
+    }
+    written.update(_write_wave(third, output_root))
+
+    order = ["land_award_pages", "clean_awards", *ledger, "vendor_concentration", "duplicate_awards",
+             "timing_risk", "benford_analysis", "sod_conflicts", "match_exceptions"]
+    return table_row_counts({name: written[name] for name in order})
