@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcheck.operators import benford, cleaning, concentration, duplicates, duties, matching, timing
 from spendcheck.plans import jobs
-from spendcheck.sources import award_pages
 from spendcheck.sources.tables import LEDGER_TABLES, read_table, table_row_counts, write_table
 
 # Concurrent table writes per wave.
@@ -43,10 +42,7 @@ def run_audit(spark: SparkSession, tables_dir: str, output_root: str | None = No
     ledger = cleaning.promote_ledger({n: read_table(spark, tables_dir, n) for n in LEDGER_TABLES})
 
     first = {
-        "land_award_pages": (
-            lambda: award_pages.flatten_award_pages(read_table(spark, tables_dir, "award_pages")),
-            jobs.BRONZE_AWARDS,
-        ),
+        "land_award_pages": (lambda: jobs.bronze_awards(spark, tables_dir), jobs.BRONZE_AWARDS),
         **{name: ((lambda df=df: df), name) for name, df in ledger.items()},
     }
     written = _write_wave(first, output_root)
