@@ -144,9 +144,10 @@ SELECT leading_digit, count, actual_pct, CAST({_SQL_EXPECTED} AS DOUBLE) AS expe
 FROM ({BENFORD_ANALYSIS_SQL}) AS a
 """
 
-BENFORD_BY_SEGMENT_SQL = f"""
-WITH d AS (SELECT CAST(account AS VARCHAR) AS segment, {_SQL_DIGIT} AS leading_digit
-           FROM journal_entries WHERE account IS NOT NULL),
+def _segment_sql(column: str) -> str:
+    return f"""
+WITH d AS (SELECT CAST({column} AS VARCHAR) AS segment, {_SQL_DIGIT} AS leading_digit
+           FROM journal_entries WHERE {column} IS NOT NULL),
 seg AS (SELECT segment, count(*) AS n FROM d WHERE leading_digit IS NOT NULL
         GROUP BY segment HAVING count(*) >= 100),
 c AS (SELECT seg.segment, g.leading_digit, seg.n,
@@ -162,6 +163,11 @@ FROM p
 """
 
 
+BENFORD_BY_SEGMENT_SQL = _segment_sql("account")
+
+BENFORD_BY_USER_SQL = _segment_sql("created_by")
+
+
 def expected_second_digit_pct(digit: int) -> float:
     """Benford's expected percent for a second digit: the sum over first digits d of
     log10(1 + 1 / (10 d + digit)), in percent."""

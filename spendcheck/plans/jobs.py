@@ -280,6 +280,12 @@ def benford_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return benford.benford_by_segment(_journal(spark, tables_dir))
 
 
+def benford_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Benford test per creating user with at least 100 entries, where manipulation by one
+    person shows that the pooled test dilutes."""
+    return benford.benford_by_segment(_journal(spark, tables_dir), by="created_by")
+
+
 # ---------------------------------------------------------------------------------------------
 # Segregation of duties
 
