@@ -146,10 +146,12 @@ def scope_population(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_clean_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the pages not yet processed into the incrementally kept silver awards.
 
-    The kept table belongs to its source folder (a hash of the path names it), so sources never
-    mix; a rerun over the same landed pages finds nothing new and changes nothing.
+    The kept table belongs to its source folder and to the cleaning rules (a hash of both names
+    it), so sources never mix and rows cleaned under older rules are never mixed with new ones; a
+    rerun over the same landed pages finds nothing new and changes nothing.
     """
-    source_key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    rules = "|".join([tables_dir.rstrip("/"), cleaning.SILVER_SCHEMA, cleaning.CLEAN_AWARDS_SQL])
+    source_key = hashlib.sha1(rules.encode()).hexdigest()[:16]
     root = f"{output_root(spark)}/silver_awards_incremental/{source_key}"
     return incremental.merge_new_pages(spark, read_table(spark, tables_dir, "award_pages"), root)
 
