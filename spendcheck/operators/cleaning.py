@@ -117,28 +117,31 @@ def distinct_raw_names(bronze: DataFrame, n: int = 20) -> DataFrame:
 
 
 def cleaning_report(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """Rows and distinct names before and after cleaning, in one aggregation over both tables.
+    """Rows and distinct names before and after cleaning, in one row.
 
     ``raw_names_kept`` counts raw spellings among surviving rows, so normalisation (raw_names_kept
-    versus clean_names) is reported apart from row loss (raw_names versus raw_names_kept).
+    versus clean_names) is reported apart from row loss (raw_names versus raw_names_kept). Bronze
+    and silver are each aggregated once; the figures are scalar subqueries, which Spark merges
+    per table.
     """
-    both = bronze.select(
-        F.lit(True).alias("_raw"), "recipient_name", F.lit(None).cast("string").alias("recipient_name_clean")
-    ).unionByName(silver.select(F.lit(False).alias("_raw"), "recipient_name", "recipient_name_clean"))
-    raw = F.col("_raw")
-    return both.agg(
-        F.count_if(raw).alias("raw_rows"),
-        F.count_if(~raw).alias("clean_rows"),
-        F.count_distinct(F.when(raw, F.col("recipient_name"))).alias("raw_names"),
-        F.count_distinct(F.when(~raw, F.col("recipient_name"))).alias("raw_names_kept"),
-        F.count_distinct(F.when(~raw, F.col("recipient_name_clean"))).alias("clean_names"),
-    ).select(
-        F.col("raw_rows").cast("long"),
-        F.col("clean_rows").cast("long"),
-        (F.col("raw_rows") - F.col("clean_rows")).cast("long").alias("rows_dropped"),
-        F.col("raw_names").cast("long"),
-        F.col("raw_names_kept").cast("long"),
-        F.col("clean_names").cast("long"),
+    before = bronze.agg(
+        F.count(F.lit(1)).cast("long").alias("raw_rows"),
+        F.count_distinct("recipient_name").cast("long").alias("raw_names"),
+    )
+    after = silver.agg(
+        F.count(F.lit(1)).cast("long").alias("clean_rows"),
+        F.count_distinct("recipient_name").cast("long").alias("raw_names_kept"),
+        F.count_distinct("recipient_name_clean").cast("long").alias("clean_names"),
+    )
+    raw_rows = before.select("raw_rows").scalar()
+    clean_rows = after.select("clean_rows").scalar()
+    return bronze.sparkSession.range(1).select(
+        raw_rows.alias("raw_rows"),
+        clean_rows.alias("clean_rows"),
+        (raw_rows - clean_rows).alias("rows_dropped"),
+        before.select("raw_names").scalar().alias("raw_names"),
+        after.select("raw_names_kept").scalar().alias("raw_names_kept"),
+        after.select("clean_names").scalar().alias("clean_names"),
     )
 
 
