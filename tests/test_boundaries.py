@@ -338,3 +338,19 @@ def test_command_line_lists_jobs(capsys):
 def test_two_spellings_of_one_award_both_stay_and_one_is_flagged(spark):
     flagged = _flagged(spark, [("A9", "Acme Inc", "2024-01-05", 10.0), ("A9", "ACME, INC.", "2024-01-05", 10.0)])
     assert flagged == ["A9"]
+
+
+def test_mismatches_by_approver_and_category(spark):
+    po = _orders(spark, [(1, 5, T0, 100.0, 1, 2), (2, 6, T0, 100.0, 1, 3), (3, 6, T0, 100.0, 1, 3)])
+    gr = _receipts(spark, [(10, 1, T0, 100.0, 3)])
+    inv = _invoices(spark, [(20, 1, 5, T0, 120.0, 4), (21, 2, 6, T0, 90.0, 4), (22, 3, 6, T0, 130.0, 4)])
+    vendors = spark.createDataFrame(
+        [(5, "Acme", "US", "Logistics", False, 0.1)],
+        "vendor_id bigint, vendor_name string, country string, category string, is_high_risk_flag boolean, "
+        "baseline_risk_score double",
+    )
+    ex = matching.match_exceptions(matching.three_way_match(po, gr, inv, order_columns=("vendor_id", "approved_by")))
+    by_approver = {r.approved_by: (r.mismatch_count, r.total_variance, r.overbilled_count) for r in matching.mismatch_by(ex, vendors, by="approved_by").collect()}
+    assert by_approver == {2: (1, Decimal("20.00"), 1), 3: (2, Decimal("20.00"), 1)}
+    by_category = {r.category: r.mismatch_count for r in matching.mismatch_by(ex, vendors, by="category").collect()}
+    assert by_category == {"Logistics": 1, None: 2}
