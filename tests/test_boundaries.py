@@ -8,6 +8,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+import compare
+
 from spendcheck.functions.names import normalize_entity_name, normalize_vendor_name
 from spendcheck.operators import benford, cleaning, concentration, duplicates, duties, matching, timing
 from spendcheck.sources.award_pages import BRONZE_COLUMNS, page_manifest
@@ -354,3 +356,15 @@ def test_mismatches_by_approver_and_category(spark):
     assert by_approver == {2: (1, Decimal("20.00"), 1), 3: (2, Decimal("20.00"), 1)}
     by_category = {r.category: r.mismatch_count for r in matching.mismatch_by(ex, vendors, by="category").collect()}
     assert by_category == {"Logistics": 1, None: 2}
+
+
+def test_write_table_round_trip_replaces_whole(spark, tmp_path):
+    from spendcheck.sources.tables import write_table
+
+    df = _journal(spark, [_je(i, float(i)) for i in range(1, 6)] + [_je(9, None, None, None)])
+    back = write_table(df, "journal_copy", root=str(tmp_path))
+    assert compare.normalized(back.select(*df.columns).collect()) == compare.normalized(df.collect())
+    smaller = write_table(df.filter("je_id < 3"), "journal_copy", root=str(tmp_path))
+    assert smaller.count() == 2
+    parted = write_table(df, "journal_by_source", root=str(tmp_path), partition_by=["source"])
+    assert sorted(parted.columns) == sorted(df.columns) and parted.count() == 6
