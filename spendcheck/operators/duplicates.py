@@ -53,9 +53,11 @@ def previous_award(silver: DataFrame, name_col: str = "recipient_name_clean") ->
     unrounded percent change.
 
     A plain per-recipient window would put a recipient holding a large share of all awards into
-    one task. The awards are instead range-sorted by recipient and the full award order, which
-    splits a dominant recipient over many partitions, and each partition's first row takes its
-    predecessor across the boundary (``lag_within_key``).
+    one task. ``lag_within_key`` counts awards per recipient first: without a hot recipient the
+    plain window is used; with one, the awards are range-sorted by recipient and the full award
+    order, which splits the hot recipient over many partitions, and each partition's first row
+    takes its predecessor across the boundary. ``silver`` is read more than once, so it should be
+    stored (as it is in the audit run).
     """
     order = [F.col(c).asc_nulls_first() for c in AWARD_ORDER]
     with_prev = lag_within_key(

@@ -195,13 +195,19 @@ def approx_top_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Near-duplicates
 
 
+def _stored_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean awards computed once and checkpointed: the previous-award step reads them twice
+    (a count per recipient to detect a hot recipient, then the window itself)."""
+    return materialize(silver_awards(spark, tables_dir))
+
+
 def previous_award(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean award with its recipient's previous award."""
-    return duplicates.previous_award(silver_awards(spark, tables_dir))
+    return duplicates.previous_award(_stored_silver(spark, tables_dir))
 
 
 def _duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return duplicates.duplicate_awards(duplicates.previous_award(silver_awards(spark, tables_dir)))
+    return duplicates.duplicate_awards(duplicates.previous_award(_stored_silver(spark, tables_dir)))
 
 
 def duplicate_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,7 +222,7 @@ def top_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_exposure_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged near-duplicates per recipient and their share of its spend."""
-    silver = materialize(silver_awards(spark, tables_dir))
+    silver = _stored_silver(spark, tables_dir)
     flagged = duplicates.duplicate_awards(duplicates.previous_award(silver))
     totals = concentration.vendor_totals(silver).withColumn(
         "total_spend", F.col("total_spend").cast("decimal(18,2)")

@@ -132,3 +132,20 @@ def test_totals_are_conserved(spark, data_root):
     digits = benford.benford_analysis(journal)
     assert digits.agg(F.sum("count")).first()[0] == benford.leading_digits(journal).count()
     assert abs(digits.agg(F.sum("actual_pct")).first()[0] - 100) < 0.05
+
+
+def test_keyed_helpers_agree_on_both_plans(spark):
+    """Without a hot key the plain window is chosen; forcing the range-sorted plan gives the same rows."""
+    from spendcheck.operators.ranking import cumulative_sum_within_key, key_is_hot, lag_within_key
+
+    rnd = random.Random(13)
+    rows = [(f"k{rnd.randint(1, 200)}", i, rnd.randint(0, 50)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, pos long, v long").repartition(5)
+    assert not key_is_hot(df, "k")
+    order = [F.col("pos").asc()]
+    plain = lag_within_key(df, "k", order, ["v"]).select("k", "pos", "v", "prev_v")
+    ranged = lag_within_key(df, "k", order, ["v"], skew_check=False).select("k", "pos", "v", "prev_v")
+    assert compare.normalized(plain.collect()) == compare.normalized(ranged.collect())
+    plain_sum = cumulative_sum_within_key(df, "k", order, "v", "run").select("k", "pos", "run")
+    ranged_sum = cumulative_sum_within_key(df, "k", order, "v", "run", skew_check=False).select("k", "pos", "run")
+    assert compare.normalized(plain_sum.collect()) == compare.normalized(ranged_sum.collect())
