@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcheck.functions.draws import uniform, uniform_int
+from spendcheck.sources.tables import materialize
 
 # The tree fitting and scoring functions run inside Python workers, which need not have this
 # package installed; they are shipped by value with the tasks instead of being imported there.
@@ -186,8 +187,9 @@ ISOLATION_COLUMNS = ["je_id", "je_datetime", "account", "amount", "created_by",
 
 
 def isolation_scores(journal: DataFrame, trees: int = 100, sample: int = 256, seed: int = 42) -> DataFrame:
-    """Isolation Forest score for every journal row (repeats kept)."""
-    features = isolation_features(journal)
+    """Isolation Forest score for every journal row (repeats kept). The feature table is stored
+    once, since counting, fitting and scoring each read it."""
+    features = materialize(isolation_features(journal).select(*ISOLATION_COLUMNS, *FEATURES))
     forest = fit_isolation_forest(features, trees, sample, seed)
     return score_isolation_forest(features, forest, ISOLATION_COLUMNS)
 
