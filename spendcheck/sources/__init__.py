@@ -15,6 +15,7 @@ from spendcheck.sources.tables import (
     materialize,
     ordered_preview,
     output_root,
+    read_catalog_table,
     read_table,
     read_tables,
     table_row_counts,
@@ -33,6 +34,7 @@ __all__ = [
     "output_root",
     "page_manifest",
     "read_award_pages",
+    "read_catalog_table",
     "read_table",
     "read_tables",
     "snake_case_columns",

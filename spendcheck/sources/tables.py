@@ -82,22 +82,33 @@ def write_table(
     root: str | None = None,
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
+    catalog: bool = False,
 ) -> DataFrame:
     """Replace the result table ``name`` whole and return it as read back from storage.
 
     The write goes through Spark's file committer: on success the folder holds exactly this run's
     files, and a rerun after a failure simply replaces them again. Reading the table back cuts the
-    lineage, so later steps start from stored data rather than recomputing this one.
+    lineage, so later steps start from stored data rather than recomputing this one. With
+    ``catalog`` the table is a managed table of the session's catalog (``name`` may carry a
+    database), written with ``saveAsTable``; otherwise a folder under ``root``.
     """
     spark = df.sparkSession
-    path = f"{root or output_root(spark)}/{name}"
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if catalog:
+        writer.saveAsTable(name)
+        return spark.table(name)
+    path = f"{root or output_root(spark)}/{name}"
     writer.save(path)
     return spark.read.format(fmt).load(path)
 
 
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """Scan a table registered in the session's catalog (``database.table`` or ``table``)."""
+    return spark.table(name)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder. Only when none is configured is one chosen, under
     the warehouse, so that it lives on the same shared storage as the tables."""

@@ -368,3 +368,14 @@ def test_write_table_round_trip_replaces_whole(spark, tmp_path):
     assert smaller.count() == 2
     parted = write_table(df, "journal_by_source", root=str(tmp_path), partition_by=["source"])
     assert sorted(parted.columns) == sorted(df.columns) and parted.count() == 6
+
+
+def test_catalog_tables_round_trip(spark):
+    from spendcheck.sources.tables import read_catalog_table, write_table
+
+    df = _journal(spark, [_je(i, float(i)) for i in range(1, 4)])
+    written = write_table(df, "journal_catalog_copy", catalog=True)
+    assert written.count() == 3
+    write_table(df.filter("je_id = 1"), "journal_catalog_copy", catalog=True)
+    assert read_catalog_table(spark, "journal_catalog_copy").count() == 1
+    spark.sql("DROP TABLE journal_catalog_copy")
