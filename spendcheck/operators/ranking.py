@@ -134,10 +134,15 @@ def cumulative_sum_within_key(
     offsets = (
         pinned.groupBy("_pid", key)
         .agg(F.sum(value).alias("_part"))
-        .select("_pid", key, F.coalesce(F.sum("_part").over(before), F.lit(0)).alias("_offset"))
+        .select(
+            F.col("_pid").alias("_offset_pid"),
+            F.col(key).alias("_offset_key"),
+            F.coalesce(F.sum("_part").over(before), F.lit(0)).alias("_offset"),
+        )
     )
+    same = (F.col("_pid") == F.col("_offset_pid")) & F.col(key).eqNullSafe(F.col("_offset_key"))
     return (
-        local.join(offsets, ["_pid", key], "left")
+        local.join(offsets, same, "left")
         .withColumn(name, F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0)))
-        .drop("_pid", "_mid", "_local", "_offset")
+        .drop("_pid", "_mid", "_local", "_offset", "_offset_pid", "_offset_key")
     )

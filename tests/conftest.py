@@ -20,6 +20,17 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="spendcheck-test-")
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep every shuffle partition, so that small test inputs still sort into several partitions
+    and the code handling partition boundaries runs."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield spark
+    spark.conf.set(key, before)
+
+
 @pytest.fixture(scope="session")
 def spark(scratch):
     session = (

@@ -18,7 +18,7 @@ from spendcheck.sources.award_pages import BRONZE_COLUMNS
 BRONZE_DDL = ", ".join(f"{c} double" if c == "award_amount" else f"{c} string" for c in BRONZE_COLUMNS)
 
 
-def test_global_row_number_matches_single_partition_window(spark):
+def test_global_row_number_matches_single_partition_window(spark, uncoalesced):
     rnd = random.Random(7)
     rows = [(i, rnd.randint(0, 30), f"k{rnd.randint(0, 5)}") for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, score int, tag string").repartition(13)
@@ -40,7 +40,7 @@ def _hot_vendor_bronze(spark):
     return spark.createDataFrame(rows, BRONZE_DDL).repartition(9)
 
 
-def test_previous_award_matches_plain_window(spark):
+def test_previous_award_matches_plain_window(spark, uncoalesced):
     """The range-sorted lag equals a plain per-recipient window."""
     silver = cleaning.clean_awards(_hot_vendor_bronze(spark))
     ours = compare.normalized(duplicates.previous_award(silver).collect())
@@ -89,7 +89,7 @@ def test_half_up_mean(spark):
     assert got == [Decimal("33.33"), Decimal("-0.03"), None]
 
 
-def test_lag_within_key_splits_one_hot_key(spark):
+def test_lag_within_key_splits_one_hot_key(spark, uncoalesced):
     """All rows share one key and one day, so the range sort cuts inside the key."""
     from spendcheck.operators.ranking import lag_within_key
 
@@ -106,13 +106,14 @@ def test_lag_within_key_splits_one_hot_key(spark):
     )
 
 
-def test_cumulative_sum_within_key_matches_window(spark):
+def test_cumulative_sum_within_key_matches_window(spark, uncoalesced):
     from spendcheck.operators.ranking import cumulative_sum_within_key
 
     rnd = random.Random(9)
     rows = [("HOT" if rnd.random() < 0.7 else f"k{rnd.randint(1, 20)}", i, rnd.randint(0, 100)) for i in range(5000)]
+    rows += [(None, 10000 + i, 1) for i in range(700)]  # a null key large enough to span partitions
     df = spark.createDataFrame(rows, "k string, pos long, v long").repartition(7)
-    ours = cumulative_sum_within_key(df, "k", [F.col("pos").asc()], "v", "run")
+    ours = cumulative_sum_within_key(df, "k", [F.col("pos").asc()], "v", "run", skew_check=False)
     w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     brute = df.withColumn("run", F.sum("v").over(w))
     assert compare.normalized(ours.select("k", "pos", "v", "run").collect()) == compare.normalized(brute.collect())
@@ -134,7 +135,7 @@ def test_totals_are_conserved(spark, data_root):
     assert abs(digits.agg(F.sum("actual_pct")).first()[0] - 100) < 0.05
 
 
-def test_keyed_helpers_agree_on_both_plans(spark):
+def test_keyed_helpers_agree_on_both_plans(spark, uncoalesced):
     """Without a hot key the plain window is chosen; forcing the range-sorted plan gives the same rows."""
     from spendcheck.operators.ranking import cumulative_sum_within_key, key_is_hot, lag_within_key
 
@@ -149,3 +150,12 @@ def test_keyed_helpers_agree_on_both_plans(spark):
     plain_sum = cumulative_sum_within_key(df, "k", order, "v", "run").select("k", "pos", "run")
     ranged_sum = cumulative_sum_within_key(df, "k", order, "v", "run", skew_check=False).select("k", "pos", "run")
     assert compare.normalized(plain_sum.collect()) == compare.normalized(ranged_sum.collect())
+
+
+def test_small_inputs_sort_into_several_partitions(spark, uncoalesced):
+    """Guards the tests above: their range sorts must really produce partition boundaries."""
+    from spendcheck.operators.ranking import _sorted_and_pinned
+
+    df = spark.createDataFrame([("HOT", i) for i in range(4000)], "k string, i long").repartition(11)
+    pinned = _sorted_and_pinned(df, [F.col("k"), F.col("i")])
+    assert pinned.select("_pid").distinct().count() > 1

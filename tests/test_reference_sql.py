@@ -79,3 +79,23 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     rows = [tuple(r) for r in df.collect()]
     cols, sql_rows = compare.run_sql(tables_dir, CASES[name])
     assert compare.diff(df.columns, rows, cols, sql_rows) == ""
+
+
+RANGE_SORTED = [
+    "page_manifest",
+    "vendor_concentration",
+    "top_share",
+    "previous_award",
+    "duplicate_awards",
+    "duplicate_invoices",
+    "sod_priority",
+]
+
+
+@pytest.mark.parametrize("name", RANGE_SORTED)
+def test_range_sorted_jobs_across_partition_boundaries(spark, uncoalesced, data_root, name):
+    tables_dir = f"{data_root}/odd"
+    df = getattr(jobs, name)(spark, tables_dir)
+    rows = [tuple(r) for r in df.collect()]
+    cols, sql_rows = compare.run_sql(tables_dir, CASES[name])
+    assert compare.diff(df.columns, rows, cols, sql_rows) == ""
