@@ -56,3 +56,27 @@ def sql_normalize_entity_name(x: str) -> str:
         f"trim(regexp_replace(regexp_replace({sql_normalize_vendor_name(x)}, '{pattern}', '\\1'), "
         f"'{_WS}+', ' ', 'g'))"
     )
+
+
+# Legal-form words, of any jurisdiction, dropped from the end of a name for the company key.
+COMPANY_FORMS = LEGAL_SUFFIXES + (
+    "GMBH", "AG", "SA", "SARL", "SAS", "SRL", "SPA", "BV", "NV", "PLC", "PTY", "OY", "AB", "KK",
+)
+_FORMS = "(?:" + "|".join(COMPANY_FORMS) + ")"
+_COMPANY_PATTERN = r"(^|[^\p{L}\p{N}_])" + _FORMS + "(?:" + _WS + "+" + _FORMS + ")*" + _WS + r"*\z"
+
+
+def company_key(c) -> Column:
+    """A coarser key than ``normalize_entity_name`` for finding one company under several names:
+    every trailing legal-form word is dropped, of any jurisdiction (``KALELL CATERING GMBH`` and
+    ``Kalell Catering Corp.`` share ``KALELL CATERING``; ``ACME CO LTD`` becomes ``ACME``)."""
+    stripped = F.regexp_replace(normalize_vendor_name(c), _COMPANY_PATTERN, "$1")
+    return F.trim(F.regexp_replace(stripped, _WS + "+", " "))
+
+
+def sql_company_key(x: str) -> str:
+    """DuckDB form of company_key."""
+    return (
+        f"trim(regexp_replace(regexp_replace({sql_normalize_vendor_name(x)}, '{_COMPANY_PATTERN}', '\\1'), "
+        f"'{_WS}+', ' ', 'g'))"
+    )

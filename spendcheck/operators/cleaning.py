@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from spendcheck.functions.dates import parse_iso_date, sql_parse_iso_date
 from spendcheck.functions.money import sql_money, to_money
 from spendcheck.functions.names import (
+    company_key,
     normalize_entity_name,
     normalize_vendor_name,
+    sql_company_key,
     sql_normalize_entity_name,
     sql_normalize_vendor_name,
 )
@@ -272,3 +274,29 @@ s AS (SELECT vendor_name_key, count(DISTINCT vendor_id) AS ids_with_name FROM v
 SELECT vendor_id, vendor_name, vendor_name_key, ids_with_name, is_high_risk_flag
 FROM v JOIN s USING (vendor_name_key)
 """
+
+
+def vendor_company_duplicates(vendors: DataFrame) -> DataFrame:
+    """Vendors whose company key (the name without any trailing legal-form words, of any
+    jurisdiction) is shared by more than one vendor id: one row per such vendor, with the key and
+    the number of ids sharing it. Catches one company registered as ``GmbH`` and as ``Corp.``,
+    which the recipient-name rule keeps apart. Counted per key, then joined back, so no pairs are
+    formed and a very common key is never gathered into one task."""
+    keyed = vendors.withColumn("company_key", company_key("vendor_name")).filter(F.length("company_key") > 0)
+    shared = (
+        keyed.groupBy("company_key")
+        .agg(F.count_distinct("vendor_id").alias("ids_with_key"))
+        .filter(F.col("ids_with_key") > 1)
+    )
+    return keyed.join(shared, "company_key", "inner").select(
+        "vendor_id", "vendor_name", "company_key", F.col("ids_with_key").cast("long"), "is_high_risk_flag"
+    )
+
+
+VENDOR_COMPANY_DUPLICATES_SQL = f"""
+WITH v AS (SELECT *, {sql_company_key("vendor_name")} AS company_key FROM vendor_master),
+s AS (SELECT company_key, count(DISTINCT vendor_id) AS ids_with_key FROM v
+      WHERE length(company_key) > 0 GROUP BY company_key HAVING count(DISTINCT vendor_id) > 1)
+SELECT vendor_id, vendor_name, company_key, ids_with_key, is_high_risk_flag
+FROM v JOIN s USING (company_key)
+"""

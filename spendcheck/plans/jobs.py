@@ -378,6 +378,11 @@ def vendor_master_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.vendor_master_duplicates(read_table(spark, tables_dir, "vendor_master"))
 
 
+def vendor_company_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors listed under more than one id for the same company, whatever its legal form."""
+    return cleaning.vendor_company_duplicates(read_table(spark, tables_dir, "vendor_master"))
+
+
 def duplicate_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices repeating a vendor's previous invoice amount within 30 days."""
     return matching.duplicate_invoices(read_table(spark, tables_dir, "vendor_invoices"))

@@ -379,3 +379,21 @@ def test_catalog_tables_round_trip(spark):
     write_table(df.filter("je_id = 1"), "journal_catalog_copy", catalog=True)
     assert read_catalog_table(spark, "journal_catalog_copy").count() == 1
     spark.sql("DROP TABLE journal_catalog_copy")
+
+
+@pytest.mark.parametrize(
+    "raw, key",
+    [
+        ("  Kalell  Catering  GmbH ", "KALELL CATERING"),
+        ("KALELL CATERING CORP.", "KALELL CATERING"),
+        ("Acme Co., Ltd.", "ACME"),
+        ("Vaksk Textiles S.A.", "VAKSK TEXTILES"),
+        ("Sagami KK Holdings", "SAGAMI KK HOLDINGS"),
+        ("GmbH", ""),
+    ],
+)
+def test_company_key(spark, raw, key):
+    from spendcheck.functions.names import company_key
+
+    df = spark.createDataFrame([(raw,)], "n string")
+    assert df.select(company_key("n")).first()[0] == key

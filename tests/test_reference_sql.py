@@ -65,6 +65,7 @@ CASES = {
     "split_purchase_orders": screens.SPLIT_PURCHASE_ORDERS_SQL,
     "mismatch_by_category": matching.MISMATCH_BY_CATEGORY_SQL,
     "vendor_master_duplicates": cleaning.VENDOR_MASTER_DUPLICATES_SQL,
+    "vendor_company_duplicates": cleaning.VENDOR_COMPANY_DUPLICATES_SQL,
     "benford_by_user": benford.BENFORD_BY_USER_SQL,
     "table_row_counts": tables.TABLE_ROW_COUNTS_SQL,
     "ordered_preview": tables.ORDERED_PREVIEW_SQL,
