@@ -159,3 +159,12 @@ def test_small_inputs_sort_into_several_partitions(spark, uncoalesced):
     df = spark.createDataFrame([("HOT", i) for i in range(4000)], "k string, i long").repartition(11)
     pinned = _sorted_and_pinned(df, [F.col("k"), F.col("i")])
     assert pinned.select("_pid").distinct().count() > 1
+
+
+def test_company_key_is_coarser_than_the_recipient_name(spark, data_root):
+    from spendcheck.sources.tables import read_table
+
+    vendors = read_table(spark, f"{data_root}/sf0.1", "vendor_master")
+    by_name = {r.vendor_id for r in cleaning.vendor_master_duplicates(vendors).collect()}
+    by_company = {r.vendor_id for r in cleaning.vendor_company_duplicates(vendors).collect()}
+    assert by_name and by_name <= by_company
