@@ -159,6 +159,13 @@ def _path_lengths(X: np.ndarray, tree: dict) -> np.ndarray:
     return depth + tree["leaf_path"][at]
 
 
+class _Shipped:
+    """Holds a value under the same ``.value`` attribute as a broadcast variable."""
+
+    def __init__(self, value):
+        self.value = value
+
+
 def score_isolation_forest(features: DataFrame, forest: list[dict], keep: list[str]) -> DataFrame:
     """Every row with ``anomaly_score`` = 2 ** (-mean path length / c(sample size)).
 
@@ -166,7 +173,10 @@ def score_isolation_forest(features: DataFrame, forest: list[dict], keep: list[s
     ``2 * sample - 1`` nodes) and each Arrow batch walks all trees with vectorised NumPy.
     """
     norms = [average_path(int(t["size"][0])) or 1.0 for t in forest]
-    shared = features.sparkSession.sparkContext.broadcast((forest, norms))
+    try:
+        shared = features.sparkSession.sparkContext.broadcast((forest, norms))
+    except Exception:  # a Spark Connect session has no broadcast variables; ship with the function
+        shared = _Shipped((forest, norms))
     out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in features.select(*keep).schema.fields)
 
     def score(batches):

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcheck.sources.tables import materialize
+from spendcheck.sources.tables import materialize, parallelism
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -65,7 +65,7 @@ def key_is_hot(df: DataFrame, key: str, tasks: int | None = None) -> bool:
     a plain per-key window is balanced and is the cheaper plan; otherwise one task would receive
     the hot key's rows, and the range-sorted plan is used.
     """
-    tasks = tasks or df.sparkSession.sparkContext.defaultParallelism
+    tasks = tasks or parallelism(df.sparkSession)
     stats = df.groupBy(key).count().agg(F.max("count"), F.sum("count")).first()
     hottest, total = stats[0] or 0, stats[1] or 0
     return total > 0 and hottest * tasks > 2 * total

@@ -109,10 +109,23 @@ def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once (the shuffle partition count where the session has
+    no Spark context of its own, as with Spark Connect)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's reliable checkpoint folder. Only when none is configured is one chosen, under
-    the warehouse, so that it lives on the same shared storage as the tables."""
-    sc = spark.sparkContext
+    the warehouse, so that it lives on the same shared storage as the tables. A Spark Connect
+    session has no context here; its server's configured folder is used."""
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if current:
         return current
@@ -179,7 +192,9 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     per-row work after it would run in as many tasks. A large input already reads as many
     partitions and is returned untouched, so it never pays for an extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    cores = parallelism(df.sparkSession)
+    try:
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        return df
+    return df.repartition(cores) if narrow else df
