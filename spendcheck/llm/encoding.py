@@ -51,7 +51,7 @@ class _Learned(dict):
 class TextEncoder:
     """Encodes lists of texts to one flat array of ids and the offsets of the texts in it."""
 
-    def __init__(self, path: str, remembered: int = 800_000):
+    def __init__(self, path: str, remembered: int = 600_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
@@ -80,13 +80,16 @@ class TextEncoder:
         del self._begin[n + 1 :], self._blank[n:], self._ids[self._begin[n] :]
 
     def _merge(self, word: str) -> array:
-        letters = word.encode("utf-8", "replace").decode("latin-1").translate(self._letters)
+        if word.isascii() and word[1:].isalnum():
+            letters = self._letters[ord(word[0])] + word[1:]  # letters and digits stand for themselves
+        else:
+            letters = word.encode("utf-8", "replace").decode("latin-1").translate(self._letters)
         return array("I", [t.id for t in self._model.tokenize(letters)])
 
     def _learn_piece(self, key) -> int:
         """Code of a piece: a string stands after a space, a 1-tuple opens a text."""
         own, piece = (key[0], key[0]) if type(key) is tuple else (key, " " + key)
-        for word in WORDS.findall(piece):
+        for word in (piece,) if own.isalpha() else WORDS.findall(piece):
             self._ids.extend(self._words[word])
         self._begin.append(len(self._ids))
         starts, ends = (own[0].isspace(), own[-1].isspace()) if own else (True, True)
@@ -146,7 +149,7 @@ def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndar
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(n + 1)
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[tuple[list, list]]:
+def text_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[tuple[list, list]]:
     """Ids and texts of (doc_id, text) batches in lists of at most ``rows``."""
     for batch in batches:
         for lo in range(0, batch.num_rows, rows):

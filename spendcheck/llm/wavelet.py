@@ -57,9 +57,9 @@ class WaveletMatrix:
             ones = np.bitwise_count(packed.view(np.uint64)).reshape(-1, _BLOCK // 64).sum(1)
             planes.append(packed)
             ranks.append(np.concatenate([[0], np.cumsum(ones)]).astype(np.uint64))
-            rest = now[~bit]
+            rest = now.take(np.flatnonzero(~bit))
             zeros.append(len(rest))
-            now = np.concatenate([rest, now[bit]])
+            now = np.concatenate([rest, now.take(np.flatnonzero(bit))])
         return cls(len(ids), zeros, planes, ranks)
 
     def _bits(self, level: int) -> np.ndarray:
@@ -119,8 +119,8 @@ class WaveletMatrix:
         for shift, level in enumerate(reversed(range(len(self.zeros)))):
             bit, zeros = self._bits(level), self.zeros[level]
             before = np.empty_like(now)
-            before[~bit] = now[:zeros]
-            before[bit] = now[zeros:] | now.dtype.type(1 << shift)
+            before[np.flatnonzero(~bit)] = now[:zeros]
+            before[np.flatnonzero(bit)] = now[zeros:] | now.dtype.type(1 << shift)
             now = before
         return now
 
