@@ -1,12 +1,12 @@
 """Approximate answers from mergeable sketches, for populations too large to count exactly.
 
-The sketches (HyperLogLog++ for distinct counts, quantile summaries for percentiles) are built per
+The sketches (theta sketches for distinct counts, quantile summaries for percentiles) are built per
 partition and merged, so a dominant key or a huge table costs one small buffer per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcheck.functions.draws import uniform
@@ -14,35 +14,17 @@ from spendcheck.functions.money import half_up_ratio, to_money
 from spendcheck.functions.names import normalize_entity_name
 from spendcheck.operators.duties import is_self_approved
 
-# Below this estimated count an exact distinct count is cheap, and is used instead.
-EXACT_BELOW = 2000
-
-
-def approx_distinct_recipients(
-    spark: SparkSession, bronze: DataFrame, rsd: float = 0.02
-) -> DataFrame:
+def approx_distinct_recipients(bronze: DataFrame, log_entries: int = 14) -> DataFrame:
     """Distinct clean recipient names (among rows that survive cleaning) and distinct raw spellings,
-    estimated in one pass over bronze (relative standard error ``rsd``; 5% is 2.5 errors at the
-    default). An estimate under ``EXACT_BELOW`` is replaced by an exact
-    count, which at that size is cheap."""
+    estimated in one pass over bronze with theta sketches of ``2 ** log_entries`` hashes: exact up
+    to about that many names, within about 1% beyond."""
     amount = to_money("award_amount")
     clean = normalize_entity_name("recipient_name")
     valid = amount.isNotNull() & (amount > 0) & clean.isNotNull() & (clean != "")
-    columns = {
-        "clean_names": F.when(valid, clean),
-        "raw_names": F.col("recipient_name"),
-    }
-    shaped = bronze.select(*[c.alias(n) for n, c in columns.items()])
-    estimates = shaped.agg(
-        *[F.approx_count_distinct(n, rsd).alias(n) for n in columns]
-    ).first()
-    values = {}
-    for name in columns:
-        est = estimates[name]
-        if est < EXACT_BELOW:
-            est = shaped.agg(F.count_distinct(name)).first()[0]
-        values[name] = int(est)
-    return spark.createDataFrame([(values["clean_names"], values["raw_names"])], "clean_names bigint, raw_names bigint")
+    shaped = bronze.select(F.when(valid, clean).alias("clean_names"), F.col("recipient_name").alias("raw_names"))
+    return shaped.agg(
+        *[F.theta_sketch_estimate(F.theta_sketch_agg(c, log_entries)).alias(c) for c in shaped.columns]
+    )
 
 
 def approx_amount_quantiles(journal: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -25,7 +25,7 @@ def leading_digit(amount) -> Column:
     """First digit of the integer part of an amount >= 1 (``1.00`` gives 1, ``99,999,999.99`` gives 9),
     taken from its exact decimal form; null outside the population."""
     a = F.col(amount) if isinstance(amount, str) else amount
-    whole = F.floor(a.try_cast("decimal(38,2)"))
+    whole = F.floor(a.try_cast("decimal(38,10)"))
     in_population = a.isNotNull() & ~F.isnan(a) & (a >= 1) & (a != F.lit(float("inf")))
     return F.when(in_population, F.substring(whole.cast("string"), 1, 1).cast("int"))
 
@@ -177,7 +177,7 @@ def expected_second_digit_pct(digit: int) -> float:
 def second_digit(amount) -> Column:
     """Second digit of the integer part of an amount >= 10; null outside that population."""
     a = F.col(amount) if isinstance(amount, str) else amount
-    whole = F.floor(a.try_cast("decimal(38,2)"))
+    whole = F.floor(a.try_cast("decimal(38,10)"))
     in_population = a.isNotNull() & ~F.isnan(a) & (a >= 10) & (a != F.lit(float("inf")))
     return F.when(in_population, F.substring(whole.cast("string"), 2, 1).cast("int"))
 

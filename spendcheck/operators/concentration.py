@@ -119,8 +119,9 @@ def approx_top_share(silver: DataFrame, fraction: float = 0.05, accuracy: int =
     n = totals.count()
     top = max(1, int(n * Decimal(str(fraction))))
     top_count = F.lit(top).cast("long")
-    # The top_count-th largest total is the (top_count / n) quantile of the negated totals.
-    threshold = (-F.percentile_approx(-F.col("total_spend"), top / n if n else 0.0, accuracy)).cast(MONEY)
+    # The top_count-th largest total is the quantile of the negated totals half
+    # a rank below top_count / n, which rounding cannot move to the next one.
+    threshold = (-F.percentile_approx(-F.col("total_spend"), (top - 0.5) / n if n else 0.0, accuracy)).cast(MONEY)
     threshold_value = totals.agg(threshold).scalar()
     return totals.agg(
         F.count(F.lit(1)).alias("vendor_count"),

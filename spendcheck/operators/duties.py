@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcheck.functions.money import half_up_ratio, sql_half_up_ratio, sql_money, to_money
-from spendcheck.operators.joins import broadcast_if_small
 from spendcheck.operators.ranking import global_row_number
 
 # Roles whose self-approved entries are reviewed first.
@@ -51,7 +50,7 @@ def _conflicts_by_user(journal: DataFrame, users: DataFrame) -> DataFrame:
     )
     dim = users.select("user_id", "user_name", "role", "department")
     return per_user.join(
-        broadcast_if_small(dim), per_user["created_by"] == dim["user_id"], "inner"
+        dim, per_user["created_by"] == dim["user_id"], "inner"
     ).select(
         "user_id",
         "user_name",

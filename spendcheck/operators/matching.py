@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcheck.functions.money import MONEY, half_up_ratio, sql_half_up_ratio, sql_money, to_money
-from spendcheck.operators.joins import broadcast_if_small
 from spendcheck.operators.ranking import lag_within_key
 
 MATCH_COLUMNS = ["po_id", "po_amount", "gr_amount", "invoice_amount", "invoice_id"]
@@ -136,7 +135,7 @@ def ghost_vendor_invoices(invoices: DataFrame, orders: DataFrame, vendors: DataF
     )
     flagged = (
         keyed.unionByName(unkeyed)
-        .join(broadcast_if_small(risky), "vendor_id", "left")
+        .join(risky, "vendor_id", "left")
         .withColumns(
             {
                 "no_po": F.col("_has_po").isNull(),
@@ -162,7 +161,7 @@ def mismatch_by_cause(exceptions_with_vendor: DataFrame, vendors: DataFrame) ->
     lookup."""
     per_vendor = exceptions_with_vendor.groupBy("vendor_id").agg(*_variance_aggs())
     dim = vendors.select("vendor_id", "vendor_name", "category")
-    return per_vendor.join(broadcast_if_small(dim), "vendor_id", "left").select(
+    return per_vendor.join(dim, "vendor_id", "left").select(
         "vendor_id", "vendor_name", "category", "mismatch_count", "total_variance", "overbilled_count"
     )
 
@@ -174,7 +173,7 @@ def mismatch_by(exceptions_with_order: DataFrame, vendors: DataFrame, by: str =
     rows = exceptions_with_order
     if by not in rows.columns:
         dim = vendors.select("vendor_id", by)
-        rows = rows.join(broadcast_if_small(dim), "vendor_id", "left")
+        rows = rows.join(dim, "vendor_id", "left")
     return rows.groupBy(by).agg(*_variance_aggs())
 
 

@@ -37,10 +37,12 @@ def isolation_features(journal: DataFrame) -> DataFrame:
     """Numeric features per entry: signed log amount, hour, weekday, a stable code of the account
     text, and whether the source is Manual. Missing values take a fixed out-of-range code."""
     amount = F.col("amount")
+    # No finite amount has a logarithm beyond 1,000, where infinite ones are put.
+    size = F.greatest(F.lit(-1000.0), F.least(F.lit(1000.0), F.signum(amount) * F.log1p(F.abs(amount))))
     account_code = F.pmod(F.xxhash64(F.upper(F.trim("account"))), F.lit(1000)) / F.lit(1000.0)
     return journal.withColumns(
         {
-            "f_amount": F.coalesce(F.signum(amount) * F.log1p(F.abs(amount)), F.lit(0.0)),
+            "f_amount": F.when(amount.isNull() | F.isnan(amount), -2000.0).otherwise(size),
             "f_hour": F.coalesce(F.hour("je_datetime").cast("double"), F.lit(-1.0)),
             "f_weekday": F.coalesce(F.weekday("je_datetime").cast("double"), F.lit(-1.0)),
             "f_account": F.coalesce(account_code, F.lit(-1.0)),

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcheck.sources.tables import materialize, parallelism
+from spendcheck.sources.tables import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -58,38 +58,20 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     )
 
 
-def key_is_hot(df: DataFrame, key: str, tasks: int | None = None) -> bool:
-    """Whether the most frequent ``key`` holds more rows than about two average tasks would.
-
-    A pre-pass over the key column alone (a partial-then-final count per key). When no key is hot,
-    a plain per-key window is balanced and is the cheaper plan; otherwise one task would receive
-    the hot key's rows, and the range-sorted plan is used.
-    """
-    tasks = tasks or parallelism(df.sparkSession)
-    stats = df.groupBy(key).count().agg(F.max("count"), F.sum("count")).first()
-    hottest, total = stats[0] or 0, stats[1] or 0
-    return total > 0 and hottest * tasks > 2 * total
-
-
 def lag_within_key(
     df: DataFrame,
     key: str,
     order: list[Column],
     values: list[str],
     prefix: str = "prev_",
-    skew_check: bool = True,
 ) -> DataFrame:
     """``df`` plus ``<prefix><value>``: the value on the previous row of the same ``key`` in the
     given order (null on a key's first row), like ``lag().over(Window.partitionBy(key).orderBy(...))``.
 
-    With ``skew_check`` the key counts are measured first and that plain window is used when no
-    key is hot. Otherwise rows are range-sorted: within a sorted partition the previous row is the
-    previous position; the first row of a partition takes the last row of the nearest earlier
-    non-empty partition. A previous row of another key gives nulls.
+    Rows are range-sorted: within a sorted partition the previous row is the previous position;
+    the first row of a partition takes the last row of the nearest earlier non-empty partition. A
+    previous row of another key gives nulls.
     """
-    if skew_check and not key_is_hot(df, key):
-        window = Window.partitionBy(key).orderBy(*order)
-        return df.withColumns({f"{prefix}{c}": F.lag(c).over(window) for c in values})
     pinned = _sorted_and_pinned(df, [F.col(key).asc_nulls_first(), *order])
     carried = [key, *values]
     in_partition = Window.partitionBy("_pid").orderBy("_mid")
@@ -114,19 +96,15 @@ def lag_within_key(
 
 
 def cumulative_sum_within_key(
-    df: DataFrame, key: str, order: list[Column], value: str, name: str, skew_check: bool = True
+    df: DataFrame, key: str, order: list[Column], value: str, name: str
 ) -> DataFrame:
     """``df`` plus ``name``: the running sum of ``value`` over the rows of the same ``key`` up to and
     including this row in the given order, like ``sum().over(Window.partitionBy(key).orderBy(...))``.
 
-    With ``skew_check`` that plain window is used when no key is hot. Otherwise each range-sorted
-    partition sums its own rows per key; the totals of the same key in earlier partitions come from
-    a table with one row per (partition, key), whose window per key is bounded by the partition
-    count.
+    Each range-sorted partition sums its own rows per key; the totals of the same key in earlier
+    partitions come from a table with one row per (partition, key), whose window per key is bounded
+    by the partition count.
     """
-    if skew_check and not key_is_hot(df, key):
-        window = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumn(name, F.sum(value).over(window))
     pinned = _sorted_and_pinned(df, [F.col(key).asc_nulls_first(), *order])
     running = Window.partitionBy("_pid", key).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
     local = pinned.withColumn("_local", F.sum(value).over(running))

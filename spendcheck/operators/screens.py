@@ -18,7 +18,6 @@ from spendcheck.functions.money import (
     to_money,
 )
 from spendcheck.operators.duties import is_self_approved
-from spendcheck.operators.joins import broadcast_if_small
 
 APPROVAL_LIMIT = 10000
 THRESHOLD_BAND = 500
@@ -119,7 +118,7 @@ def user_risk_profile(journal: DataFrame, users: DataFrame) -> DataFrame:
         F.count_if(F.col("source") == "Manual").alias("_manual"),
     )
     dim = users.select(F.col("user_id").alias("created_by"), "user_name", "role")
-    return per_user.join(broadcast_if_small(dim), "created_by", "left").select(
+    return per_user.join(dim, "created_by", "left").select(
         "created_by",
         "user_name",
         "role",

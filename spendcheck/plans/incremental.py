@@ -6,8 +6,7 @@ The silver table lives in two partitioned folders under one root:
 - ``pages/batch_id=<k>``: the page files batch k processed.
 
 A run takes the pages not yet listed, cleans them, removes rows the table already holds (matched
-on every column, nulls matching nulls; the stored rows are scanned against the new batch, not
-shuffled) and writes batch k's rows, then its page list.
+on every column, nulls matching nulls) and writes batch k's rows, then its page list.
 Each folder is replaced whole, so a run that stops anywhere is simply run again: batch k is
 recomputed against batches before k and replaces any partial output. A page processed twice, or
 a page whose awards are already present, adds nothing. The union of all row batches equals
@@ -21,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcheck.operators.cleaning import SILVER_COLUMNS, SILVER_SCHEMA, clean_awards
-from spendcheck.operators.joins import broadcast_if_small
 from spendcheck.sources.award_pages import flatten_award_pages
 from spendcheck.sources.tables import materialize
 
@@ -29,8 +27,10 @@ from spendcheck.sources.tables import materialize
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def silver_table(spark: SparkSession, root: str) -> DataFrame:
@@ -55,10 +55,8 @@ def merge_new_pages(spark: SparkSession, pages: DataFrame, root: str) -> DataFra
     held = _read_or_none(spark, f"{root}/rows")
     if held is not None:
         held = held.filter(F.col("batch_id") < batch).select(*SILVER_COLUMNS)
-        # The stored rows that reappear in this batch: the stored table is only scanned against
-        # the batch (broadcast when its size is proven small), never shuffled.
-        probe = broadcast_if_small(rows)
-        seen = held.join(probe, [held[c].eqNullSafe(probe[c]) for c in SILVER_COLUMNS], "left_semi")
+        # The stored rows that reappear in this batch.
+        seen = held.join(rows, [held[c].eqNullSafe(rows[c]) for c in SILVER_COLUMNS], "left_semi")
         rows = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in SILVER_COLUMNS], "left_anti")
     rows.write.mode("overwrite").parquet(f"{root}/rows/batch_id={batch}")
     fresh.select("file_name", "landed_at").write.mode("overwrite").parquet(f"{root}/pages/batch_id={batch}")

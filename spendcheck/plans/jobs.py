@@ -19,16 +19,19 @@ from spendcheck.operators import (
     concentration,
     duplicates,
     duties,
+    integrity,
     matching,
     outliers,
     planting,
     recall,
     screens,
+    settlement,
     synthetic,
     timing,
 )
 from spendcheck.plans import incremental
 from spendcheck.sources import award_pages as pages_src
+from spendcheck.sources import award_responses
 from spendcheck.sources.tables import (
     INPUT_TABLES,
     LEDGER_TABLES,
@@ -438,7 +441,7 @@ def vendor_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct clean names and raw spellings, in one pass over the landed awards."""
-    return approx.approx_distinct_recipients(spark, bronze_awards(spark, tables_dir))
+    return approx.approx_distinct_recipients(bronze_awards(spark, tables_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -534,3 +537,29 @@ def isolation_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def isolation_top_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 journal entries with the highest Isolation Forest scores."""
     return outliers.isolation_top_outliers(isolation_scores(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Raw responses, key links and settlement
+
+
+def response_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each raw API response landed, failed or is malformed, with its number of awards."""
+    return award_responses.response_outcomes(read_table(spark, tables_dir, "award_responses"))
+
+
+def key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and unknown keys on every link between the ledger tables."""
+    return integrity.key_integrity({n: read_table(spark, tables_dir, n) for n in LEDGER_TABLES})
+
+
+def order_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order against the sums of its receipts and invoices."""
+    names = ("purchase_orders", "goods_receipts", "vendor_invoices")
+    return settlement.order_settlement(*[read_table(spark, tables_dir, n) for n in names])
+
+
+def procurement_duty_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders on which one person holds two or more procurement duties."""
+    names = ("purchase_orders", "goods_receipts", "vendor_invoices", "erp_users")
+    return settlement.procurement_duty_conflicts(*[read_table(spark, tables_dir, n) for n in names])

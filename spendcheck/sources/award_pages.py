@@ -40,11 +40,20 @@ def read_award_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     """Read landed page files under the fixed page schema.
 
     ``fmt="json"`` reads raw API responses landed one JSON document per file; missing keys are null.
+    The file's path and time then say which page it is and when it landed, and its folder names the
+    pull. A cut-off or malformed page ends the read with an error instead of losing its awards.
     """
-    reader = spark.read.schema(PAGE_SCHEMA)
-    if fmt == "json":
-        reader = reader.option("multiLine", True).option("mode", "PERMISSIVE")
-    return reader.format(fmt).load(path)
+    if fmt != "json":
+        return spark.read.schema(PAGE_SCHEMA).format(fmt).load(path)
+    body = ", ".join(PAGE_SCHEMA.split(", ", 3)[3:])
+    pages = spark.read.schema(body).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    return pages.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("pull_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        "results",
+        "page_metadata",
+    )
 
 
 def snake_case_columns(df: DataFrame) -> DataFrame:

@@ -2,18 +2,21 @@
 
 Inputs are Parquet tables in one folder, one ``<name>.parquet`` per table, read under fixed
 schemas so a drifting file fails loudly instead of changing a type downstream. Results are written
-as Parquet under an output root, replacing the table whole; the root defaults to a ``spendcheck``
+as Parquet under an output root, a new version with each run; the root defaults to a ``spendcheck``
 folder in the session's warehouse, which a cluster places on shared storage.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcheck.sources.award_pages import PAGE_SCHEMA
+from spendcheck.sources.award_responses import RESPONSE_SCHEMA
 
 LEDGER_TABLES = (
     "vendor_master",
@@ -26,6 +29,7 @@ LEDGER_TABLES = (
 INPUT_TABLES = ("award_pages",) + LEDGER_TABLES
 
 SCHEMAS = {
+    "award_responses": RESPONSE_SCHEMA,
     "award_pages": PAGE_SCHEMA,
     "vendor_master": (
         "vendor_id bigint, vendor_name string, country string, category string, "
@@ -50,6 +54,7 @@ SCHEMAS = {
 }
 
 OUTPUT_DIR_CONF = "spendcheck.output.dir"
+_VERSION = "v"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -84,11 +89,12 @@ def write_table(
     partition_by: list[str] | None = None,
     catalog: bool = False,
 ) -> DataFrame:
-    """Replace the result table ``name`` whole and return it as read back from storage.
+    """Write a new version of the result table ``name`` and return it as read back from storage.
 
-    The write goes through Spark's file committer: on success the folder holds exactly this run's
-    files, and a rerun after a failure simply replaces them again. Reading the table back cuts the
-    lineage, so later steps start from stored data rather than recomputing this one. With
+    Versions lie side by side under the table's folder, so a result handed out before stays
+    readable and a run that stops leaves the last complete version in place; ``current_table``
+    reads that one. Reading the table back cuts the lineage, so later steps start from stored data
+    rather than recomputing this one. With
     ``catalog`` the table is a managed table of the session's catalog (``name`` may carry a
     database), written with ``saveAsTable``; otherwise a folder under ``root``.
     """
@@ -99,11 +105,22 @@ def write_table(
     if catalog:
         writer.saveAsTable(name)
         return spark.table(name)
-    path = f"{root or output_root(spark)}/{name}"
+    path = f"{root or output_root(spark)}/{name}/{_VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     writer.save(path)
     return spark.read.format(fmt).load(path)
 
 
+def current_table(spark: SparkSession, name: str, root: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """The newest complete version of a result table that ``write_table`` wrote as files."""
+    # Spark's committer leaves _SUCCESS in a folder once all of a write's files are there.
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root or output_root(spark)}/{name}/{_VERSION}*/_SUCCESS")
+    files = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    complete = sorted(str(f.getPath().getParent()) for f in files.globStatus(pattern) or [])
+    if not complete:
+        raise FileNotFoundError(f"no complete version of {name}")
+    return spark.read.format(fmt).load(complete[-1])
+
+
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """Scan a table registered in the session's catalog (``database.table`` or ``table``)."""
     return spark.table(name)
@@ -119,18 +136,24 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's reliable checkpoint folder. Only when none is configured is one chosen, under
-    the warehouse, so that it lives on the same shared storage as the tables. A Spark Connect
-    session has no context here; its server's configured folder is used."""
+    """The session's reliable checkpoint folder, from ``spark.checkpoint.dir``.
+
+    Where none is set, one is chosen under the warehouse, which serves one machine; on a cluster
+    that would be a disk of the driver alone, so there the setting is required. A Spark Connect
+    session has no context here; its server's configured folder is used.
+    """
     try:
         sc = spark.sparkContext
     except Exception:
         return spark.conf.get("spark.checkpoint.dir", None)
-    current = sc.getCheckpointDir()
-    if current:
+    if current := sc.getCheckpointDir():
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    target = spark.conf.get("spark.checkpoint.dir", None)
+    if not target:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not sc.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        target = warehouse + "/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir()
 

@@ -359,13 +359,16 @@ def test_mismatches_by_approver_and_category(spark):
 
 
 def test_write_table_round_trip_replaces_whole(spark, tmp_path):
-    from spendcheck.sources.tables import write_table
+    from spendcheck.sources.tables import current_table, write_table
 
     df = _journal(spark, [_je(i, float(i)) for i in range(1, 6)] + [_je(9, None, None, None)])
     back = write_table(df, "journal_copy", root=str(tmp_path))
     assert compare.normalized(back.select(*df.columns).collect()) == compare.normalized(df.collect())
     smaller = write_table(df.filter("je_id < 3"), "journal_copy", root=str(tmp_path))
     assert smaller.count() == 2
+    assert back.count() == 6  # the version handed out before is still there
+    (tmp_path / "journal_copy" / "v9-stopped").mkdir()  # a run that stopped before its files were complete
+    assert current_table(spark, "journal_copy", root=str(tmp_path)).count() == 2
     parted = write_table(df, "journal_by_source", root=str(tmp_path), partition_by=["source"])
     assert sorted(parted.columns) == sorted(df.columns) and parted.count() == 6
 

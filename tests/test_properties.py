@@ -113,7 +113,7 @@ def test_cumulative_sum_within_key_matches_window(spark, uncoalesced):
     rows = [("HOT" if rnd.random() < 0.7 else f"k{rnd.randint(1, 20)}", i, rnd.randint(0, 100)) for i in range(5000)]
     rows += [(None, 10000 + i, 1) for i in range(700)]  # a null key large enough to span partitions
     df = spark.createDataFrame(rows, "k string, pos long, v long").repartition(7)
-    ours = cumulative_sum_within_key(df, "k", [F.col("pos").asc()], "v", "run", skew_check=False)
+    ours = cumulative_sum_within_key(df, "k", [F.col("pos").asc()], "v", "run")
     w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     brute = df.withColumn("run", F.sum("v").over(w))
     assert compare.normalized(ours.select("k", "pos", "v", "run").collect()) == compare.normalized(brute.collect())
@@ -135,21 +135,14 @@ def test_totals_are_conserved(spark, data_root):
     assert abs(digits.agg(F.sum("actual_pct")).first()[0] - 100) < 0.05
 
 
-def test_keyed_helpers_agree_on_both_plans(spark, uncoalesced):
-    """Without a hot key the plain window is chosen; forcing the range-sorted plan gives the same rows."""
-    from spendcheck.operators.ranking import cumulative_sum_within_key, key_is_hot, lag_within_key
-
-    rnd = random.Random(13)
-    rows = [(f"k{rnd.randint(1, 200)}", i, rnd.randint(0, 50)) for i in range(3000)]
-    df = spark.createDataFrame(rows, "k string, pos long, v long").repartition(5)
-    assert not key_is_hot(df, "k")
-    order = [F.col("pos").asc()]
-    plain = lag_within_key(df, "k", order, ["v"]).select("k", "pos", "v", "prev_v")
-    ranged = lag_within_key(df, "k", order, ["v"], skew_check=False).select("k", "pos", "v", "prev_v")
-    assert compare.normalized(plain.collect()) == compare.normalized(ranged.collect())
-    plain_sum = cumulative_sum_within_key(df, "k", order, "v", "run").select("k", "pos", "run")
-    ranged_sum = cumulative_sum_within_key(df, "k", order, "v", "run", skew_check=False).select("k", "pos", "run")
-    assert compare.normalized(plain_sum.collect()) == compare.normalized(ranged_sum.collect())
+def test_a_key_with_half_the_rows_is_split_over_tasks(spark, uncoalesced):
+    """The rows of a dominant key lie in several sorted partitions, none of which holds most of them."""
+    from spendcheck.operators.ranking import _sorted_and_pinned
+
+    df = spark.createDataFrame([("HOT" if i % 2 else f"k{i}", i) for i in range(8000)], "k string, i long")
+    pinned = _sorted_and_pinned(df.repartition(6), [F.col("k"), F.col("i")])
+    parts = [r["count"] for r in pinned.where("k = 'HOT'").groupBy("_pid").count().collect()]
+    assert len(parts) > 1 and max(parts) < 3000
 
 
 def test_small_inputs_sort_into_several_partitions(spark, uncoalesced):
