@@ -51,7 +51,7 @@ class _Learned(dict):
 class TextEncoder:
     """Encodes lists of texts to one flat array of ids and the offsets of the texts in it."""
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 400_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:

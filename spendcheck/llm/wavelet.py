@@ -132,7 +132,7 @@ def matrix_of(row: dict) -> WaveletMatrix:
 
 
 def write_token_shards(
-    docs: DataFrame, tokenizer: str, path: str, end_id: int = 2, shard_tokens: int = 1 << 22
+    docs: DataFrame, tokenizer: str, path: str, end_id: int = 2, shard_tokens: int = 1 << 21
 ) -> None:
     """Encode ``docs`` (doc_id, text) in ascending order of doc_id and write one file per shard.
 
