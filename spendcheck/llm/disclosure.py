@@ -96,16 +96,22 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
 
     text = docs.select(F.lit(0), "text")
     near = stored(text.mapInArrow(surroundings, from_arrow_schema(CONTEXTS)).distinct(), "surroundings")
-    pairs = near.groupBy("term", "entity").count().where(F.col("count") >= MIN_CONTEXTS)
-    pairs = stored(pairs.withColumnRenamed("count", "together"), "terms-near-entities")
-    # How many documents a candidate occurs in, and how often its entity does.
-    spoken = terms_of(docs).join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").count()
     places = near.select("entity", "context").distinct()
     entities = places.groupBy("entity").agg(F.count("*").alias("entities"))
-    rated = pairs.join(spoken, "term").join(entities, "entity")
+    anywhere = near.groupBy("term").agg(F.count("*").alias("anywhere"))
+    pairs = near.groupBy("term", "entity").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_CONTEXTS)
+    pairs = pairs.join(entities, "entity").join(anywhere, "term")
     prior = F.log(F.col("entities") / F.lit(max(1, places.count())))
-    given = F.log(F.least(F.lit(1.0), F.col("together") / F.col("count")))
-    rated = rated.where(prior < 0).groupBy("term").agg(F.max((given - prior) / -prior).alias("disclosed"))
+
+    def disclosed(occurrences: str) -> Column:
+        given = F.log(F.least(F.lit(1.0), F.col("together") / F.col(occurrences)))
+        return F.when(prior < 0, (given - prior) / -prior)
+
+    # A term that also stands near other entities gives none away, so common words end here.
+    pairs = stored(pairs.where(disclosed("anywhere") >= DISCLOSED), "terms-near-entities")
+    spoken = terms_of(docs).join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").count()
+    rated = pairs.join(spoken, "term").withColumn("occurrences", F.greatest("anywhere", "count"))
+    rated = rated.groupBy("term").agg(F.max(disclosed("occurrences")).alias("disclosed"))
     return rated.where(F.col("disclosed") >= DISCLOSED)
 
 
