@@ -33,6 +33,7 @@ MIN_CONTEXTS = 5  # different surroundings in which a term must stand near an en
 DISCLOSED = 0.9  # share of an entity's information from which a term is removed
 
 CONTEXTS = pa.schema({"term": pa.string(), "entity": pa.int64(), "context": pa.int64()})
+PLACES = pa.schema({"term": pa.string(), "place": pa.int64()})
 FOUND = pa.schema({"doc_id": pa.int64(), "spans": pa.list_(pa.string()), "sanitised": pa.string()})
 
 
@@ -77,10 +78,10 @@ def personal_data(text: str) -> list[tuple[int, int, int]]:
 
 
 def revealing_terms(docs: DataFrame) -> DataFrame:
-    """(term, disclosed): the terms that give an entity of ``docs`` (text) away.
+    """(term, disclosed): the terms that give an entity of ``docs`` (doc_id, text) away.
 
-    ``disclosed`` is log(P(e | t) / P(e)) as a share of -log P(e), from surroundings that differ:
-    copies of one text count once.
+    ``disclosed`` is log(P(e | t) / P(e)) as a share of -log P(e), from surroundings that differ,
+    near the entity and elsewhere: copies of one text count once.
     """
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +89,7 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
             rows = set()
             for text in texts:
                 for start, _, end in personal_data(text or ""):
-                    around = text[max(0, start - NEAR) : start] + " " + text[end : end + NEAR]
+                    around = _around(text, start, end)
                     entity, context = _digest(text[start:end].lower()), _digest(around)
                     rows.update((t.lower(), entity, context) for t in TERM.findall(around))
             columns = list(zip(*rows, strict=True)) or [[], [], []]
@@ -109,12 +110,54 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
 
     # A term that also stands near other entities gives none away, so common words end here.
     pairs = stored(pairs.where(disclosed("anywhere") >= DISCLOSED), "terms-near-entities")
-    spoken = terms_of(docs).join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").count()
+    spoken = _places_of_terms(docs, pairs.select("term").distinct()).groupBy("term").count()
     rated = pairs.join(spoken, "term").withColumn("occurrences", F.greatest("anywhere", "count"))
     rated = rated.groupBy("term").agg(F.max(disclosed("occurrences")).alias("disclosed"))
     return rated.where(F.col("disclosed") >= DISCLOSED)
 
 
+def _places_of_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, place): the different surroundings in which ``terms`` (term) stand anywhere in ``docs``."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, batch.num_rows, 500):
+                texts, used = (c.to_pylist() for c in batch.slice(lo, 500).columns)
+                rows = {row for t, w in zip(texts, used, strict=True) for row in _places(t or "", set(w))}
+                columns = list(zip(*rows, strict=True)) or [[], []]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PLACES, strict=True)], schema=PLACES)
+
+    holding = _with_terms(docs, terms, "inner").select("text", "terms")
+    return holding.mapInArrow(places, from_arrow_schema(PLACES)).distinct()
+
+
+def _places(text: str, terms: set[str]) -> Iterator[tuple[str, int]]:
+    """A term near or in an entity stands in the entity's surroundings, however often; else in its own."""
+    near = []
+    for start, _, end in personal_data(text):
+        around, entity = _around(text, start, end), text[start:end].lower()
+        place = _digest(f"{entity}\n{around}")
+        yield from ((t, place) for t in terms.intersection(map(str.lower, TERM.findall(f"{around} {entity}"))))
+        near.append((start - NEAR, end + NEAR))
+    at = 0
+    for m in TERM.finditer(text):
+        while at < len(near) and near[at][1] < m.end():
+            at += 1
+        if m[0].lower() in terms and (at == len(near) or m.start() < near[at][0]):
+            yield m[0].lower(), _digest(_around(text, m.start(), m.end()))
+
+
+def _around(text: str, start: int, end: int) -> str:
+    return text[max(0, start - NEAR) : start] + " " + text[end : end + NEAR]
+
+
+def _with_terms(docs: DataFrame, terms: DataFrame, how: str) -> DataFrame:
+    """``docs`` (doc_id, text) joined with the list ``terms`` of those of ``terms`` (term) that each holds."""
+    used = terms_of(docs, "doc_id").join(terms, "term").groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
+    used = stored(used, "documents-with-terms").withColumnRenamed("doc_id", "named")
+    return docs.select("doc_id", "text").join(used, F.col("doc_id").eqNullSafe(F.col("named")), how)
+
+
 def terms_of(docs: DataFrame, *keep: str) -> DataFrame:
     """A row (term, and the columns ``keep``) for every different word of each of ``docs`` (text)."""
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
@@ -133,9 +176,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
     brackets. A null text counts as empty; other columns are ignored.
     """
     revealing = stored(revealing_terms(docs).select("term"), "revealing-terms")
-    used = terms_of(docs, "doc_id").join(revealing, "term").groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
-    used = stored(used, "documents-with-terms").withColumnRenamed("doc_id", "named")
-    marked = docs.select("doc_id", "text").join(used, F.col("doc_id").eqNullSafe(F.col("named")), "left")
+    marked = _with_terms(docs, revealing, "left")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -98,6 +98,17 @@ def test_a_name_that_gives_an_address_away_is_removed(spark, docs, texts):
     assert disclosure.sanitise(docs).count() == len(texts)
 
 
+def test_copies_do_not_hide_a_name_that_gives_an_address_away(spark):
+    # Nickname and addresses made up for the test.
+    letters = "abcdefghijklmnopqrst"
+    others = [f"{a}{b}{c} writes to {a}{b}{c}@y.org" for a in letters for b in letters for c in letters[:5]]
+    named = [f"item {a * 3} by zanthor, see z1@x.org" for a in letters[:6]]
+    apart = " and so on" * 9 + " as zanthor said"
+    rows = [*enumerate([*others, *named, *[named[0] + apart] * 60])]
+    found = disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).where(f"doc_id >= {len(others)}").collect()
+    assert len(found) == 66 and not any("zanthor" in r.sanitised for r in found)
+
+
 def test_shards_are_even_and_numbered_without_gaps(spark, docs, no_docs, texts):
     rows = [(i, "x" * (i % 50)) for i in range(5000)]
     placed = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 7).collect()
