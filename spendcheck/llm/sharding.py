@@ -7,14 +7,17 @@ few slots as it can. The map and the bytes per slot have one row per slot, whate
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcheck.llm.storage import corpus_table, stored
+from spendcheck.sources.tables import current_table, output_root, write_table
 
 SLOTS = 16384
+MAP = "slot-map"
 RECORD_BYTES = 8  # what a record takes besides its text
 
 
@@ -29,9 +32,15 @@ def plan_slots(
 
     Slots keep their shard in ``current`` while it is at most ``slack`` above the mean; of a fuller
     shard, and of one that no longer exists, the largest slots that must go do. Those and new slots
-    go, largest first, to the emptiest shard.
+    go, largest first, to the emptiest shard. Where large slots keep even a new plan from being that
+    even, its fullest shard is the limit, so that slots of unchanged size stay.
     """
     limit = sum(slot_bytes.values()) / shards * (1 + slack)
+    if current:
+        anew = [0] * shards
+        for slot, shard in plan_slots(slot_bytes, shards).items():
+            anew[shard] += slot_bytes[slot]
+        limit = max(limit, *anew)
     full = [0] * shards
     chosen: dict[int, int] = {}
     largest_first = sorted(slot_bytes, key=lambda s: (-slot_bytes[s], s))
@@ -59,23 +68,33 @@ def next_map(sized: DataFrame, shards: int, previous: DataFrame | None = None, s
     before = previous.collect() if previous else []
     version = max((r["version"] for r in before), default=0)
     current = {r["slot"]: r["shard"] for r in before if r["version"] == version}
-    chosen = plan_slots({s: found.get(s, 0) for s in range(slots)}, shards, current)
+    if current and len(current) != slots:
+        raise ValueError(f"the map has {len(current)} slots, not {slots}")
+    # An empty slot counts as a byte, else all of them, and what is added later, would go to one shard.
+    chosen = plan_slots({s: found.get(s, 1) for s in range(slots)}, shards, current)
     rows = [(version + 1, slot, shard) for slot, shard in sorted(chosen.items())]
     return sized.sparkSession.createDataFrame(rows, "version int, slot int, shard int")
 
 
-def assign_shards(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, slots: int = SLOTS, maps: str | None = None) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) of all ``docs`` (doc_id, text).
 
     ``size`` is the text's UTF-8 bytes plus ``RECORD_BYTES``; a null text has none. ``slot`` is the
     record's place in its shard, from 0 without gaps, by virtual slot and then doc_id. Null ids
     share a virtual slot; equal rows get places next to each other; other columns are ignored.
+
+    The folder ``maps`` keeps the versions of the slot map: the latest is edited and the new one
+    written beside it, so that few documents change shard when others are added. Without it the
+    map is made anew.
     """
     text = F.coalesce("text", F.lit(""))
     size = (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size")
     crc = F.crc32(text.cast("binary")).alias("text_crc32")
     sized = stored(docs.select("doc_id", size, crc, virtual_slot(F.col("doc_id"), slots).alias("vslot")), "sizes")
-    placed = next_map(sized, shards, slots=slots).select(F.col("slot").alias("vslot"), "shard")
+    placed = next_map(sized, shards, _latest_map(docs.sparkSession, maps) if maps else None, slots)
+    if maps:
+        placed = write_table(placed, MAP, maps)
+    placed = placed.select(F.col("slot").alias("vslot"), "shard")
     # One row per virtual slot: how many records of its shard come before it.
     earlier = Window.partitionBy("shard").orderBy("vslot").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.join(sized.groupBy("vslot").count(), "vslot")
@@ -85,8 +104,17 @@ def assign_shards(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame
     return numbered.select("doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("inside")).alias("slot"))
 
 
+def _latest_map(spark: SparkSession, maps: str) -> DataFrame | None:
+    try:
+        return current_table(spark, MAP, maps)
+    except FileNotFoundError:
+        return None
+
+
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in 24 shards of near equal bytes."""
-    placed = assign_shards(corpus_table(spark, tables_dir, "documents"), 24)
+    """All documents in 24 shards of near equal bytes; each ``tables_dir`` has its own slot maps."""
+    corpus = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    maps = f"{output_root(spark)}/shards-{corpus}"
+    placed = assign_shards(corpus_table(spark, tables_dir, "documents"), 24, maps=maps)
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)

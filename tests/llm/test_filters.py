@@ -129,3 +129,18 @@ def test_a_new_shard_takes_only_what_it_needs():
     moved = [s for s in sizes if before[s] != after[s]]
     full = [sum(sizes[s] for s in sizes if after[s] == k) for k in range(10)]
     assert len(moved) < 130 and max(full) - min(full) < 0.05 * max(full)
+
+
+def test_added_documents_move_few_others(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "x" * (i % 50)) for i in range(5500)], "doc_id long, text string")
+
+    def shards(n):
+        return {r.doc_id: (r.shard, r["size"]) for r in sharding.assign_shards(docs.where(f"doc_id < {n}"), 7, maps=str(tmp_path)).collect()}
+
+    before = shards(5000)
+    assert shards(5000) == before
+    after = shards(5500)
+    full = [sum(size for shard, size in after.values() if shard == k) for k in range(7)]
+    assert sum(after[i] != before[i] for i in before) < 250 and max(full) - min(full) < 0.05 * max(full)
+    versions = spark.read.parquet(f"{tmp_path}/{sharding.MAP}/*").groupBy("version").count().collect()
+    assert sorted(map(tuple, versions)) == [(v, sharding.SLOTS) for v in (1, 2, 3)]
