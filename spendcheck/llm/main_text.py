@@ -10,6 +10,7 @@ for whole branches: a block is kept only inside kept blocks, where that gives th
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,7 +27,10 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr br".split()
 )
-UNSEEN = frozenset("head title script style template noscript iframe object svg math select datalist".split())
+UNSEEN = frozenset("head title script style template noscript iframe object svg foreignobject math select datalist".split())
+# Start tags show where unseen elements without an end tag end: a head at what cannot stand in it, a drawing at these.
+IN_HEAD = frozenset("html head base link meta title style script noscript template".split())
+NOT_DRAWN = frozenset("blockquote center div dl h1 h2 h3 h4 h5 h6 hr li menu ol p pre table ul".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # What an opening tag closes without an end tag, and the elements within which it looks for it.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -58,20 +62,28 @@ class PageBlocks(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.parent, self.words, self.pieces = [-1], [frozenset()], []
-        self._open: list[tuple[str, int]] = [("", 0)]
-        self._unseen = self._links = 0
+        # Open elements know how many unseen ones were open before them: those that came later end with them.
+        self._open: list[tuple[str, int, int]] = [("", 0, 0)]
+        self._inline: defaultdict[str, list[int]] = defaultdict(list)
+        self._unseen: list[str] = []
+        self._links = 0
         self.links = [0]
         self._new = True
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" and all(name != "body" for name, *_ in self._open):
+            self._unseen.clear()
+        while self._unseen and self._ends_unseen(tag):
+            self._unseen.pop()
         if tag in UNSEEN:
-            self._unseen += 1
-        elif tag == "a":
-            self._links += 1
+            self._unseen.append(tag)
         elif tag == "br":
             self.handle_data(" ")
+        elif tag in INLINE and tag not in EMPTY:
+            self._inline[tag].append(len(self._unseen))
+            self._links += tag == "a"
         if tag in INLINE or tag in UNSEEN or tag in EMPTY:
             self._new |= tag == "hr"
             return
@@ -80,29 +92,44 @@ class PageBlocks(HTMLParser):
         for at in range(len(self._open) - 1, 0, -1):
             name = self._open[at][0]
             if name in CLOSES.get(tag, ()):
-                del self._open[at:]
+                self._close(at)
             elif name in HOLDS or tag not in CLOSES:
                 break
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         self.parent.append(self._open[-1][1])
         self.words.append(frozenset(re.split(r"[^a-z]+", f"{tag} {named}".lower())))
         self.links.append(0)
-        self._open.append((tag, len(self.parent) - 1))
+        self._open.append((tag, len(self.parent) - 1, len(self._unseen)))
         self._links, self._new = 0, True
 
+    def _ends_unseen(self, tag: str) -> bool:
+        last = self._unseen[-1]
+        return tag not in IN_HEAD if last == "head" else last in ("svg", "math") and tag in NOT_DRAWN
+
+    def _close(self, at: int) -> None:
+        del self._unseen[self._open[at][2] :]
+        del self._open[at:]
+
     def handle_endtag(self, tag: str) -> None:
         if tag in UNSEEN:
-            self._unseen = max(0, self._unseen - 1)
-        elif tag == "a":
-            self._links = max(0, self._links - 1)
-        elif tag not in INLINE:
+            if tag in self._unseen:
+                while self._unseen.pop() != tag:
+                    pass
+        elif tag in INLINE:
+            if self._inline[tag]:
+                del self._unseen[self._inline[tag].pop() :]
+            if tag == "a":
+                self._links = max(0, self._links - 1)
+        else:
             for at in range(len(self._open) - 1, 0, -1):
                 if self._open[at][0] == tag:
-                    del self._open[at:]
+                    self._close(at)
                     break
             self._new = True
 
     def handle_data(self, data: str) -> None:
+        if self._unseen == ["head"] and data.strip():
+            self._unseen.clear()
         if self._unseen:
             return
         block = self._open[-1][1]

@@ -51,6 +51,24 @@ def test_articles_come_without_what_surrounds_them(spark):
     assert found[70] == found[71] == "" and len(found) == 63
 
 
+def test_elements_without_an_end_tag_do_not_hide_the_rest():
+    pages = [
+        "<html><head><title>No</title><body><p>text</p></body></html>",
+        "<head><meta charset=utf-8><script>no</script><p>text",
+        "<head><title>No</title>text",
+        "<head><noscript><img src=a></noscript></head><p>text",
+        "<body><div><select><option>no</div><p>text",
+        "<div><object>no</div><p>text",
+        "<table><tr><td><datalist>no<td>text</table>",
+        "<p><a href=/><svg><text>no</a>text",
+        "<svg><text>no<p>text",
+        "<p>text<svg><foreignObject><div>no</div></foreignObject></svg>",
+        "<p>text<noscript><div>no</div>no</noscript>",
+    ]
+    for html in pages:
+        assert [text for _, text in main_text.PageBlocks(html).texts()] == ["text"], html
+
+
 def test_no_block_is_kept_inside_a_dropped_one():
     kept = main_text.choose_blocks([-1, 0, 1, 1, 0, 4], np.array([0.0, -5, 2, 2, -1, 3]))
     assert kept.tolist() == [True, False, False, False, True, True]
