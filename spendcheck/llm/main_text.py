@@ -43,6 +43,9 @@ ASIDE = frozenset(
     "discussion related share sharing social breadcrumb breadcrumbs pagination pager widget search login toolbar".split()
 )
 HEAD = frozenset("header masthead topbar".split())  # of the page, unless inside its main part
+# Names such as "right-sidebar" on these, and on other blocks around the main part, tell of the layout; the latter tags mean what they say.
+FRAME = frozenset("html body main".split())
+BESIDE = frozenset("nav aside footer header".split())
 
 TRAINING_PAGES = 400
 TRAINING_BLOCKS = 80_000
@@ -61,7 +64,7 @@ class PageBlocks(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.parent, self.words, self.pieces = [-1], [frozenset()], []
+        self.parent, self.tags, self.words, self.pieces = [-1], [""], [frozenset()], []
         # Open elements know how many unseen ones were open before them: those that came later end with them.
         self._open: list[tuple[str, int, int]] = [("", 0, 0)]
         self._inline: defaultdict[str, list[int]] = defaultdict(list)
@@ -97,6 +100,7 @@ class PageBlocks(HTMLParser):
                 break
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         self.parent.append(self._open[-1][1])
+        self.tags.append(tag)
         self.words.append(frozenset(re.split(r"[^a-z]+", f"{tag} {named}".lower())))
         self.links.append(0)
         self._open.append((tag, len(self.parent) - 1, len(self._unseen)))
@@ -155,21 +159,26 @@ def block_features(page: PageBlocks, texts: list[tuple[int, str]]) -> tuple[np.n
         own[block] += len(text)
         marks[block] += text.count(".") + text.count(",")
     size, links, blocks = own.copy(), np.array(page.links, float), np.ones(n)
+    main, aside, head = ([not words.isdisjoint(names) for words in page.words] for names in (MAIN, ASIDE, HEAD))
+    part = np.zeros(n)  # size of the largest main part inside
+    for i in range(n - 1, 0, -1):
+        up, tag = page.parent[i], page.tags[i]
+        size[up] += size[i]
+        links[up] += links[i]
+        blocks[up] += blocks[i]
+        is_part = tag == "main" or (main[i] and not aside[i] and tag not in FRAME)
+        part[up] = max(part[up], part[i], size[i] if is_part else 0)
     depth, place, children = np.zeros(n), np.zeros(n), np.zeros(n)
     named = np.zeros((n, 5))
     for i in range(1, n):
         up = page.parent[i]
         depth[i], place[i] = depth[up] + 1, children[up]
         children[up] += 1
-        words = page.words[i]
         inside = named[up, 3] > 0 or named[up, 0] > 0
-        main, aside = not words.isdisjoint(MAIN), not words.isdisjoint(ASIDE) or (not inside and not words.isdisjoint(HEAD))
-        named[i] = main, aside, bool(words & {"p", "h1", "h2", "h3", "blockquote", "pre"}), inside, named[up, 4] or named[up, 1]
-    for i in range(n - 1, 0, -1):
-        up = page.parent[i]
-        size[up] += size[i]
-        links[up] += links[i]
-        blocks[up] += blocks[i]
+        layout = page.tags[i] in FRAME or (part[i] > part[0] / 2 and page.tags[i] not in BESIDE)
+        beside = not layout and (aside[i] or (not inside and head[i]))
+        prose = not page.words[i].isdisjoint(("p", "h1", "h2", "h3", "blockquote", "pre"))
+        named[i] = main[i], beside, prose, inside, named[up, 4] or named[up, 1]
     up = np.maximum(page.parent, 0)
     siblings = np.maximum(children[up], 1)
     mean = np.maximum(size[up] / siblings, 1)

@@ -51,6 +51,19 @@ def test_articles_come_without_what_surrounds_them(spark):
     assert found[70] == found[71] == "" and len(found) == 63
 
 
+def test_names_of_the_layout_do_not_hide_an_article(spark):
+    rows = [(i, "u", PAGE.format(i)) for i in range(60)]
+    model = main_text.train(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    around = [
+        ('<body class="single right-sidebar sticky-header">', "</body>"),
+        ('<body><div id="content-sidebar-wrap">', '<aside class="sidebar"><article class="post">Read this too.</article></aside></div></body>'),
+        ('<body><div class="content"><form id="form"><div class="with-sidebar">', "</div></form></div></body>"),
+        ('<body><main class="has-sidebar">', '<section class="comments"><article>A comment.</article></section></main></body>'),
+    ]
+    pages = [PAGE.format(1).replace("<body>", a).replace("</body>", b) for a, b in around]
+    assert main_text.main_texts(pages, model) == main_text.main_texts([PAGE.format(1)], model) * len(pages)
+
+
 def test_elements_without_an_end_tag_do_not_hide_the_rest():
     pages = [
         "<html><head><title>No</title><body><p>text</p></body></html>",
