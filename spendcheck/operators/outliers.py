@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcheck.functions.draws import uniform, uniform_int
+from spendcheck.functions.draws import uniform
 from spendcheck.sources.tables import materialize
 
 # The tree fitting and scoring functions run inside Python workers, which need not have this
@@ -111,26 +111,20 @@ def _fit_group(seed: int):
     return fit
 
 
+def tree_samples(features: DataFrame, trees: int, sample: int, seed: int) -> DataFrame:
+    """About ``sample`` rows for each ``_tree``, drawn for it alone by a hash of seed, tree and row."""
+    numbers = features.sparkSession.range(trees).select(F.col("id").cast("int").alias("_tree"))
+    drawn = uniform(seed, "iforest.sample", "_tree", "je_id") < sample / max(features.count(), 1)
+    return features.join(F.broadcast(numbers), drawn)
+
+
 def fit_isolation_forest(
     features: DataFrame, trees: int = 100, sample: int = 256, seed: int = 42
 ) -> list[dict]:
-    """Grow the forest; returns one dict of node arrays per tree.
-
-    Each tree should see about ``sample`` rows. A row is kept with probability ``keep`` and dealt
-    to ``copies`` consecutive trees; ``copies`` is 1 as soon as the data holds ``trees * sample``
-    rows, so a large input is never copied, and only small inputs are reused across trees.
-    """
-    n = max(features.count(), 1)
-    copies = max(1, min(trees, math.ceil(trees * sample / n)))
-    keep = min(1.0, trees * sample / (n * copies))
-    first = uniform_int(seed, "iforest.tree", 0, trees - 1, "je_id")
-    dealt = (
-        features.filter(uniform(seed, "iforest.sample", "je_id") < keep)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        .withColumn("_tree", F.pmod(first + F.col("_copy"), F.lit(trees)).cast("int"))
-    )
+    """Grow the forest, each tree from its own ``tree_samples``; returns one dict of node arrays per tree."""
     nodes = (
-        dealt.select("je_id", "_tree", *FEATURES)
+        tree_samples(features, trees, sample, seed)
+        .select("je_id", "_tree", *FEATURES)
         .groupBy("_tree")
         .applyInPandas(_fit_group(seed), schema=_NODE_SCHEMA)
         .toPandas()

@@ -131,6 +131,15 @@ def test_isolation_forest_ranks_planted_outliers_first(spark):
     assert all(100000 + i in top for i in range(5))  # within the top 1% of 5,005 entries
 
 
+def test_each_tree_draws_its_own_rows(spark):
+    drawn = outliers.tree_samples(spark.range(5000).withColumnRenamed("id", "je_id"), trees=20, sample=256, seed=42)
+    rows = [set() for _ in range(20)]
+    for r in drawn.collect():
+        rows[r["_tree"]].add(r.je_id)
+    assert all(180 < len(own) < 340 for own in rows)
+    assert all(len(a & b) < 40 for a, b in zip(rows, rows[1:], strict=False))  # 13 on average
+
+
 def test_top_vendors_match_ranks(spark, data_root):
     silver = cleaning.clean_awards(jobs.bronze_awards(spark, f"{data_root}/sf0.001"))
     conc = concentration.vendor_concentration(silver)
