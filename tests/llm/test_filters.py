@@ -62,6 +62,10 @@ def test_names_of_the_layout_do_not_hide_an_article(spark):
     ]
     pages = [PAGE.format(1).replace("<body>", a).replace("</body>", b) for a, b in around]
     assert main_text.main_texts(pages, model) == main_text.main_texts([PAGE.format(1)], model) * len(pages)
+    for html in pages:
+        page = main_text.PageBlocks(html)
+        says = main_text.block_features(page, page.texts())[0][:, -1]
+        assert "\n".join(t for block, t in page.texts() if says[block] > 0) == main_text.main_texts([PAGE.format(1)], model)[0], html
 
 
 def test_elements_without_an_end_tag_do_not_hide_the_rest():
