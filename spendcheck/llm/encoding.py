@@ -11,17 +11,18 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
 # The split that byte-level BPE vocabularies of this family are trained with.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_STARTS_BLANK, _ENDS_BLANK = 1, 2
+_STARTS_OPEN, _ENDS_OPEN = 1, 2
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -36,22 +37,85 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class _Learned(dict):
-    """A dictionary that asks ``learn`` for the value of a key it has not seen."""
+class StretchEncoder:
+    """Encodes texts stretch by stretch, where a stretch runs from one blank to the next.
 
-    def __init__(self, learn):
-        super().__init__()
-        self._learn = learn
+    A subclass says which ids a stretch has. They are found once and looked up afterwards: a batch is
+    split and its different stretches are counted out by Arrow, so Python sees each of them once. What
+    is remembered is bounded.
+    """
 
-    def __missing__(self, key):
-        value = self[key] = self._learn(key)
-        return value
+    blank = " "
 
+    def __init__(self, remembered: int = 400_000):
+        self._remembered = remembered
+        self._codes: dict = {}
+        self._ids, self._begin, self._edges = array("I"), array("q", [0]), bytearray()
+
+    def _learn(self, stretches: list[str], opening: bool) -> Iterator[tuple[Iterable[int], bool, bool]]:
+        """For each stretch its ids, and whether its start and its end can join the stretch beside it.
+
+        ``opening`` stretches start a text; before all others stands a blank that belongs to them.
+        """
+        raise NotImplementedError
+
+    def _whole(self, text: str) -> Iterable[int]:
+        """Ids of a text in which neighbouring stretches can join."""
+        raise NotImplementedError
 
-class TextEncoder:
-    """Encodes lists of texts to one flat array of ids and the offsets of the texts in it."""
+    def _forget(self) -> None:
+        """Keep the stretches met first, which are the frequent ones, and drop what came after."""
+        while len(self._codes) > self._remembered:
+            self._codes.popitem()
+        n = len(self._codes)
+        del self._begin[n + 1 :], self._edges[n:], self._ids[self._begin[n] :]
+
+    def _known(self, stretches: list[str], opening: bool) -> np.ndarray:
+        keys = [(s,) for s in stretches] if opening else stretches
+        new = list(dict.fromkeys(k for k in keys if k not in self._codes))
+        texts = [k[0] for k in new] if opening else new
+        for key, (ids, starts, ends) in zip(new, self._learn(texts, opening), strict=True):
+            self._codes[key] = len(self._edges)
+            self._ids.extend(ids)
+            self._begin.append(len(self._ids))
+            self._edges.append(_STARTS_OPEN * starts | _ENDS_OPEN * ends)
+        return np.fromiter(map(self._codes.__getitem__, keys), np.int64, len(keys))
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each begins (one more offset than texts).
+
+        A null text counts as empty and has no ids.
+        """
+        if not texts:
+            return _joined([])
+        self._forget()
+        split = pc.split_pattern(pa.array([t or "" for t in texts], pa.large_string()), self.blank)
+        stretches, starts = split.values, split.offsets.to_numpy()
+        distinct = stretches.dictionary_encode()
+        codes = self._known(distinct.dictionary.to_pylist(), False)[distinct.indices.to_numpy()]
+        codes[starts[:-1]] = self._known(stretches.take(pa.array(starts[:-1])).to_pylist(), True)
+        begin = np.array(self._begin)
+        first, size = begin[codes], np.diff(begin)[codes]
+        before = np.concatenate([[0], np.cumsum(size)])
+        ids = np.array(self._ids)[np.repeat(first - before[:-1], size) + np.arange(before[-1])]
+        offsets = before[starts]
+        edges = np.array(self._edges)[codes]
+        joins = (edges[:-1] & _ENDS_OPEN > 0) & (edges[1:] & _STARTS_OPEN > 0)
+        joins[starts[1:-1] - 1] = False  # between two texts
+        odd = np.unique(np.searchsorted(starts, np.flatnonzero(joins), "right") - 1)
+        if not len(odd):
+            return ids, offsets
+        parts = [ids[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        for i in odd:
+            parts[i] = np.fromiter(self._whole(texts[i]), np.uint32)
+        return _joined(parts)
+
+
+class TextEncoder(StretchEncoder):
+    """A byte-level BPE tokenizer file's encoder."""
 
     def __init__(self, path: str, remembered: int = 400_000):
+        super().__init__(remembered)
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
@@ -66,70 +130,30 @@ class TextEncoder:
         )
         self._letters = _byte_letters()
         self._model = self._tokenizer.model
-        self._remembered = remembered
-        self._words = _Learned(self._merge)
-        self._pieces = _Learned(self._learn_piece)
-        self._ids, self._begin, self._blank = array("I"), array("q", [0]), bytearray()
+        self._word = lru_cache(remembered // 4)(self._merge)  # a word also stands beside other marks
 
-    def _forget(self) -> None:
-        """Keep the words met first, which are the frequent ones, and drop what came after."""
-        for kept in (self._pieces, self._words):
-            while len(kept) > self._remembered:
-                kept.popitem()
-        n = len(self._pieces)
-        del self._begin[n + 1 :], self._blank[n:], self._ids[self._begin[n] :]
-
-    def _merge(self, word: str) -> array:
+    def _merge(self, word: str) -> list[int]:
         if word.isascii() and word[1:].isalnum():
             letters = self._letters[ord(word[0])] + word[1:]  # letters and digits stand for themselves
         else:
             letters = word.encode("utf-8", "replace").decode("latin-1").translate(self._letters)
-        return array("I", [t.id for t in self._model.tokenize(letters)])
-
-    def _learn_piece(self, key) -> int:
-        """Code of a piece: a string stands after a space, a 1-tuple opens a text."""
-        own, piece = (key[0], key[0]) if type(key) is tuple else (key, " " + key)
-        for word in (piece,) if own.isalpha() else WORDS.findall(piece):
-            self._ids.extend(self._words[word])
-        self._begin.append(len(self._ids))
-        starts, ends = (own[0].isspace(), own[-1].isspace()) if own else (True, True)
-        self._blank.append(_STARTS_BLANK * starts | _ENDS_BLANK * ends)
-        return len(self._blank) - 1
+        return [t.id for t in self._model.tokenize(letters)]
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and where each begins (one more offset than texts).
+    def _learn(self, stretches: list[str], opening: bool) -> Iterator[tuple[Iterable[int], bool, bool]]:
+        for own in stretches:
+            text = own if opening else " " + own
+            ids = self._word(text) if own.isalpha() else self._whole(text)
+            # A space inside a longer run of white space is no word boundary.
+            yield ids, not own or own[0].isspace(), not own or own[-1].isspace()
 
-        A null text counts as empty and has no ids.
-        """
-        if not self._by_word:
-            found = [e.ids for e in self._tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
-            return _joined([np.array(x, np.uint32) for x in found])
-        self._forget()
-        pieces: list = []
-        ends = []
-        for t in texts:
-            if t:
-                own = t.split(" ")
-                own[0] = (own[0],)
-                pieces += own
-            ends.append(len(pieces))
-        codes = np.fromiter(map(self._pieces.__getitem__, pieces), np.int64, len(pieces))
-        ends = np.array([0, *ends], np.int64)
-        begin = np.array(self._begin)
-        first, size = begin[codes], np.diff(begin)[codes]
-        before = np.concatenate([[0], np.cumsum(size)])
-        ids = np.array(self._ids)[np.repeat(first - before[:-1], size) + np.arange(before[-1])]
-        offsets = before[ends]
-        # A space inside a longer run of white space is no word boundary: such texts go whole.
-        blank = np.array(self._blank)[codes]
-        odd = np.flatnonzero((blank[:-1] & _ENDS_BLANK > 0) & (blank[1:] & _STARTS_BLANK > 0)) + 1
-        odd = np.unique(np.searchsorted(ends, odd, "right") - 1)
-        if not len(odd):
-            return ids, offsets
-        parts = [ids[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        for i in odd:
-            parts[i] = np.array([x for w in WORDS.findall(texts[i]) for x in self._words[w]], np.uint32)
-        return _joined(parts)
+    def _whole(self, text: str) -> Iterable[int]:
+        return [i for word in WORDS.findall(text) for i in self._word(word)]
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        if self._by_word:
+            return super().encode(texts)
+        found = self._tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+        return _joined([np.array(e.ids, np.uint32) for e in found])
 
 
 def _joined(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -149,9 +173,16 @@ def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndar
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(n + 1)
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[tuple[list, list]]:
-    """Ids and texts of (doc_id, text) batches in lists of at most ``rows``."""
+def text_batches(batches: Iterator[pa.RecordBatch], rows: int = 2000, size: int = 1 << 22) -> Iterator[tuple[list, list]]:
+    """Ids and texts of (doc_id, text) batches in lists of at most ``rows`` texts and ``size`` bytes.
+
+    A longer text comes alone.
+    """
     for batch in batches:
-        for lo in range(0, batch.num_rows, rows):
-            part = batch.slice(lo, rows)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        lo = 0
+        while lo < len(ends):
+            fits = int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + size, "right"))
+            part = batch.slice(lo, min(max(fits - lo, 1), rows))
             yield part.column(0).to_pylist(), part.column(1).to_pylist()
+            lo += part.num_rows

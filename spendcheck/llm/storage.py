@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from spendcheck.sources.tables import checkpoint_dir
 
@@ -27,5 +28,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored, with its rows numbered from 0 without gaps in the new column ``name``.
+
+    The places are stored with the rows, so a repeated task never numbers them differently. What the
+    partitions before hold comes from a table with one row for each partition.
+    """
+    bits = 33  # of the row's place in its partition
+    kept = stored(df.withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}), name)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = kept.groupBy("_part").agg(F.count("*").alias("_size"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_place").bitwiseAND((1 << bits) - 1) + F.col("_offset")
+    return kept.join(F.broadcast(offsets), "_part").select(*df.columns, place.alias(name))
+
+
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
