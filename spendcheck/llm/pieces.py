@@ -25,6 +25,8 @@ from spendcheck.llm.storage import corpus_table
 
 BLANK = "▁"
 STRETCH = regex.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
+SHORT = 64  # characters
+_NEVER = 1 << 62  # the rank of a pair that is no piece
 ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32()), "decoded": pa.string()})
 
 
@@ -41,37 +43,68 @@ class PieceEncoder(StretchEncoder):
         marks = [self._library.is_control(i) or self._library.is_unknown(i) or self._library.is_byte(i) for i in ids]
         self._bytes = [i for i in ids if self._library.is_byte(i)]
         self._piece_ids = {p: i for i, (p, mark) in enumerate(zip(pieces, marks, strict=True)) if not mark}
-        self._costs = {p: -self._library.get_score(i) for p, i in self._piece_ids.items()}
+        scores = {p: self._library.get_score(i) for p, i in self._piece_ids.items()}
+        order = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        self._ranks = {p: order[score] for p, score in scores.items()}
         if len(self._bytes) != 256 or any(BLANK in p.lstrip(BLANK) for p in self._piece_ids):
             raise ValueError("the model needs a piece for every byte, and blanks only at the start of pieces")
+        # Characters that stand side by side in no piece are never merged: what is between them is remembered too.
+        self._neighbours = {p[i : i + 2] for p in self._piece_ids for i in range(len(p) - 1)}
+        self._part = lru_cache(remembered // 4)(self._merge_part)
 
     def merge(self, text: str) -> list[int]:
-        """Ids of a normalised text, by the agenda."""
-        symbols: list[str | None] = list(text)
-        end = len(symbols)
-        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        costs = self._costs
-        pairs = map("".join, zip(text, text[1:], strict=False))
-        agenda = [(costs[pair], at, pair) for at, pair in enumerate(pairs) if pair in costs]
+        """Ids of a normalised text."""
+        ids, start = [], 0
+        for at in range(1, len(text)):
+            if text[at - 1 : at + 1] not in self._neighbours:
+                ids += self._part(text[start:at])
+                start = at
+        return ids + self._part(text[start:]) if text else ids
+
+    def _merge_part(self, text: str) -> list[int]:
+        """Ids of a part of a text, by the agenda."""
+        ids = []
+        for symbol in self._short_agenda(text) if len(text) <= SHORT else self._long_agenda(text):
+            known = self._piece_ids.get(symbol)
+            ids += [self._bytes[b] for b in symbol.encode()] if known is None else [known]
+        return ids
+
+    def _short_agenda(self, text: str) -> list[str]:
+        """The merged symbols of a short text, whose agenda is searched quicker than it is kept in order."""
+        symbols, rank = list(text), self._ranks.get
+        agenda = [rank(a + b, _NEVER) for a, b in zip(text, text[1:], strict=False)]
+        while agenda and (best := min(agenda)) < _NEVER:
+            at = agenda.index(best)
+            del agenda[at]
+            pair = symbols[at] = symbols[at] + symbols.pop(at + 1)
+            if at < len(agenda):
+                agenda[at] = rank(pair + symbols[at + 1], _NEVER)
+            if at:
+                agenda[at - 1] = rank(symbols[at - 1] + pair, _NEVER)
+        return symbols
+
+    def _long_agenda(self, text: str) -> list[str]:
+        """The merged symbols of a text of any length, with the agenda in a heap."""
+        symbols: list[str | None] = [*text, None]
+        after, before = list(range(1, len(text) + 1)), list(range(-1, len(text) - 1))
+        ranks = self._ranks
+        agenda = [(ranks[pair], at) for at in range(len(text) - 1) if (pair := text[at : at + 2]) in ranks]
         heapify(agenda)
         while agenda:
-            _, at, pair = heappop(agenda)
-            then = after[at]
-            if symbols[at] is None or then == end or symbols[at] + symbols[then] != pair:
+            rank, at = heappop(agenda)
+            if (left := symbols[at]) is None or (right := symbols[then := after[at]]) is None:
+                continue
+            if ranks.get(pair := left + right) != rank:
                 continue  # one of the two has been merged with another
             symbols[at], symbols[then] = pair, None
             after[at] = then = after[then]
-            if then < end:
+            if right := symbols[then]:
                 before[then] = at
-                if (union := pair + symbols[then]) in costs:
-                    heappush(agenda, (costs[union], at, union))
-            if (left := before[at]) >= 0 and (union := symbols[left] + pair) in costs:
-                heappush(agenda, (costs[union], left, union))
-        ids = []
-        for symbol in filter(None, symbols):
-            known = self._piece_ids.get(symbol)
-            ids += [self._bytes[b] for b in symbol.encode()] if known is None else [known]
-        return ids
+                if (rank := ranks.get(pair + right)) is not None:
+                    heappush(agenda, (rank, at))
+            if (left := before[at]) >= 0 and (rank := ranks.get(symbols[left] + pair)) is not None:
+                heappush(agenda, (rank, left))
+        return [s for s in symbols if s]
 
     def _learn(self, stretches: list[str], opening: bool) -> Iterator[tuple[Iterable[int], bool, bool]]:
         found = [self.merge(s if opening else BLANK + s) for s in stretches]
