@@ -166,6 +166,27 @@ def scope_population(
     )
 
 
+def audit_population(
+    silver: DataFrame,
+    actions: DataFrame,
+    types: Iterable[str] = DEFAULT_AWARD_TYPES,
+    agency: str = DEFAULT_AGENCY,
+    start: str = DEFAULT_SCOPE_START,
+    end: str = DEFAULT_SCOPE_END,
+) -> DataFrame:
+    """Awards whose latest action, of any type, falls in [start, end], with that day and whether the
+    award was made before the period.
+
+    Actions are reduced to one row per award before they meet the awards, so several actions never
+    repeat an award. Awards without an id or without a dated action are out.
+    """
+    latest = actions.groupBy("award_id").agg(F.to_date(F.max("action_date")).alias("latest_action_date"))
+    acted = silver.join(latest.where("award_id is not null and latest_action_date is not null"), "award_id")
+    scoped = scope_population(acted, types, agency, start, end, date_column="latest_action_date")
+    before = F.col("start_date_parsed") < F.to_date(F.lit(start))
+    return scoped.select(*silver.columns, "latest_action_date", before.alias("made_before_scope"))
+
+
 def promote_ledger(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Silver ledger tables: vendors gain ``vendor_name_clean`` (uppercase, trimmed, no periods or
     commas); users, orders, receipts, invoices and journal pass through unchanged, except that an
@@ -236,6 +257,16 @@ WHERE award_type IN ('DEFINITIVE CONTRACT', 'DELIVERY ORDER', 'PURCHASE ORDER',
   AND start_date_parsed BETWEEN DATE '2022-10-01' AND DATE '2024-09-30'
 """
 
+AUDIT_POPULATION_SQL = f"""
+WITH {AWARDS_CTES_SQL},
+latest AS (SELECT award_id, CAST(max(action_date) AS DATE) AS latest_action_date FROM award_actions GROUP BY award_id)
+SELECT silver.*, latest_action_date, start_date_parsed < DATE '2022-10-01' AS made_before_scope
+FROM silver JOIN latest USING (award_id)
+WHERE award_type IN ('DEFINITIVE CONTRACT', 'DELIVERY ORDER', 'PURCHASE ORDER', 'BPA CALL')
+  AND awarding_agency = 'Office of Defense Acquisition'
+  AND latest_action_date BETWEEN DATE '2022-10-01' AND DATE '2024-09-30'
+"""
+
 PROMOTED_VENDORS_SQL = f"""
 SELECT *, {sql_normalize_vendor_name("vendor_name")} AS vendor_name_clean FROM vendor_master
 """

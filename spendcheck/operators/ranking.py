@@ -64,13 +64,15 @@ def lag_within_key(
     order: list[Column],
     values: list[str],
     prefix: str = "prev_",
+    position: str | None = None,
 ) -> DataFrame:
     """``df`` plus ``<prefix><value>``: the value on the previous row of the same ``key`` in the
     given order (null on a key's first row), like ``lag().over(Window.partitionBy(key).orderBy(...))``.
 
     Rows are range-sorted: within a sorted partition the previous row is the previous position;
     the first row of a partition takes the last row of the nearest earlier non-empty partition. A
-    previous row of another key gives nulls.
+    previous row of another key gives nulls. With ``position``, a column of that name grows along the
+    order within every key.
     """
     pinned = _sorted_and_pinned(df, [F.col(key).asc_nulls_first(), *order])
     carried = [key, *values]
@@ -92,6 +94,8 @@ def lag_within_key(
     has_previous = F.when(F.col("_first"), F.col("_before").isNotNull()).otherwise(F.lit(True))
     same_key = has_previous & previous(key).eqNullSafe(F.col(key))
     out = joined.withColumns({f"{prefix}{c}": F.when(same_key, previous(c)) for c in values})
+    if position:
+        out = out.withColumn(position, F.col("_mid"))
     return out.drop("_pid", "_mid", "_first", "_before", *[f"_lag_{c}" for c in carried])
 
 
@@ -124,3 +128,14 @@ def cumulative_sum_within_key(
         .withColumn(name, F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0)))
         .drop("_pid", "_mid", "_local", "_offset", "_offset_pid", "_offset_key")
     )
+
+
+def running_total(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """``df`` plus ``name``: the sum of ``value`` over all rows up to and including this one in the given order."""
+    pinned = _sorted_and_pinned(df, order)
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pinned.groupBy("_pid").agg(F.sum(value).alias("_part"))
+    offsets = offsets.select("_pid", F.coalesce(F.sum("_part").over(before), F.lit(0)).alias("_offset"))
+    local = F.sum(value).over(Window.partitionBy("_pid").orderBy("_mid"))
+    joined = pinned.withColumn("_local", local).join(F.broadcast(offsets), "_pid")
+    return joined.withColumn(name, F.col("_local") + F.col("_offset")).drop("_pid", "_mid", "_local", "_offset")

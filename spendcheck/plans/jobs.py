@@ -146,6 +146,11 @@ def scope_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.scope_population(silver_awards(spark, tables_dir))
 
 
+def audit_population(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean contract awards whose latest action falls in the audited fiscal years."""
+    return cleaning.audit_population(silver_awards(spark, tables_dir), read_table(spark, tables_dir, "award_actions"))
+
+
 def incremental_clean_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the pages not yet processed into the incrementally kept silver awards.
 
@@ -199,8 +204,7 @@ def approx_top_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stored_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean awards computed once and checkpointed: the previous-award step reads them twice
-    (a count per recipient to detect a hot recipient, then the window itself)."""
+    """Clean awards computed once and checkpointed, for jobs that read them more than once."""
     return materialize(silver_awards(spark, tables_dir))
 
 
@@ -223,6 +227,17 @@ def top_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicates.top_near_duplicates(_duplicates(spark, tables_dir))
 
 
+def hidden_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicates that other awards of the same recipient separate."""
+    return duplicates.hidden_duplicates(silver_awards(spark, tables_dir))
+
+
+def duplicate_instalments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate awards, those that look like instalments last in review."""
+    silver = _stored_silver(spark, tables_dir)
+    return duplicates.duplicate_instalments(duplicates.duplicate_awards(duplicates.previous_award(silver)), silver)
+
+
 def duplicate_exposure_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged near-duplicates per recipient and their share of its spend."""
     silver = _stored_silver(spark, tables_dir)

@@ -18,7 +18,7 @@ RESPONSE_SCHEMA = "file_name string, landed_at timestamp_ntz, status bigint, bod
 def parse_responses(responses: DataFrame) -> DataFrame:
     """``responses`` with ``usable`` and, where it is true, ``awards`` (a list of variants), ``page``
     and ``has_next``."""
-    # The parser stops after one value; within an outer object, text behind the body is an error.
+    # The parser stops after one value; within an outer object, text behind the body is an error or adds a key.
     parsed = F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit(',"end":true}')))
 
     def part(path: str, kind: str):
@@ -28,7 +28,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     results = F.schema_of_variant(part("$.body.results", "variant"))
     objects = F.forall(part("$.body.results", "array<variant>"), lambda r: F.schema_of_variant(r).startswith("OBJECT"))
     listed = F.when(results.isNull() | (results == "VOID"), True).otherwise(objects)
-    usable = (F.col("status") == 200) & part("$.end", "boolean") & shape.startswith("OBJECT") & listed
+    alone = F.size(part("$", "map<string,variant>")) == 2
+    usable = (F.col("status") == 200) & alone & part("$.end", "boolean") & shape.startswith("OBJECT") & listed
     out = responses.withColumn("_parsed", parsed).withColumn("usable", F.coalesce(usable, F.lit(False)))
     found = {
         "awards": F.coalesce(part("$.body.results", "array<variant>"), F.array().cast("array<variant>")),

@@ -31,6 +31,7 @@ INPUT_TABLES = ("award_pages",) + LEDGER_TABLES
 SCHEMAS = {
     "award_responses": RESPONSE_SCHEMA,
     "award_pages": PAGE_SCHEMA,
+    "award_actions": "action_id bigint, award_id string, action_date timestamp_ntz, action_type string",
     "vendor_master": (
         "vendor_id bigint, vendor_name string, country string, category string, "
         "is_high_risk_flag boolean, baseline_risk_score double"

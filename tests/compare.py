@@ -11,6 +11,7 @@ import duckdb
 
 TABLES = (
     "award_pages",
+    "award_actions",
     "vendor_master",
     "erp_users",
     "purchase_orders",

@@ -27,6 +27,7 @@ CASES = {
     "distinct_raw_names": cleaning.DISTINCT_RAW_NAMES_SQL,
     "cleaning_report": cleaning.CLEANING_REPORT_SQL,
     "scope_population": cleaning.SCOPE_POPULATION_SQL,
+    "audit_population": cleaning.AUDIT_POPULATION_SQL,
     "promote_ledger": cleaning.PROMOTED_VENDORS_SQL,
     "vendor_concentration": concentration.VENDOR_CONCENTRATION_SQL,
     "top_share": concentration.TOP_SHARE_SQL,
@@ -35,6 +36,8 @@ CASES = {
     "duplicate_awards": duplicates.DUPLICATE_AWARDS_SQL,
     "top_near_duplicates": duplicates.TOP_NEAR_DUPLICATES_SQL,
     "duplicate_exposure_by_vendor": duplicates.DUPLICATE_EXPOSURE_BY_VENDOR_SQL,
+    "duplicate_instalments": duplicates.DUPLICATE_INSTALMENTS_SQL,
+    "hidden_duplicates": duplicates.HIDDEN_DUPLICATES_SQL,
     "timing_risk": timing.TIMING_RISK_SQL,
     "monthly_spend": timing.MONTHLY_SPEND_SQL,
     "year_end_spike": timing.YEAR_END_SPIKE_SQL,
@@ -88,6 +91,8 @@ RANGE_SORTED = [
     "top_share",
     "previous_award",
     "duplicate_awards",
+    "duplicate_instalments",
+    "hidden_duplicates",
     "duplicate_invoices",
     "sod_priority",
 ]

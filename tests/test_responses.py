@@ -18,6 +18,8 @@ BODIES = [
     (200, '{"results": [{"Award ID": "a"}, {"Awa', "malformed", 0),
     (200, '{"results": []} and more', "malformed", 0),
     (200, '{"results": []}{"results": []}', "malformed", 0),
+    (200, '{"results": [{"Award ID": "x"}]},"rest":"of another page"', "malformed", 0),
+    (200, '{"results": []},"end":true', "malformed", 0),
     (200, '{"results": [1]}', "malformed", 0),
     (200, '{"results": {}}', "malformed", 0),
     (200, "[]", "malformed", 0),
@@ -34,10 +36,10 @@ def test_every_response_is_accounted_for(spark):
     found = {r.file_name: r for r in award_responses.response_outcomes(responses).collect()}
     for i, (_, body, outcome, records) in enumerate(BODIES):
         assert (found[f"f{i}"].outcome, found[f"f{i}"].records) == (outcome, records), body
-    assert (found["f0"].page, found["f0"].has_next, found["f1"].has_next, found["f12"].has_next) == (2, False, True, None)
+    assert (found["f0"].page, found["f0"].has_next, found["f1"].has_next, found["f14"].has_next) == (2, False, True, None)
     awards = award_responses.flatten_responses(responses).orderBy("award_id").collect()
     assert [(r.file_name, r.award_id, r.award_amount) for r in awards] == [("f0", None, None), ("f0", "a", 5.0)]
-    assert award_responses.unusable_responses(responses).count() == 10
+    assert award_responses.unusable_responses(responses).count() == 12
 
 
 def test_json_pages_are_told_apart_and_a_cut_off_one_is_an_error(spark, tmp_path):
