@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcheck.functions.money import MONEY, half_up_ratio, sql_half_up_ratio, sql_money, to_money
@@ -185,6 +185,37 @@ def _variance_aggs():
     ]
 
 
+def overbilling_clusters(
+    exceptions: DataFrame, vendors: DataFrame, width: int = 5, min_count: int = 5, factor: float = 2.0
+) -> DataFrame:
+    """Bands of overbilling rates that hold far more of one cause's invoices than the bands beside them.
+
+    ``exceptions`` carry the order's ``vendor_id`` and ``approved_by``; the causes are the vendor, its
+    category and the approver. Invoices are first counted by whole percent, so what follows grows with the
+    rates that occur and not with the invoices. A band is reported if it holds at least ``min_count``
+    invoices and ``factor`` times those of the ``width`` points on either side, and no band overlapping it
+    holds more, or as many from a lower start on.
+    """
+    categories = vendors.select("vendor_id", "category").distinct()
+    billed = exceptions.where("variance_pct > 0").dropDuplicates(["invoice_id"]).join(categories, "vendor_id", "left")
+    causes = [("vendor", "vendor_id"), ("category", "category"), ("approver", "approved_by")]
+    named = F.array(*[F.struct(F.lit(c).alias("cause"), F.col(v).cast("string").alias("cause_value")) for c, v in causes])
+    rates = billed.select(F.floor("variance_pct").alias("rate"), F.inline(named)).where("cause_value is not null")
+    rates = rates.groupBy("cause", "cause_value", "rate").agg(F.count("*").alias("n"))
+    # Every band that holds a rate, or has it in the points just above or just below.
+    starts = F.sequence(F.greatest(F.lit(0), F.col("rate") - (2 * width - 1)), F.col("rate") + width)
+    place = F.col("rate") - F.col("band_start")
+    parts = {"band_count": place.between(0, width - 1), "_above": place >= width, "_below": place < 0}
+    bands = rates.withColumn("band_start", F.explode(starts)).groupBy("cause", "cause_value", "band_start")
+    bands = bands.agg(*[F.coalesce(F.sum(F.when(inside, F.col("n"))), F.lit(0)).alias(c) for c, inside in parts.items()])
+    overlapping = Window.partitionBy("cause", "cause_value").orderBy("band_start").rangeBetween(1 - width, width - 1)
+    best = F.max(F.struct("band_count", -F.col("band_start"))).over(overlapping)
+    neighbours = F.greatest("_above", "_below").alias("neighbour_count")
+    found = bands.withColumn("_best", -best["col2"]).where(F.col("_best") == F.col("band_start"))
+    found = found.select("cause", "cause_value", F.col("band_start").cast("int"), "band_count", neighbours)
+    return found.where((F.col("band_count") >= min_count) & (F.col("band_count") >= factor * F.col("neighbour_count")))
+
+
 # Reference SQL (DuckDB) over views named like the ledger tables; tests compare the operators
 # with it.
 
@@ -329,3 +360,25 @@ SELECT v.category, count(*) AS mismatch_count, CAST(sum(variance_amount) AS DECI
 FROM e LEFT JOIN vendor_master AS v ON v.vendor_id = e.vendor_id
 GROUP BY v.category
 """
+
+OVERBILLING_CLUSTERS_SQL = f"""
+WITH o AS (SELECT DISTINCT po_id, vendor_id, approved_by FROM purchase_orders),
+e AS (SELECT DISTINCT invoice_id, variance_pct, vendor_id, approved_by
+      FROM ({MATCH_EXCEPTIONS_SQL}) AS m JOIN o USING (po_id) WHERE variance_pct > 0),
+c AS (
+  SELECT 'vendor' AS cause, CAST(vendor_id AS VARCHAR) AS cause_value, variance_pct AS rate FROM e
+  UNION ALL SELECT 'category', category, variance_pct FROM e JOIN vendor_master USING (vendor_id)
+  UNION ALL SELECT 'approver', CAST(approved_by AS VARCHAR), variance_pct FROM e
+),
+b AS (
+  SELECT cause, cause_value, band_start, count(*) FILTER (rate >= band_start AND rate < band_start + 5) AS band_count,
+         greatest(count(*) FILTER (rate >= band_start - 5 AND rate < band_start),
+                  count(*) FILTER (rate >= band_start + 5 AND rate < band_start + 10)) AS neighbour_count
+  FROM c, (SELECT CAST(unnest(range(0, 200)) AS INTEGER) AS band_start) AS s
+  WHERE cause_value IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM b WHERE band_count >= 5 AND band_count >= 2 * neighbour_count AND NOT EXISTS (
+  SELECT 1 FROM b AS x WHERE x.cause = b.cause AND x.cause_value = b.cause_value
+    AND abs(x.band_start - b.band_start) BETWEEN 1 AND 4
+    AND (x.band_count > b.band_count OR (x.band_count = b.band_count AND x.band_start < b.band_start)))
+"""

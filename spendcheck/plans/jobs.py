@@ -26,6 +26,7 @@ from spendcheck.operators import (
     recall,
     screens,
     settlement,
+    similar_names,
     synthetic,
     timing,
 )
@@ -194,6 +195,11 @@ def top_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return concentration.largest_vendors(silver_awards(spark, tables_dir))
 
 
+def similar_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recipients that may be one company under misspelt names, with the spend they hold together."""
+    return similar_names.similar_recipients(materialize(_concentration(spark, tables_dir)))
+
+
 def approx_top_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated top-5% share from a quantile sketch, without ranking every recipient."""
     return concentration.approx_top_share(silver_awards(spark, tables_dir))
@@ -385,6 +391,12 @@ def mismatch_by_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.mismatch_by_cause(exceptions, read_table(spark, tables_dir, "vendor_master"))
 
 
+def overbilling_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of overbilling rates that pile up at one vendor, category or approver."""
+    exceptions = matching.match_exceptions(_match(spark, tables_dir, order_columns=("vendor_id", "approved_by")))
+    return matching.overbilling_clusters(exceptions, read_table(spark, tables_dir, "vendor_master"))
+
+
 def mismatch_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match exceptions per vendor category (null for vendors not in the vendor table)."""
     exceptions = matching.match_exceptions(_match(spark, tables_dir, order_columns=("vendor_id",)))

@@ -111,15 +111,48 @@ def write_table(
     return spark.read.format(fmt).load(path)
 
 
-def current_table(spark: SparkSession, name: str, root: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """The newest complete version of a result table that ``write_table`` wrote as files."""
+def current_path(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """The folder of the newest complete version of a result table that ``write_table`` wrote as files."""
     # Spark's committer leaves _SUCCESS in a folder once all of a write's files are there.
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root or output_root(spark)}/{name}/{_VERSION}*/_SUCCESS")
     files = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     complete = sorted(str(f.getPath().getParent()) for f in files.globStatus(pattern) or [])
     if not complete:
         raise FileNotFoundError(f"no complete version of {name}")
-    return spark.read.format(fmt).load(complete[-1])
+    return complete[-1]
+
+
+def current_table(spark: SparkSession, name: str, root: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """The newest complete version of a result table that ``write_table`` wrote as files."""
+    return spark.read.format(fmt).load(current_path(spark, name, root))
+
+
+def publish_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
+    """Let the catalog's table ``name`` (database.table) show the complete files at ``path``.
+
+    The table is external: a new version takes over by a change of its location, so readers find either
+    version whole, and the files of earlier ones stay. Where the columns differ from those of the version
+    before, the table is registered anew.
+    """
+    found = spark.read.format(fmt).load(path)
+    if spark.catalog.tableExists(name):
+        if spark.table(name).schema == found.schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source=fmt, schema=found.schema)
+
+
+def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, row_count, null_count) of every column, each table read once."""
+    out = None
+    for name, df in tables.items():
+        counts = df.agg(F.count("*").alias("rows"), *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)])
+        columns = [F.struct(F.lit(c).alias("column_name"), F.col("rows").alias("row_count"), F.col(f"n{i}").alias("null_count")) for i, c in enumerate(df.columns)]
+        part = counts.select(F.lit(name).alias("table_name"), F.inline(F.array(*columns)))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:

@@ -66,6 +66,7 @@ CASES = {
     "vendor_risk_profile": screens.VENDOR_RISK_PROFILE_SQL,
     "duplicate_invoices": matching.DUPLICATE_INVOICES_SQL,
     "split_purchase_orders": screens.SPLIT_PURCHASE_ORDERS_SQL,
+    "overbilling_clusters": matching.OVERBILLING_CLUSTERS_SQL,
     "mismatch_by_category": matching.MISMATCH_BY_CATEGORY_SQL,
     "vendor_master_duplicates": cleaning.VENDOR_MASTER_DUPLICATES_SQL,
     "vendor_company_duplicates": cleaning.VENDOR_COMPANY_DUPLICATES_SQL,
