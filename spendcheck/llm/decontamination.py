@@ -67,7 +67,8 @@ def exact_matches(index: DataFrame, passage: DataFrame, window: int) -> DataFram
     begins = index.join(anchors.withColumnRenamed("at", "anchor"), "word")
     begins = begins.select("doc", "item", "anchor", (F.col("at") - F.col("anchor")).alias("begin"))
     around = passage.select("item", "n", "word", F.col("at").alias("offset"))
-    expected = begins.join(around, "item").where(F.abs(F.col("offset") - F.col("anchor")) < window)
+    near = F.sequence(F.greatest(F.lit(0), F.col("anchor") - window + 1), F.col("anchor") + window - 1)
+    expected = begins.withColumn("offset", F.explode(near)).join(around, ["item", "offset"])
     at = (F.col("begin") + F.col("offset")).alias("at")
     expected = stored(expected.where("begin + offset >= 0").select("doc", at, "word", "item", "n", "begin").distinct(), "expected")
     met = expected.join(index.select("doc", "at", "word"), ["doc", "at", "word"])

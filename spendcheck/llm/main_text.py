@@ -10,6 +10,7 @@ for whole branches: a block is kept only inside kept blocks, where that gives th
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -49,6 +50,7 @@ BESIDE = frozenset("nav aside footer header".split())
 
 TRAINING_PAGES = 400
 TRAINING_BLOCKS = 80_000
+PROSE_LENGTH, PROSE_LINKS = 60, 0.3  # characters and share of link text that tell main text on pages that name nothing
 # Parts that many sites have but a sample may lack; set around text of the page itself.
 ADDED_PARTS = (
     ("<body>", '<body><div class="cookie-notice"><p>{}</p></div><header><div>{}</div></header><div><div>'),
@@ -67,6 +69,7 @@ class PageBlocks(HTMLParser):
         self.parent, self.tags, self.words, self.pieces = [-1], [""], [frozenset()], []
         # Open elements know how many unseen ones were open before them: those that came later end with them.
         self._open: list[tuple[str, int, int]] = [("", 0, 0)]
+        self._places: defaultdict[str, list[int]] = defaultdict(list)  # of open elements, by tag
         self._inline: defaultdict[str, list[int]] = defaultdict(list)
         self._unseen: list[str] = []
         self._links = 0
@@ -76,7 +79,7 @@ class PageBlocks(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "body" and all(name != "body" for name, *_ in self._open):
+        if tag == "body" and not self._places["body"]:
             self._unseen.clear()
         while self._unseen and self._ends_unseen(tag):
             self._unseen.pop()
@@ -92,17 +95,18 @@ class PageBlocks(HTMLParser):
             return
         if self._open[-1][0] == "p":
             self._open.pop()
-        for at in range(len(self._open) - 1, 0, -1):
-            name = self._open[at][0]
-            if name in CLOSES.get(tag, ()):
-                self._close(at)
-            elif name in HOLDS or tag not in CLOSES:
-                break
+            self._places["p"].pop()
+        if ended := CLOSES.get(tag):
+            within = max((self._places[name][-1] for name in HOLDS if self._places[name]), default=0)
+            later = [at for name in ended for at in self._places[name][bisect_right(self._places[name], within) :][:1]]
+            if later:
+                self._close(min(later))
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         self.parent.append(self._open[-1][1])
         self.tags.append(tag)
         self.words.append(frozenset(re.split(r"[^a-z]+", f"{tag} {named}".lower())))
         self.links.append(0)
+        self._places[tag].append(len(self._open))
         self._open.append((tag, len(self.parent) - 1, len(self._unseen)))
         self._links, self._new = 0, True
 
@@ -112,8 +116,15 @@ class PageBlocks(HTMLParser):
 
     def _close(self, at: int) -> None:
         del self._unseen[self._open[at][2] :]
+        for tag, *_ in self._open[at:]:
+            self._places[tag].pop()
         del self._open[at:]
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections that HTML doesn't have, such as ``<![foo[x]]>``, are skipped like comments."""
+        end = self.rawdata.find(">", i)
+        return end + 1 or len(self.rawdata)
+
     def handle_endtag(self, tag: str) -> None:
         if tag in UNSEEN:
             if tag in self._unseen:
@@ -125,10 +136,8 @@ class PageBlocks(HTMLParser):
             if tag == "a":
                 self._links = max(0, self._links - 1)
         else:
-            for at in range(len(self._open) - 1, 0, -1):
-                if self._open[at][0] == tag:
-                    self._close(at)
-                    break
+            if self._places[tag]:
+                self._close(self._places[tag][-1])
             self._new = True
 
     def handle_data(self, data: str) -> None:
@@ -211,6 +220,14 @@ def choose_blocks(parent: list[int], gain: np.ndarray) -> np.ndarray:
     return kept
 
 
+def plain_lessons(html: str) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of the blocks of a page whose markup names nothing: long texts with few links are main text."""
+    page = PageBlocks(html)
+    x, own = block_features(page, page.texts())
+    x, own = x[own > 0], own[own > 0]
+    return x, ((own >= PROSE_LENGTH) & (x[:, 2] < PROSE_LINKS)).astype(float)
+
+
 def lessons(html: str) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels of a page's blocks with text, where its markup names a main part.
 
@@ -242,17 +259,23 @@ def lessons(html: str) -> tuple[np.ndarray, np.ndarray]:
 def train(pages: DataFrame, n_pages: int = TRAINING_PAGES, n_blocks: int = TRAINING_BLOCKS) -> boosting.BoostedTrees:
     """Trees for the log-odds that a block is main text.
 
-    They learn from at most ``n_pages`` pages, chosen by a hash, and ``n_blocks`` of their blocks.
+    They learn from at most ``n_pages`` pages, chosen by a hash, and ``n_blocks`` of their blocks. Where
+    none of these pages names a main part, the length and the links of the blocks teach.
     """
 
-    def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for html in batch.column(0).to_pylist():
-                x, y = lessons(html)
-                yield pa.RecordBatch.from_arrays([pa.array(list(x), BLOCKS.field(0).type), pa.array(y)], schema=BLOCKS)
+    def taught_by(lesson) -> pa.Table:
+        def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for html in batch.column(0).to_pylist():
+                    x, y = lesson(html)
+                    yield pa.RecordBatch.from_arrays([pa.array(list(x), BLOCKS.field(0).type), pa.array(y)], schema=BLOCKS)
+
+        return sample.mapInArrow(teach, from_arrow_schema(BLOCKS)).limit(n_blocks).toArrow()
 
     sample = pages.where("html is not null").select("html").orderBy(F.xxhash64("html")).limit(n_pages)
-    taught = sample.mapInArrow(teach, from_arrow_schema(BLOCKS)).limit(n_blocks).toArrow()
+    taught = taught_by(lessons)
+    if not taught.num_rows:
+        taught = taught_by(plain_lessons)
     width = block_features(PageBlocks(""), [])[0].shape[1]
     x = np.array(taught.column("features").combine_chunks().flatten(), np.float32).reshape(-1, width)
     return boosting.fit(x, taught.column("main").to_numpy(), trees=60, rate=0.3)

@@ -31,13 +31,15 @@ def equal_text_groups(docs: DataFrame) -> DataFrame:
     empty texts are equal; a null doc_id is kept only by a group of such; rows that repeat an id
     each count. Other columns are ignored.
     """
-    text = docs.select(F.col("doc_id").cast("long"), normalised(F.col("text")).alias("text"))
+    # Rows are numbered as they are read: behind a shuffle, a repeated task could number them differently.
+    text = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), normalised(F.col("text")).alias("text"))
     chunked = text.select(
+        "row",
         "doc_id",
         F.sha2("text", 256).alias("text_sha256"),
         F.regexp_extract_all("text", F.lit(CHUNK), F.lit(0)).alias("chunks"),
     ).withColumn("recipe", F.xxhash64(F.transform("chunks", lambda c: F.xxhash64(c))))
-    recipes = stored(chunked.drop("chunks"), "recipes")
+    recipes = stored(chunked.drop("row", "chunks"), "recipes")
     shared = stored(recipes.groupBy("recipe").count().where("count > 1").select("recipe"), "shared-recipes")
     alone = recipes.join(shared, "recipe", "left_anti")
     alone = alone.select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
@@ -48,7 +50,7 @@ def equal_text_groups(docs: DataFrame) -> DataFrame:
 
 
 def _identifier_lists(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_sha256, ids) of ``docs`` (doc_id, text_sha256, chunks).
+    """(doc_id, text_sha256, ids) of ``docs`` (row, doc_id, text_sha256, chunks).
 
     A chunk's identifier is its hash. Should two different chunks share a hash, their text belongs
     to the identifier, so equal identifiers always mean equal chunks.
@@ -56,8 +58,7 @@ def _identifier_lists(docs: DataFrame) -> DataFrame:
     distinct = docs.select(F.explode("chunks").alias("chunk")).distinct()
     clashes = distinct.groupBy(F.xxhash64("chunk").alias("hash")).count().where("count > 1")
     clashes = stored(clashes.select("hash", F.lit(True).alias("clash")), "clashing-hashes")
-    rows = docs.withColumn("row", F.monotonically_increasing_id())
-    rows = rows.select("row", "doc_id", "text_sha256", F.posexplode_outer("chunks").alias("at", "chunk"))
+    rows = docs.select("row", "doc_id", "text_sha256", F.posexplode_outer("chunks").alias("at", "chunk"))
     rows = rows.withColumn("hash", F.xxhash64("chunk")).join(clashes, "hash", "left")
     chunk = F.struct("at", "hash", F.when(F.col("clash"), F.col("chunk")).otherwise("").alias("text"))
     ids = F.sort_array(F.collect_list(chunk)).alias("ids")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import fnmatch
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -86,6 +87,26 @@ def test_elements_without_an_end_tag_do_not_hide_the_rest():
         assert [text for _, text in main_text.PageBlocks(html).texts()] == ["text"], html
 
 
+def test_odd_pages_neither_stop_nor_slow_the_job():
+    texts = lambda html: [text for _, text in main_text.PageBlocks(html).texts()]
+    assert texts("<p>text<![foo[x]]><![if IE]><p>more<![CDATA[x") == ["text", "more"]
+    began = time.process_time()
+    assert texts("<div>" * 8000 + "<li>x" * 8000) == ["x"] * 8000
+    assert texts("<ul>" + "<li><b>a</b><ul><li>b<li>c</ul>" * 3) == ["a", "b", "c"] * 3
+    assert time.process_time() - began < 5
+
+
+def test_pages_that_name_no_main_part(spark):
+    prose = "This sentence is long enough, with its commas and stops, to be taken for the text of an article {}."
+    html = "<html><body><div><a href=/>Home</a> <a href=/b>More</a></div><div><p>{}</p><p>{}</p></div><div><a href=/c>Imprint</a></div></body></html>"
+    rows = [(i, "u", html.format(prose.format(i), prose.format(-i))) for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = main_text.extract_main_text(pages, main_text.train(pages)).collect()
+    assert all(r.text == f"{prose.format(r.page_id)}\n{prose.format(-r.page_id)}" for r in found)
+    none = pages.where("false")
+    assert main_text.extract_main_text(none, main_text.train(none)).count() == 0
+
+
 def test_no_block_is_kept_inside_a_dropped_one():
     kept = main_text.choose_blocks([-1, 0, 1, 1, 0, 4], np.array([0.0, -5, 2, 2, -1, 3]))
     assert kept.tolist() == [True, False, False, False, True, True]
