@@ -15,6 +15,8 @@ The steps are not idempotent: ``ACME CO LTD`` loses one suffix per pass.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,7 +27,11 @@ LEGAL_SUFFIXES = ("INC", "LLC", "CORP", "CORPORATION", "CO", "LTD", "LP", "LLP",
 _WS = r"[ \t\n\r\f\x0B]"
 # A word starts after the beginning of the text or after a character that is not a letter, digit
 # or underscore. Written out so that every engine running this pattern agrees on it.
-_SUFFIX_PATTERN = r"(^|[^\p{L}\p{N}_])(?:" + "|".join(LEGAL_SUFFIXES) + r")" + _WS + r"*\z"
+def _suffix_pattern(suffixes: Iterable[str]) -> str:
+    return r"(^|[^\p{L}\p{N}_])(?:" + "|".join(suffixes) + r")" + _WS + r"*\z"
+
+
+_SUFFIX_PATTERN = _suffix_pattern(LEGAL_SUFFIXES)
 
 
 def _col(c) -> Column:
@@ -37,9 +43,12 @@ def normalize_vendor_name(c) -> Column:
     return F.translate(F.trim(F.upper(_col(c))), ".,", "")
 
 
-def normalize_entity_name(c) -> Column:
-    """The canonical recipient name (all four steps). Null stays null; a bare suffix gives ''."""
-    no_suffix = F.regexp_replace(normalize_vendor_name(c), _SUFFIX_PATTERN, "$1")
+def normalize_entity_name(c, suffixes: Iterable[str] = LEGAL_SUFFIXES) -> Column:
+    """The canonical recipient name (all four steps). Null stays null; a bare suffix gives ''.
+
+    ``suffixes`` are upper-case words without regular-expression signs.
+    """
+    no_suffix = F.regexp_replace(normalize_vendor_name(c), _suffix_pattern(suffixes), "$1")
     return F.trim(F.regexp_replace(no_suffix, _WS + "+", " "))
 
 

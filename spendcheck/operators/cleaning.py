@@ -37,9 +37,14 @@ DEFAULT_SCOPE_START = "2022-10-01"
 DEFAULT_SCOPE_END = "2024-09-30"
 
 
-def parse_dates(df: DataFrame, columns: Iterable[str] = ("start_date", "end_date")) -> DataFrame:
-    """Add ``<col>_parsed`` dates next to the strings; malformed or impossible dates give null."""
-    return df.withColumns({f"{c}_parsed": parse_iso_date(c) for c in columns})
+def parse_dates(df: DataFrame, columns: Iterable[str] = ("start_date", "end_date"), fmt: str = "yyyy-MM-dd") -> DataFrame:
+    """Add ``<col>_parsed`` dates next to the strings; malformed or impossible dates give null.
+
+    ``fmt`` is a Spark date pattern.
+    """
+    if fmt == "yyyy-MM-dd":
+        return df.withColumns({f"{c}_parsed": parse_iso_date(c) for c in columns})
+    return df.withColumns({f"{c}_parsed": F.try_to_timestamp(c, F.lit(fmt)).cast("date") for c in columns})
 
 
 def _with_reason(bronze: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 An entry that random axis-parallel cuts isolate in few steps is unusual in its combination of
 amount, hour, weekday, account and source. Scores near 1 are outliers, near 0.5 ordinary.
 
-Fitting: a hash chooses about ``trees * sample`` entries and deals each to one tree (to a few only
-when the input is smaller than that), so a large input is never copied per tree; ``applyInPandas`` grows one tree per group in NumPy. Only the trees
+Fitting: hashes choose about ``sample`` entries for each tree, so a large input is never copied per tree;
+``applyInPandas`` grows one tree per group in NumPy. Only the trees
 reach the driver, and their size is bounded by ``trees * (2 * sample - 1)`` nodes whatever the data
 size, and they are broadcast to the executors. Scoring is a ``mapInPandas`` pass that walks all
 trees for a whole Arrow batch at once.
@@ -112,10 +112,19 @@ def _fit_group(seed: int):
 
 
 def tree_samples(features: DataFrame, trees: int, sample: int, seed: int) -> DataFrame:
-    """About ``sample`` rows for each ``_tree``, drawn for it alone by a hash of seed, tree and row."""
-    numbers = features.sparkSession.range(trees).select(F.col("id").cast("int").alias("_tree"))
-    drawn = uniform(seed, "iforest.sample", "_tree", "je_id") < sample / max(features.count(), 1)
-    return features.join(F.broadcast(numbers), drawn)
+    """About ``sample`` rows for each ``_tree``, each tree drawing every row with the same chance.
+
+    One draw per row says whether any tree takes it, and which is the first; only the few rows taken are
+    then put to the trees after that one.
+    """
+    chance = min(1.0, sample / max(features.count(), 1))
+    drawn = uniform(seed, "iforest.row", "je_id")
+    taken = features.where(drawn < 1 - (1 - chance) ** trees)
+    first = F.floor(F.log1p(-drawn) / F.lit(math.log1p(-chance) if chance < 1 else -math.inf)).cast("int")
+    first = F.least(first, F.lit(trees - 1))
+    asked = taken.withColumn("_first", first).withColumn("_tree", F.explode(F.sequence(F.col("_first"), F.lit(trees - 1))))
+    later = uniform(seed, "iforest.tree", "_tree", "je_id") < chance
+    return asked.where((F.col("_tree") == F.col("_first")) | later).drop("_first")
 
 
 def fit_isolation_forest(

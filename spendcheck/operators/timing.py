@@ -63,11 +63,12 @@ def year_end_spike(monthly: DataFrame, end_month: int = 9) -> DataFrame:
     )
 
 
-def spend_trend(silver: DataFrame) -> DataFrame:
-    """Spend and award count per year-month of start date; undated awards are left out."""
+def spend_trend(silver: DataFrame, grain: str = "month") -> DataFrame:
+    """Spend and award count per period of start date (``week``, ``month``, ``quarter`` or ``year``, by its
+    first day); undated awards are left out."""
     return (
         silver.filter(F.col("start_date_parsed").isNotNull())
-        .groupBy(F.trunc("start_date_parsed", "month").alias("period_start"))
+        .groupBy(F.trunc("start_date_parsed", grain).alias("period_start"))
         .agg(
             F.sum("award_amount").cast(MONEY).alias("total_spend"),
             F.count(F.lit(1)).alias("award_count"),

@@ -65,6 +65,43 @@ def new_findings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return new_findings(before, stored_findings(pages))
 
 
+def award_case_files(near: DataFrame, late: DataFrame, pages: DataFrame, actions: DataFrame) -> DataFrame:
+    """For each award that the near-duplicate or the year-end test lists: how its raw record landed, and what was done since.
+
+    Only entries and actions of listed awards are grouped. Raw entries count as often as their pages landed.
+    """
+    listed = near.select("award_id", F.lit(True).alias("near"), F.lit(False).alias("late"))
+    listed = listed.unionByName(late.select("award_id", F.lit(False).alias("near"), F.lit(True).alias("late")))
+    listed = listed.where("award_id is not null").groupBy("award_id").agg(F.max("near").alias("near_duplicate"), F.max("late").alias("year_end"))
+    listed = materialize(listed)
+    entries = pages.select("file_name", "landed_at", F.explode("results").alias("entry"))
+    entries = entries.select("file_name", "landed_at", F.col("entry.Award ID").alias("award_id"), F.col("entry.Recipient Name").alias("name"))
+    landed = entries.join(listed, "award_id", "left_semi").groupBy("award_id").agg(
+        F.count("*").alias("listings"),
+        F.count_distinct("name").alias("spellings"),
+        F.min(F.struct("landed_at", "file_name")).alias("first"),
+    )
+    done = actions.join(listed, "award_id", "left_semi").groupBy("award_id").agg(
+        F.count("*").alias("action_count"),
+        F.count_if(F.col("action_type") == "EXTENSION").alias("extension_count"),
+        F.to_date(F.max("action_date")).alias("latest_action_date"),
+    )
+    return listed.join(landed, "award_id").join(done, "award_id", "left").select(
+        "award_id", "near_duplicate", "year_end", "listings", "spellings", F.col("first.file_name").alias("first_file"),
+        F.coalesce("action_count", F.lit(0)).alias("action_count"),
+        F.coalesce("extension_count", F.lit(0)).alias("extension_count"),
+        "latest_action_date",
+    )
+
+
+def award_case_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evidence for each award that the near-duplicate or the year-end test lists."""
+    silver = materialize(jobs.silver_awards(spark, tables_dir))
+    near = duplicates.duplicate_awards(duplicates.previous_award(silver))
+    sources = [read_table(spark, tables_dir, n) for n in ("award_pages", "award_actions")]
+    return award_case_files(near, timing.timing_risk(silver), *sources)
+
+
 def findings_register(
     tiers: DataFrame, near: DataFrame, late: DataFrame, digits: DataFrame, conflicts: DataFrame, exceptions: DataFrame
 ) -> DataFrame:
@@ -238,3 +275,18 @@ SELECT *, 'new' AS change FROM (SELECT * FROM now EXCEPT SELECT * FROM before) A
 UNION ALL
 SELECT *, 'gone' FROM (SELECT * FROM before EXCEPT SELECT * FROM now) AS g
 """
+
+AWARD_CASE_FILES_SQL = f"""
+WITH near AS (SELECT DISTINCT award_id FROM ({duplicates.DUPLICATE_AWARDS_SQL}) AS d),
+late AS (SELECT DISTINCT award_id FROM ({timing.TIMING_RISK_SQL}) AS t),
+ids AS (SELECT award_id FROM near UNION SELECT award_id FROM late),
+e AS (SELECT file_name, landed_at, unnest(results) AS r FROM award_pages),
+l AS (SELECT r."Award ID" AS award_id, count(*) AS listings, count(DISTINCT r."Recipient Name") AS spellings,
+             arg_min(file_name, (landed_at, file_name)) AS first_file FROM e GROUP BY 1),
+a AS (SELECT award_id, count(*) AS action_count, count(*) FILTER (action_type = 'EXTENSION') AS extension_count,
+             CAST(max(action_date) AS DATE) AS latest_action_date FROM award_actions GROUP BY 1)
+SELECT award_id, award_id IN (SELECT award_id FROM near WHERE award_id IS NOT NULL) AS near_duplicate,
+       award_id IN (SELECT award_id FROM late WHERE award_id IS NOT NULL) AS year_end, listings, spellings, first_file,
+       coalesce(action_count, 0) AS action_count, coalesce(extension_count, 0) AS extension_count, latest_action_date
+FROM ids JOIN l USING (award_id) LEFT JOIN a USING (award_id)
+"""

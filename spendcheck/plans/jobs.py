@@ -19,6 +19,7 @@ from spendcheck.operators import (
     concentration,
     duplicates,
     duties,
+    fiscal_years,
     integrity,
     matching,
     outliers,
@@ -273,6 +274,18 @@ def year_end_spike(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timing.year_end_spike(timing.monthly_spend(silver_awards(spark, tables_dir)))
 
 
+def yearly_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The award tests for each fiscal year over all landed pages and raw responses."""
+    responses = award_responses.flatten_responses(read_table(spark, tables_dir, "award_responses")).drop("file_name")
+    landed = bronze_awards(spark, tables_dir).unionByName(responses)
+    return fiscal_years.yearly_audit(materialize(cleaning.clean_awards(landed)))
+
+
+def year_end_rigor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signs of hasty review among year-end awards and among the year's other awards."""
+    return fiscal_years.year_end_rigor(_stored_silver(spark, tables_dir), read_table(spark, tables_dir, "award_actions"))
+
+
 def spend_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend and count per year-month."""
     return timing.spend_trend(silver_awards(spark, tables_dir))
@@ -482,28 +495,7 @@ def approx_sod_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Labelled test populations. A generated stand-in has as many rows as the table it stands in for,
-# so its work grows with the data.
-
-
-def synth_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A generated vendor dimension the size of vendor_master."""
-    return synthetic.synth_vendors(spark, n=read_table(spark, tables_dir, "vendor_master").count())
-
-
-def synth_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A generated user dimension the size of erp_users."""
-    return synthetic.synth_users(spark, n=read_table(spark, tables_dir, "erp_users").count())
-
-
-def synth_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Generated purchase orders as many as purchase_orders has rows."""
-    return synthetic.synth_purchase_orders(spark, n=read_table(spark, tables_dir, "purchase_orders").count())
-
-
-def synth_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Generated journal entries as many as journal_entries has rows."""
-    return synthetic.synth_journal(spark, n=_journal(spark, tables_dir).count())
+# Labelled test populations, derived from the given tables.
 
 
 def derive_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from decimal import Decimal
 import pytest
 
 import compare
-from spendcheck.operators import cleaning, duplicates, matching, similar_names
-from spendcheck.plans import audit, findings
+from spendcheck.operators import cleaning, duplicates, fiscal_years, matching, similar_names
+from spendcheck.plans import audit, findings, jobs
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -20,6 +20,8 @@ from spendcheck.plans import audit, findings
         (findings.new_findings_job, findings.NEW_FINDINGS_SQL),
         (findings.findings_register_job, findings.FINDINGS_REGISTER_SQL),
         (findings.threshold_sweep_job, findings.THRESHOLD_SWEEP_SQL),
+        (findings.award_case_files_job, findings.AWARD_CASE_FILES_SQL),
+        (jobs.year_end_rigor, fiscal_years.YEAR_END_RIGOR_SQL),
     ],
 )
 def test_findings_match_sql(spark, data_root, job, sql, folder):
@@ -28,6 +30,19 @@ def test_findings_match_sql(spark, data_root, job, sql, folder):
     assert compare.diff(df.columns, [tuple(r) for r in df.collect()], cols, rows) == ""
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_years_of_the_landed_pages_match_sql(spark, data_root, folder):
+    df = fiscal_years.yearly_audit(jobs.silver_awards(spark, f"{data_root}/{folder}"))
+    cols, rows = compare.run_sql(f"{data_root}/{folder}", fiscal_years.YEARLY_AUDIT_SQL)
+    assert compare.diff(df.columns, [tuple(r) for r in df.collect()], cols, rows) == ""
+
+
+def test_years_count_every_dated_award_of_pages_and_responses(spark, data_root):
+    years = jobs.yearly_audit(spark, f"{data_root}/sf0.001").collect()
+    pages = jobs.silver_awards(spark, f"{data_root}/sf0.001").where("start_date_parsed is not null").count()
+    assert sum(r.award_count for r in years) > pages and 2025 in {r.fiscal_year for r in years}
+
+
 def _awards(spark, rows):
     """Clean awards (award_id, recipient, day of 2024, amount) with the other columns empty."""
     start = dt.date(2024, 1, 1)
