@@ -54,6 +54,8 @@ class PieceEncoder(StretchEncoder):
 
     def merge(self, text: str) -> list[int]:
         """Ids of a normalised text."""
+        if text[1:].isalpha():
+            return self._merge_part(text)  # a single word, which is remembered with its blank
         ids, start = [], 0
         for at in range(1, len(text)):
             if text[at - 1 : at + 1] not in self._neighbours:
