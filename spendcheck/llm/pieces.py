@@ -145,7 +145,8 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
         for names, texts in text_batches(batches):
             ids, offsets = piece_encoder(model).encode(texts)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
-            decoded = pa.array(piece_encoder(model).decode(lists.to_pylist()), pa.string())
+            own = [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            decoded = pa.array(piece_encoder(model).decode(own), pa.string())
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), lists, decoded], schema=ENCODED)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, from_arrow_schema(ENCODED))
