@@ -5,7 +5,8 @@ a stable split into zeros and ones, so ranks within the planes lead from a posit
 an id to its count and from the n-th occurrence back to its position, without unpacking the rest.
 
 ``write_token_shards`` sorts a corpus by document id, encodes it and writes one compressed Parquet
-file per shard; ``read_documents`` gives each document's ids back from those files alone.
+file per shard; ``read_documents`` gives each document's ids back from those files alone, and
+``count_tokens`` and ``find_token`` count and find ids in them without decoding the sequences.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ SHARDS = pa.schema(
     }
 )
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()})
+COUNTS = pa.schema({"token": pa.int64(), "n": pa.int64()})
+FOUND = pa.schema({"doc_id": pa.int64(), "place": pa.int64()})
 
 
 class WaveletMatrix:
@@ -76,6 +79,19 @@ class WaveletMatrix:
         part = words[word] & ((np.uint64(1) << (at % 64).astype(np.uint64)) - np.uint64(1))
         return found + np.bitwise_count(part)
 
+    def _select(self, level: int, bit: int, nth: np.ndarray) -> np.ndarray:
+        """Where the ``nth`` (from 0) ones or zeros of a plane stand: its block by the ranks, then its word."""
+        ones, per_block = self.ranks[level].astype(np.int64), _BLOCK // 64
+        block = np.searchsorted(before := ones if bit else np.arange(len(ones)) * _BLOCK - ones, nth, "right") - 1
+        words = self.planes[level].view(np.uint64).reshape(-1, per_block)[block]
+        words = words if bit else ~words
+        rest, row = nth - before[block], np.arange(len(nth))
+        held = np.cumsum(np.bitwise_count(words), 1, dtype=np.int64)
+        word = (held <= rest[:, None]).sum(1)
+        rest = rest - np.where(word > 0, held[row, word - 1], 0)
+        bits = np.unpackbits(words[row, word].astype("<u8")[:, None].view(np.uint8), axis=1, bitorder="little")
+        return block * _BLOCK + word * 64 + (np.cumsum(bits, 1, dtype=np.uint8) <= rest[:, None]).sum(1)
+
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The ids at the given positions."""
         at = np.asarray(positions, np.int64)
@@ -108,9 +124,8 @@ class WaveletMatrix:
         first, last = self._range(token, self.n)
         at = np.arange(first, last)
         for level in reversed(range(len(self.zeros))):
-            bits, zeros = self._bits(level), self.zeros[level]
             one = token >> (len(self.zeros) - 1 - level) & 1
-            at = np.flatnonzero(bits)[at - zeros] if one else np.flatnonzero(~bits)[at]
+            at = self._select(level, one, at - self.zeros[level] * one)
         return at
 
     def decode(self) -> np.ndarray:
@@ -176,7 +191,7 @@ def _shard_row(part: int, start: int, ids: np.ndarray, doc_ids: list, sizes: lis
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Each document's ids (little-endian unsigned 32-bit) as the shard files hold them, with
     ``start``, the number of ids of all documents before it."""
-    shards = spark.read.schema(from_arrow_schema(SHARDS)).parquet(path)
+    shards = _shards(spark, path)
     # One row per written partition, however large the corpus.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("n"))
@@ -197,6 +212,41 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return shards.join(F.broadcast(parts), "part").mapInArrow(decode, from_arrow_schema(DOCUMENTS))
 
 
+def count_tokens(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """(token, n): how often each of the different ``tokens`` occurs in all shards, from ranks alone.
+
+    An id that no text has counts 0. Without any shard there are no rows.
+    """
+    asked = sorted(set(tokens))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                matrix = matrix_of(row)
+                yield pa.RecordBatch.from_arrays([pa.array(asked, pa.int64()), pa.array(map(matrix.rank, asked), pa.int64())], schema=COUNTS)
+
+    found = _shards(spark, path).mapInArrow(count, from_arrow_schema(COUNTS))
+    return found.groupBy("token").agg(F.sum("n").alias("n"))
+
+
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """(doc_id, place): every occurrence of ``token`` in the shards, ``place`` counted from 0 in its document."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                at, ends = matrix_of(row).locate(token), np.cumsum([0, *row["doc_tokens"]])
+                doc = np.searchsorted(ends, at, "right") - 1
+                names = pa.array(row["doc_ids"], pa.int64()).take(pa.array(doc))
+                yield pa.RecordBatch.from_arrays([names, pa.array(at - ends[doc], pa.int64())], schema=FOUND)
+
+    return _shards(spark, path).mapInArrow(find, from_arrow_schema(FOUND))
+
+
+def _shards(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(from_arrow_schema(SHARDS)).parquet(path)
+
+
 def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place, length and checksum of every document's ids, read back from freshly written shards."""
     path = new_folder(spark, "token-shards")

@@ -42,6 +42,11 @@ def test_shards_hold_all_documents_in_order(spark, docs, no_docs, texts, tmp_pat
     for r in found:
         assert r.start == start and np.frombuffer(r.ids, "<u4").tolist() == want[r.doc_id]
         start += len(want[r.doc_id])
+    common = want[11][0]
+    places = wavelet.find_token(spark, str(tmp_path / "shards"), common).collect()
+    assert sorted(map(str, places)) == sorted(f"Row(doc_id={i}, place={k})" for i, ids in want.items() for k, t in enumerate(ids) if t == common)
+    counts = wavelet.count_tokens(spark, str(tmp_path / "shards"), [common, common, 2, 49_999]).collect()
+    assert dict(counts) == {t: sum(ids.count(t) for ids in want.values()) for t in (common, 2, 49_999)}
     wavelet.write_token_shards(no_docs, tokenizer_path(), str(tmp_path / "none"))
     assert wavelet.read_documents(spark, str(tmp_path / "none")).count() == 0
 
