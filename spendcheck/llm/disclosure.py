@@ -29,7 +29,6 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W\d_]{3,}")
 
 NEAR = 60  # characters on either side of an entity in which terms count as standing near it
-MIN_CONTEXTS = 5  # different surroundings in which a term must stand near an entity
 DISCLOSED = 0.9  # share of an entity's information from which a term is removed
 
 CONTEXTS = pa.schema({"term": pa.string(), "entity": pa.int64(), "context": pa.int64()})
@@ -81,7 +80,8 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     """(term, disclosed): the terms that give an entity of ``docs`` (doc_id, text) away.
 
     ``disclosed`` is log(P(e | t) / P(e)) as a share of -log P(e), from surroundings that differ,
-    near the entity and elsewhere: copies of one text count once.
+    near the entity and elsewhere: copies of one text count once. P(e | t) leaves one surrounding out,
+    as a term seen once near an entity says nothing yet: two surroundings and no other count as 1/2.
     """
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,12 +100,12 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     places = near.select("entity", "context").distinct()
     entities = places.groupBy("entity").agg(F.count("*").alias("entities"))
     anywhere = near.groupBy("term").agg(F.count("*").alias("anywhere"))
-    pairs = near.groupBy("term", "entity").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_CONTEXTS)
+    pairs = near.groupBy("term", "entity").agg(F.count("*").alias("together"))
     pairs = pairs.join(entities, "entity").join(anywhere, "term")
     prior = F.log(F.col("entities") / F.lit(max(1, places.count())))
 
     def disclosed(occurrences: str) -> Column:
-        given = F.log(F.least(F.lit(1.0), F.col("together") / F.col(occurrences)))
+        given = F.log(F.least(F.lit(1.0), (F.col("together") - 1) / F.col(occurrences)))
         return F.when(prior < 0, (given - prior) / -prior)
 
     # A term that also stands near other entities gives none away, so common words end here.

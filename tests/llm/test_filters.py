@@ -200,3 +200,13 @@ def test_added_documents_move_few_others(spark, tmp_path):
     assert sum(after[i] != before[i] for i in before) < 250 and max(full) - min(full) < 0.05 * max(full)
     versions = spark.read.parquet(f"{tmp_path}/{sharding.MAP}/*").groupBy("version").count().collect()
     assert sorted(map(tuple, versions)) == [(v, sharding.SLOTS) for v in (1, 2, 3)]
+
+
+def test_three_surroundings_are_enough_and_one_is_not(spark):
+    # Nicknames and addresses made up for the test.
+    letters = "abcdefghijklmnopqrst"
+    others = [f"{a}{b}{c} writes to {a}{b}{c}@y.org" for a in letters for b in letters for c in letters[:3]]
+    named = [f"item {a * 3} by zanthor, see z1@x.org" for a in letters[:3]]
+    rows = [*enumerate([*named, "item uuu by milbo, see m1@x.org", *others])]
+    found = disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 4").orderBy("doc_id").collect()
+    assert [r.sanitised for r in found] == [*(f"item {a * 3} by [term], see [email]" for a in "abc"), "item uuu by milbo, see [email]"]
