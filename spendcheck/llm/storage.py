@@ -43,5 +43,20 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
     return kept.join(F.broadcast(offsets), "_part").select(*df.columns, place.alias(name))
 
 
+def with_row_numbers(table: DataFrame, name: str) -> DataFrame:
+    """``table``, a Parquet table as it was read, with its rows numbered from 0 without gaps in the new column ``name``.
+
+    A row's number comes from its file and its place there, so every reading gives the same one and
+    nothing has to be stored. What the files before hold comes from a table with one row for each file.
+    """
+    source = table.metadataColumn("_metadata")
+    placed = table.withColumns({"_file": source["file_path"], "_place": source["row_index"]})
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_file").agg(F.count("*").alias("_size"))
+    offsets = sizes.select("_file", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    number = (F.col("_place") + F.col("_offset")).alias(name)
+    return placed.join(F.broadcast(offsets), "_file").select(*table.columns, number)
+
+
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -6,6 +6,7 @@ import random
 
 import corpus_pipeline
 from spendcheck.llm import simhash
+from spendcheck.llm.storage import with_row_numbers
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -25,7 +26,8 @@ def test_each_step_decides_by_row(spark, tmp_path):
         "poor": [(300 + i, "$$$ !!! ### " * (10 + i)) for i in range(30)] + [(None, "$$$ !!! ### " * 50)],
     }
     rows = [(i, t, "en", "web", len(t)) for group in texts.values() for i, t in group]
-    docs = spark.createDataFrame(rows, COLUMNS)
+    spark.createDataFrame(rows, COLUMNS).write.parquet(str(tmp_path / "rows"))
+    docs = spark.read.parquet(str(tmp_path / "rows"))
     labels = [(i, int(name != "poor")) for name, group in texts.items() for i, _ in group if i is not None and name != "leaks"]
     spark.createDataFrame(sorted(set(labels)), "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
@@ -33,6 +35,8 @@ def test_each_step_decides_by_row(spark, tmp_path):
     def step(place, docs):
         kept = corpus_pipeline.STAGES[place][1](spark, docs, str(tmp_path))
         assert kept.columns == docs.columns
+        kept.write.parquet(str(tmp_path / f"step-{place}"))
+        kept = spark.read.parquet(str(tmp_path / f"step-{place}"))
         return kept, sorted(r.text for r in kept.collect())
 
     docs, kept = step(0, docs)
@@ -46,3 +50,11 @@ def test_each_step_decides_by_row(spark, tmp_path):
     assert kept == sorted(t for _, t in texts["good"])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {r.doc_id for r in docs.collect()}
+
+
+def test_rows_keep_their_number_whenever_they_are_read(spark, tmp_path):
+    spark.range(1000).selectExpr("id % 7 id", "id text").repartition(5).write.parquet(str(tmp_path / "rows"))
+    numbers = with_row_numbers(spark.read.parquet(str(tmp_path / "rows")), "at")
+    first = {r.text: r.at for r in numbers.collect()}
+    assert sorted(first.values()) == list(range(1000))
+    assert all(first[r.text] == r.at for r in numbers.where("id = 3").repartition(3).collect())
