@@ -1,8 +1,9 @@
 """Prepares a corpus for training: good documents, each once, without benchmark passages, in sequences.
 
-``STAGES`` lists the steps in order. Each takes the documents that the step before it kept, and all but
-the last return documents again, with all their columns. A step decides about rows, not ids: it numbers
-them first, so rows that repeat an id or have none are judged like all others.
+``STAGES`` lists the steps in order. Each takes the documents that the step before it kept, as read from
+their Parquet files, and all but the last return documents again, with all their columns. A step decides
+about rows, not ids: it numbers them first, so rows that repeat an id or have none are judged like all
+others.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendcheck.llm import decontamination, packing, quality, recipes, simhash
 from spendcheck.llm.encoding import tokenizer_path
-from spendcheck.llm.storage import corpus_table, numbered, stored
+from spendcheck.llm.storage import corpus_table, stored, with_row_numbers
 
 ROW = "_row"
 
@@ -33,7 +34,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
     Labels teach about every row that carries their doc_id.
     """
-    rows = numbered(docs, ROW)
+    rows = with_row_numbers(docs, ROW)
     labels = corpus_table(spark, tables_dir, "labels").select("doc_id", "quality")
     labels = rows.select("doc_id", ROW).join(labels, "doc_id").select(F.col(ROW).alias("doc_id"), "quality")
     return _without(rows, quality.score_quality(_by_row(rows), labels).where("score < 0.5"))
@@ -41,19 +42,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_one_of_equals(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of rows with equal text, whatever their ids, keep the first one stored."""
-    rows = numbered(docs, ROW)
+    rows = with_row_numbers(docs, ROW)
     return _without(rows, recipes.equal_text_groups(_by_row(rows)).where("doc_id <> keep_id"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of rows that near-duplicate links connect, whatever their ids, keep the first one stored."""
-    rows = numbered(docs, ROW)
+    rows = with_row_numbers(docs, ROW)
     return _without(rows, simhash.near_duplicate_groups(_by_row(rows)).where("doc_id <> component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark, also those without an id."""
-    rows = numbered(docs, ROW)
+    rows = with_row_numbers(docs, ROW)
     found = decontamination.contaminated_documents(_by_row(rows), corpus_table(spark, tables_dir, "benchmark"))
     return _without(rows, found.where("n_hit > 0"))
 
