@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -20,8 +21,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-# The split that byte-level BPE vocabularies of this family are trained with.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_LETTER, _NUMBER, _MARK, _SPACE, _WHITE = range(5)
 _STARTS_OPEN, _ENDS_OPEN = 1, 2
 
 
@@ -111,11 +111,54 @@ class StretchEncoder:
         return _joined(parts)
 
 
-class TextEncoder(StretchEncoder):
-    """A byte-level BPE tokenizer file's encoder."""
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """The kind of every code point: letter, number, mark, space or other white space."""
+    kinds = np.full(sys.maxunicode + 1, _MARK, np.uint8)
+    points = "".join(map(chr, range(0xD800))) + "\ue000" * 0x800 + "".join(map(chr, range(0xE000, len(kinds))))
+    for kind, run in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_WHITE, r"\s+")):
+        for m in regex.finditer(run, points):
+            kinds[m.start() : m.end()] = kind
+    kinds[ord(" ")] = _SPACE
+    return kinds
+
+
+def _word_starts(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Where words start in texts that stand in a row as code points.
+
+    Each text is split as vocabularies of this family are trained with:
+    ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+``
+    """
+    n, kinds = len(points), _kinds()[points]
+    opens = np.zeros(n + 3, bool)  # three more places, as a short form ends up to three further on
+    opens[text_starts] = True
+    white = kinds >= _SPACE
+    start = opens.copy()
+    run = np.minimum(kinds, _SPACE)
+    start[1:n] |= run[1:] != run[:-1]
+    # The last blank of a run stands apart, or with what follows if it is a space.
+    last = white[:-1] & ~white[1:] & ~opens[1:n]
+    start[: n - 1] |= last
+    start[1:n] &= ~(last & (kinds[:-1] == _SPACE))
+    at = np.flatnonzero(points == ord("'"))
+    at = at[start[at] & ~opens[at + 1] & (at + 1 < n)]
+    one, two = points[at + 1], points[np.minimum(at + 2, n - 1)]
+    short = at[np.isin(one, [*map(ord, "stmd")])]
+    pair = (np.isin(one, [*map(ord, "rv")]) & (two == ord("e"))) | ((one == ord("l")) & (two == ord("l")))
+    long = at[pair & ~opens[at + 2] & (at + 2 < n)]
+    start[short + 1] = start[long + 1] = start[long + 2] = False
+    start[short + 2] = start[long + 3] = True
+    return np.flatnonzero(start[:n])
+
+
+class TextEncoder:
+    """A byte-level BPE tokenizer file's encoder.
+
+    The words of a batch are told apart by Arrow, so Python sees each different one once. At most
+    ``remembered`` words stay known from batch to batch.
+    """
 
     def __init__(self, path: str, remembered: int = 400_000):
-        super().__init__(remembered)
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
@@ -130,30 +173,62 @@ class TextEncoder(StretchEncoder):
         )
         self._letters = _byte_letters()
         self._model = self._tokenizer.model
-        self._word = lru_cache(remembered // 4)(self._merge)  # a word also stands beside other marks
+        self._remembered = remembered
+        self._places: dict[str, int] = {}
+        self._ids, self._begin = array("I"), array("q", [0])
 
     def _merge(self, word: str) -> list[int]:
         if word.isascii() and word[1:].isalnum():
             letters = self._letters[ord(word[0])] + word[1:]  # letters and digits stand for themselves
         else:
-            letters = word.encode("utf-8", "replace").decode("latin-1").translate(self._letters)
+            letters = word.encode().decode("latin-1").translate(self._letters)
         return [t.id for t in self._model.tokenize(letters)]
 
-    def _learn(self, stretches: list[str], opening: bool) -> Iterator[tuple[Iterable[int], bool, bool]]:
-        for own in stretches:
-            text = own if opening else " " + own
-            ids = self._word(text) if own.isalpha() else self._whole(text)
-            # A space inside a longer run of white space is no word boundary.
-            yield ids, not own or own[0].isspace(), not own or own[-1].isspace()
-
-    def _whole(self, text: str) -> Iterable[int]:
-        return [i for word in WORDS.findall(text) for i in self._word(word)]
+    def _known(self, words: list[str]) -> np.ndarray:
+        """The place of each of the different ``words`` among the known ones, which they join."""
+        while len(self._places) > self._remembered:
+            self._places.popitem()  # the words met first stay, which are the frequent ones
+        n = len(self._places)
+        del self._begin[n + 1 :], self._ids[self._begin[n] :]
+        places = self._places
+        for word in words:
+            if word not in places:
+                places[word] = len(places)
+                self._ids.extend(self._merge(word))
+                self._begin.append(len(self._ids))
+        return np.fromiter(map(places.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        if self._by_word:
-            return super().encode(texts)
-        found = self._tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
-        return _joined([np.array(e.ids, np.uint32) for e in found])
+        """Ids of all texts in a row, and where each begins (one more offset than texts).
+
+        A null text counts as empty and has no ids.
+        """
+        if not self._by_word:
+            found = self._tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+            return _joined([np.array(e.ids, np.uint32) for e in found])
+        if not any(texts):
+            return _joined([[]] * len(texts))
+        held = pa.array([t or "" for t in texts], pa.large_string())
+        _, ends, data = held.buffers()
+        ends = np.frombuffer(ends, np.int64, len(texts) + 1)
+        points = np.frombuffer(data, np.uint8, ends[-1])
+        letters = None
+        if points.max() > 127:
+            letters = np.append(np.flatnonzero(points & 0xC0 != 0x80), len(points))  # the first byte of each
+            ends = np.searchsorted(letters, ends)
+            points = np.frombuffer("".join(t or "" for t in texts).encode("utf-32-le"), "<u4")
+        starts = np.append(_word_starts(points, ends), len(points))
+        first = np.searchsorted(starts, ends)  # word of each text
+        cuts = starts if letters is None else letters[starts]
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
+        places = self._known(words.dictionary.to_pylist())
+        begin = np.array(self._begin)
+        begin, size = begin[places], np.diff(begin)[places]
+        word = words.indices.to_numpy()
+        size = size[word]
+        before = np.concatenate([[0], np.cumsum(size)])
+        ids = np.array(self._ids)[np.repeat(begin[word] - before[:-1], size) + np.arange(before[-1])]
+        return ids, before[first]
 
 
 def _joined(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

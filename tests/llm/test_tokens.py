@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -23,6 +25,27 @@ def test_encoder_equals_the_tokenizer_on_odd_white_space():
             assert ids[offsets[i] : offsets[i + 1]].tolist() == encoder._tokenizer.encode(t or "", add_special_tokens=False).ids
 
 
+def test_encoder_splits_words_like_the_tokenizer():
+    rng = random.Random(4)
+    parts = ["'", "'s", "'re", "'ll", "'S", "s", "l", "e", "a", "B", "7", " ", "  ", "\n", "\t", "\xa0", "²", "é", "中", "\u0301", "😀", ".", "<|endoftext|>"]
+    encoder = TextEncoder(tokenizer_path(), remembered=300)
+    for n in [9, 13, len(parts)] * 300:
+        texts = ["".join(rng.choices(parts[-n:] if n % 2 else parts[:n], k=rng.randint(0, 12))) for _ in range(rng.randint(0, 8))]
+        ids, offsets = encoder.encode(texts)
+        for i, t in enumerate(texts):
+            assert ids[offsets[i] : offsets[i + 1]].tolist() == encoder._tokenizer.encode(t, add_special_tokens=False).ids, texts
+
+
+def test_a_known_word_is_not_merged_again_beside_other_marks(monkeypatch):
+    merged, merge = [], TextEncoder._merge
+    monkeypatch.setattr(TextEncoder, "_merge", lambda self, word: merged.append(word) or merge(self, word))
+    encoder = TextEncoder(tokenizer_path(), remembered=40)
+    words = [f" {a}{b}" for a in "abcde" for b in "vwxyz"]
+    for mark in (".", ",", ";"):
+        encoder.encode([mark.join(words)])
+    assert all(merged.count(w) == 1 for w in words)
+
+
 def test_wavelet_matrix_answers_like_the_plain_sequence():
     rng = np.random.default_rng(5)
     for n, top in ((0, 1), (1, 1), (511, 2), (512, 9), (5000, 70_000)):
