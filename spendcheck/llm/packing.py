@@ -103,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
         names: list[int | None] = []
         held: list[np.ndarray] = []
         sizes: list[np.ndarray] = []
-        for more, texts in text_batches(batches, 500):
+        for more, texts in text_batches(batches):
             ids, offsets = with_end(*encoder(tokenizer).encode(texts), end_id)
             names += more
             held.append(ids)
