@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +32,7 @@ TERM = re.compile(r"[^\W\d_]{3,}")
 
 NEAR = 60  # characters on either side of an entity in which terms count as standing near it
 DISCLOSED = 0.9  # share of an entity's information from which a term is removed
+FILTER_BITS = 1 << 26  # of the filter for terms that may give an entity away: 8 MB
 
 CONTEXTS = pa.schema({"term": pa.string(), "entity": pa.int64(), "context": pa.int64()})
 PLACES = pa.schema({"term": pa.string(), "place": pa.int64()})
@@ -117,18 +120,42 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
 
 
 def _places_of_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, place): the different surroundings in which ``terms`` (term) stand anywhere in ``docs``."""
+    """(term, place): the different surroundings in which ``terms`` (term) stand anywhere in ``docs``.
+
+    The texts are read where they lie. A filter of bounded size passes all ``terms`` and few other
+    words, which the join then takes out, so only places are shuffled.
+    """
+    likely = docs.sparkSession.sparkContext.broadcast(_term_filter(terms))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo in range(0, batch.num_rows, 500):
-                texts, used = (c.to_pylist() for c in batch.slice(lo, 500).columns)
-                rows = {row for t, w in zip(texts, used, strict=True) for row in _places(t or "", set(w))}
-                columns = list(zip(*rows, strict=True)) or [[], []]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PLACES, strict=True)], schema=PLACES)
+        passes = lru_cache(100_000)(lambda word: _passes(likely.value, word))
+        for _, texts in text_batches(batches):
+            rows = set()
+            for text in filter(None, texts):
+                used = set(filter(passes, set(map(str.lower, TERM.findall(text)))))
+                if used:
+                    rows.update(_places(text, used))
+            columns = list(zip(*rows, strict=True)) or [[], []]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PLACES, strict=True)], schema=PLACES)
+
+    found = docs.select(F.lit(0), "text").mapInArrow(places, from_arrow_schema(PLACES))
+    return found.join(terms, "term", "left_semi").distinct()
+
+
+def _term_filter(terms: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits in which the hash of each of ``terms`` (term) is set."""
+    at = terms.select(F.xxhash64("term").bitwiseAND(FILTER_BITS - 1).alias("at"))
+    parts = at.select(F.shiftright("at", 15).alias("part"), F.col("at").bitwiseAND((1 << 15) - 1).alias("bit"))
+    parts = parts.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for part, held in parts.collect():
+        bits[part] = np.frombuffer(held, np.uint8)
+    return bits.ravel()
+
 
-    holding = _with_terms(docs, terms, "inner").select("text", "terms")
-    return holding.mapInArrow(places, from_arrow_schema(PLACES)).distinct()
+def _passes(bits: np.ndarray, word: str) -> bool:
+    at = xxhash.xxh64_intdigest(word.encode("utf-8", "replace"), 42) & (8 * len(bits) - 1)
+    return bool(bits[at >> 3] >> (at & 7) & 1)
 
 
 def _places(text: str, terms: set[str]) -> Iterator[tuple[str, int]]:
@@ -151,11 +178,11 @@ def _around(text: str, start: int, end: int) -> str:
     return text[max(0, start - NEAR) : start] + " " + text[end : end + NEAR]
 
 
-def _with_terms(docs: DataFrame, terms: DataFrame, how: str) -> DataFrame:
+def _with_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) joined with the list ``terms`` of those of ``terms`` (term) that each holds."""
     used = terms_of(docs, "doc_id").join(terms, "term").groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
     used = stored(used, "documents-with-terms").withColumnRenamed("doc_id", "named")
-    return docs.select("doc_id", "text").join(used, F.col("doc_id").eqNullSafe(F.col("named")), how)
+    return docs.select("doc_id", "text").join(used, F.col("doc_id").eqNullSafe(F.col("named")), "left")
 
 
 def terms_of(docs: DataFrame, *keep: str) -> DataFrame:
@@ -176,7 +203,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
     brackets. A null text counts as empty; other columns are ignored.
     """
     revealing = stored(revealing_terms(docs).select("term"), "revealing-terms")
-    marked = _with_terms(docs, revealing, "left")
+    marked = _with_terms(docs, revealing)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -210,3 +210,20 @@ def test_three_surroundings_are_enough_and_one_is_not(spark):
     rows = [*enumerate([*named, "item uuu by milbo, see m1@x.org", *others])]
     found = disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 4").orderBy("doc_id").collect()
     assert [r.sanitised for r in found] == [*(f"item {a * 3} by [term], see [email]" for a in "abc"), "item uuu by milbo, see [email]"]
+
+
+def test_places_of_terms_are_found_without_moving_texts(spark, capsys, monkeypatch):
+    monkeypatch.setattr(disclosure, "FILTER_BITS", 1 << 15)  # so small that other words pass it too
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        letters = "abcdefghijklmnopqrst"
+        terms = [f"{a}{b}{c}" for a in letters for b in letters for c in letters[:5]]
+        rows = [(i, f"{t} with x{t}") for i, t in enumerate(terms)] + [(None, "Aaa there"), (0, None)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = disclosure._places_of_terms(docs, spark.createDataFrame([(t,) for t in terms], "term string"))
+        assert {r.term: r["count"] for r in found.groupBy("term").count().collect()} == {t: 1 + (t == "aaa") for t in terms}
+        found.explain()
+        assert not re.search(r"hashpartitioning\([^)]*doc_id", capsys.readouterr().out)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
